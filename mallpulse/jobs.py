@@ -16,7 +16,7 @@ from . import config as C
 from .config import DEFAULT_DAYS, DEFAULT_END, DEFAULT_SETTINGS, ReportSettings, as_date, as_datetime
 from .operators import dimensions as dims
 from .operators import growth, members, points, sales
-from .plans import mall_sales, member_growth, tenant
+from .plans import approx, backfill, diagnostics, mall_sales, member_growth, tenant
 from .sources import LoyaltyTables
 
 
@@ -114,21 +114,21 @@ def eligible_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days:
     """Counted sales of the window: positive invoices by members who are not frozen."""
     t = _tables(spark, tables_dir)
     end = as_date(end)
-    return sales.eligible_sales(t.purchase, t.loyalty_member, end - dt.timedelta(days=days), end)
+    return sales.eligible_sales(t.purchase, t.members, end - dt.timedelta(days=days), end)
 
 
 def correction_sales(spark: SparkSession, tables_dir: str,
                      settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Frozen members' positive sales that the correction rule adds back to shop history."""
     t = _tables(spark, tables_dir)
-    return sales.correction_sales(t.purchase, t.loyalty_member, settings.corrections)
+    return sales.correction_sales(t.purchase, t.members, settings.corrections)
 
 
 def corrected_history(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_END,
                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct counted sales before ``cutoff`` with the correction sales added."""
     t = _tables(spark, tables_dir)
-    return sales.corrected_history(t.purchase, t.loyalty_member, as_datetime(cutoff), settings.corrections)
+    return sales.corrected_history(t.purchase, t.members, as_datetime(cutoff), settings.corrections)
 
 
 def shop_period_kpis(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
@@ -141,7 +141,7 @@ def point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: in
     """Points credited in the window to members who are not frozen."""
     t = _tables(spark, tables_dir)
     end = as_date(end)
-    return points.point_issues(t.point_issue, t.loyalty_member, end - dt.timedelta(days=days), end)
+    return points.point_issues(t.point_issue, t.members, end - dt.timedelta(days=days), end)
 
 
 def duplicate_point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
@@ -209,5 +209,142 @@ def tenant_report_with_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_E
     return tenant.tenant_report(_tables(spark, tables_dir), as_date(end), days, settings, with_sales_only=True)
 
 
+
+
+# -- backfills and weekly figures ----------------------------------------------------------
+
+def mall_sales_backfill(spark: SparkSession, tables_dir: str, first_end=C.DEFAULT_FIRST_END,
+                        last_end=C.DEFAULT_LAST_END, days: int = DEFAULT_DAYS,
+                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The mall sales report of every week from ``first_end`` to ``last_end`` in one job."""
+    ends = C.report_ends(first_end, last_end, days)
+    return backfill.mall_sales_backfill(_tables(spark, tables_dir), ends, days, settings)
+
+
+def tenant_report_backfill(spark: SparkSession, tables_dir: str, first_end=C.DEFAULT_FIRST_END,
+                           last_end=C.DEFAULT_LAST_END, days: int = DEFAULT_DAYS,
+                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The tenant report of every week from ``first_end`` to ``last_end`` in one job."""
+    ends = C.report_ends(first_end, last_end, days)
+    return backfill.tenant_report_backfill(_tables(spark, tables_dir), ends, days, settings)
+
+
+def shop_weekly_kpis(spark: SparkSession, tables_dir: str, anchor=DEFAULT_END) -> DataFrame:
+    """Per shop and reporting week over the whole history: buyers, spend and transactions."""
+    return backfill.shop_weekly_kpis(_tables(spark, tables_dir), as_date(anchor))
+
+
+# -- approximate buyers --------------------------------------------------------------------
+
+def approx_mall_buyers(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Mall report buyer counts estimated with sketches."""
+    return approx.approx_mall_buyers(_tables(spark, tables_dir), as_date(end), days, settings)
+
+
+def approx_tenant_buyers(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per shop buyers before, in and up to the end of the period, estimated with sketches."""
+    return approx.approx_tenant_buyers(_tables(spark, tables_dir), as_date(end), days, settings)
+
+
+def approx_cumulative_purchasers(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+                                 settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """All-time buyers per mall name estimated with sketches."""
+    return approx.approx_cumulative_purchasers(_tables(spark, tables_dir), as_date(end), settings)
+
+
+# -- data checks ---------------------------------------------------------------------------
+
+def orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales rows naming an unknown shop or card."""
+    return diagnostics.orphan_sales(_tables(spark, tables_dir))
+
+
+def duplicate_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales rows delivered more than once with identical content."""
+    return diagnostics.duplicate_sales_rows(_tables(spark, tables_dir))
+
+
+def conflicting_sales_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales ids delivered in several different versions."""
+    return diagnostics.conflicting_sales_ids(_tables(spark, tables_dir))
+
+
+def orphan_point_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points credited against sales ids that no sales row has."""
+    return diagnostics.orphan_point_issues(_tables(spark, tables_dir))
+
+
+def unmapped_contract_types(spark: SparkSession, tables_dir: str,
+                            settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Active leases whose type code has no label."""
+    return diagnostics.unmapped_contract_types(_tables(spark, tables_dir), settings)
+
+
+def multi_contract_shops(spark: SparkSession, tables_dir: str,
+                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Shops listed several times in the tenant report."""
+    return diagnostics.multi_contract_shops(_tables(spark, tables_dir), settings)
+
+
+def mall_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site names shared by several sites."""
+    return diagnostics.mall_name_collisions(_tables(spark, tables_dir))
+
+
+def tenant_report_absent_shops(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+                               settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Shops with counted sales that the tenant report leaves out, with the reason."""
+    return diagnostics.tenant_report_absent_shops(_tables(spark, tables_dir), as_date(end), settings)
+
+
+def late_arriving_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                        run_time=None) -> DataFrame:
+    """Per shop: window sales that arrived after the report ran (default: a day after the end)."""
+    run = as_datetime(run_time) if run_time is not None else None
+    return diagnostics.late_arriving_sales(_tables(spark, tables_dir), as_date(end), days, run)
+
+
+def window_duplicate_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+                           days: int = DEFAULT_DAYS) -> DataFrame:
+    """Per shop: repeated counted rows in the window that inflate its figures."""
+    return diagnostics.window_duplicate_sales(_tables(spark, tables_dir), as_date(end), days)
+
+
+def orphan_coupon_redemptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupons redeemed against a sales id that no sales row has."""
+    return diagnostics.orphan_coupon_redemptions(_tables(spark, tables_dir))
+
+
+def input_quality_checks(spark: SparkSession, tables_dir: str,
+                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per table and check, the rows breaking what the reports rely on."""
+    return diagnostics.input_quality_checks(_tables(spark, tables_dir), settings)
+
+
+def frozen_member_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per mall name: positive window sales of frozen members, which the reports leave out."""
+    return diagnostics.frozen_sales_by_mall(_tables(spark, tables_dir), as_date(end), days, settings)
+
+
+def sales_without_coupons(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The window's counted mall sales without those carrying a coupon redeemed in the window."""
+    return diagnostics.sales_without_coupons(_tables(spark, tables_dir), as_date(end), days, settings)
+
+
+def coupon_sales_share(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per mall name: window sales with and without a coupon redeemed in the window."""
+    return diagnostics.coupon_sales_share(_tables(spark, tables_dir), as_date(end), days, settings)
+
+
+def unattached_point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                            settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per issue type: window points that no counted window sale carries."""
+    return diagnostics.unattached_point_issues(_tables(spark, tables_dir), as_date(end), days, settings)
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

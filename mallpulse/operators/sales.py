@@ -56,7 +56,10 @@ def positive(purchase: DataFrame) -> DataFrame:
 
 
 def exclude_frozen(df: DataFrame, member: DataFrame) -> DataFrame:
-    """Rows whose ``member_id`` is not a frozen member's; NULL and unknown members stay."""
+    """Rows whose ``member_id`` is not a frozen member's; NULL and unknown members stay.
+
+    A broadcast hint on ``member`` carries over to the frozen ids it yields.
+    """
     return df.join(frozen_members(member), "member_id", "left_anti")
 
 
@@ -65,6 +68,17 @@ def frozen_flags(member: DataFrame) -> DataFrame:
     return frozen_members(member).select("member_id", F.lit(True).alias("frozen"))
 
 
+def frozen_member_sales(purchase: DataFrame, member: DataFrame, shops: DataFrame,
+                        start: dt.date, end: dt.date) -> DataFrame:
+    """Per mall name: positive window sales by frozen members, which the freeze removes."""
+    rows = positive(purchase).where(in_range(F.col(TX), start, end))
+    frozen_rows = rows.join(frozen_members(member), "member_id", "left_semi").join(shops, "shop_id", "inner")
+    return frozen_rows.groupBy("mall_name").agg(
+        F.count_distinct("member_id").cast("bigint").alias("frozen_members"),
+        F.sum(AMT).cast("decimal(28,2)").alias("amount"),
+        F.count(F.lit(1)).cast("bigint").alias("transactions"))
+
+
 def eligible_sales(purchase: DataFrame, member: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Counted sales with ``transaction_datetime`` in ``[start, end)``, all columns, repeats kept."""
     rows = positive(purchase).where(in_range(F.col(TX), start, end))

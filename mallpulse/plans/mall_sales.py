@@ -33,7 +33,8 @@ REPORT_COLUMNS = {
 
 def report_shops(tables: LoyaltyTables, settings: ReportSettings, real_malls_only: bool = False) -> DataFrame:
     """Shops counted by the mall report with their ``mall_name``, broadcast when small."""
-    shops = shop_directory(tables.shop, tables.mall, settings.non_shop_ids, real_malls_only)
+    shops = shop_directory(tables.dimension("shop"), tables.dimension("mall"), settings.non_shop_ids,
+                           real_malls_only)
     return tables.bounded(shops, "shop", "mall")
 
 
@@ -41,7 +42,7 @@ def mall_kpis(tables: LoyaltyTables, end: dt.date, days: int = 7,
               settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name with window sales: distinct buyers, spend, transactions, average spend."""
     start = end - dt.timedelta(days=days)
-    pairs = mall_buyer_pairs(tables.purchase, tables.loyalty_member, report_shops(tables, settings), start, end)
+    pairs = mall_buyer_pairs(tables.purchase, tables.members, report_shops(tables, settings), start, end)
     m = mall_measures(pairs).where(F.col("n_transaction").isNotNull())
     return m.select("mall_name", "n_uniq_member", "total_purchase", "n_transaction",
                     ratio("total_purchase", "n_transaction").alias("avg_transaction_amount"))
@@ -50,7 +51,7 @@ def mall_kpis(tables: LoyaltyTables, end: dt.date, days: int = 7,
 def cumulative_purchasers(tables: LoyaltyTables, end: dt.date,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name: distinct non-NULL buyers of counted sales before ``end``."""
-    pairs = mall_buyer_pairs(tables.purchase, tables.loyalty_member, report_shops(tables, settings), end, end)
+    pairs = mall_buyer_pairs(tables.purchase, tables.members, report_shops(tables, settings), end, end)
     return mall_measures(pairs).select("mall_name", "cum_unique_purchaser")
 
 
@@ -59,8 +60,8 @@ def mall_points(tables: LoyaltyTables, end: dt.date, days: int = 7,
     """Per mall name: points credited in the window on the window's counted sales."""
     start = end - dt.timedelta(days=days)
     shops = report_shops(tables, settings, real_malls_only)
-    window_sales = window_sales_at_shops(tables.purchase, tables.loyalty_member, shops, start, end)
-    per_sale = points_per_sale(point_issues(tables.point_issue, tables.loyalty_member, start, end))
+    window_sales = window_sales_at_shops(tables.purchase, tables.members, shops, start, end)
+    per_sale = points_per_sale(point_issues(tables.point_issue, tables.members, start, end))
     return points_by_mall(window_sales, per_sale)
 
 
@@ -74,7 +75,7 @@ def mall_sales_report(tables: LoyaltyTables, end: dt.date, days: int = 7,
     """
     start = end - dt.timedelta(days=days)
     shops = report_shops(tables, settings, real_malls_only)
-    pairs = mall_buyer_pairs(tables.purchase, tables.loyalty_member, shops, start, end)
+    pairs = mall_buyer_pairs(tables.purchase, tables.members, shops, start, end)
     measures = mall_measures(pairs)
     points = mall_points(tables, end, days, settings, real_malls_only).withColumnRenamed("mall_name", "p_mall")
     joined = measures.join(points, measures.mall_name.eqNullSafe(points.p_mall), "left")

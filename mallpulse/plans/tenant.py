@@ -56,9 +56,9 @@ REPORT_COLUMNS = {**NAME_COLUMNS, **MEASURE_COLUMNS, **{c: "string" for c in LAB
 
 def tenant_directory(tables: LoyaltyTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The tenant report's row set, with ``contract_id``; broadcast when its sources are small."""
-    leases = active_contracts(tables.contract, tables.contract_shop_mapping)
-    rows = tenant_rows(tables.shop, tables.shop_category, tables.mall, leases,
-                       settings.non_shop_ids, settings.contract_labels)
+    leases = active_contracts(tables.dimension("contract"), tables.dimension("contract_shop_mapping"))
+    rows = tenant_rows(tables.dimension("shop"), tables.dimension("shop_category"), tables.dimension("mall"),
+                       leases, settings.non_shop_ids, settings.contract_labels)
     return tables.bounded(rows, "shop", "shop_category", "mall", "contract", "contract_shop_mapping")
 
 
@@ -71,7 +71,7 @@ def shop_period_kpis(tables: LoyaltyTables, end: dt.date, days: int = 7,
         labels = period.labels()
         last_range = (labels["last_month_start"], labels["last_month_end"])
         cum_range = (labels["current_month_start"], period.end)
-    return shop_period_measures(tables.purchase, tables.loyalty_member, period.end, days,
+    return shop_period_measures(tables.purchase, tables.members, period.end, days,
                                 settings.corrections, last_range, cum_range)
 
 

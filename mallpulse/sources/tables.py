@@ -22,6 +22,44 @@ from .schemas import DIMENSIONS, SCHEMAS, SchemaError
 # Largest dimension, in rows, that is sent whole to every task.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Row counts already established in this process, keyed by the files a table is read from.
+_ROW_COUNTS: dict[tuple[str, ...], int] = {}
+
+
+def _footer_rows(files: list[str]) -> int | None:
+    """Rows recorded in the footers of local Parquet files, or None if any file is elsewhere."""
+    try:
+        import pyarrow.parquet as pq
+    except ImportError:
+        return None
+    total = 0
+    for f in files:
+        if not f.startswith("file:"):
+            return None
+        local = "/" + f[len("file:"):].lstrip("/")
+        try:
+            total += pq.ParquetFile(local).metadata.num_rows
+        except (OSError, ValueError):
+            return None
+    return total
+
+
+def stored_rows(df: DataFrame, limit: int) -> int:
+    """Rows of a table as stored, counted at most to ``limit + 1``.
+
+    Parquet footers answer without a Spark job; other sources are counted by Spark. Results
+    are remembered per set of input files for the life of the process.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    if files and files in _ROW_COUNTS:
+        return _ROW_COUNTS[files]
+    rows = _footer_rows(list(files)) if files else None
+    if rows is None:
+        rows = df.limit(limit + 1).count()
+    if files:
+        _ROW_COUNTS[files] = rows
+    return rows
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Check that ``df`` has every declared column of ``name`` and cast them to their types.
@@ -74,6 +112,7 @@ class LoyaltyTables:
         self.spark = spark
         self._loader = loader
         self._cache: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
         self.location = location
         if broadcast_max_rows is None:
@@ -83,10 +122,18 @@ class LoyaltyTables:
 
     # -- constructors -------------------------------------------------------------------
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "LoyaltyTables":
-        """Tables stored as Parquet datasets ``<folder>/<name>.parquet`` (file or folder)."""
-        return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)),
-                   location=folder, **kw)
+    def from_folder(cls, spark: SparkSession, folder: str, strict: bool = False, **kw) -> "LoyaltyTables":
+        """Tables stored as Parquet datasets ``<folder>/<name>.parquet`` (file or folder).
+
+        By default the files are read with the declared schemas, which skips schema discovery.
+        ``strict`` reads the stored schemas instead, so a missing column or a column of another
+        type is found and reported (or cast) before any work starts.
+        """
+        def load(name: str) -> DataFrame:
+            reader = spark.read if strict else spark.read.schema(SCHEMAS[name])
+            return reader.parquet(table_path(folder, name))
+
+        return cls(spark, load, location=folder, **kw)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None, **kw) -> "LoyaltyTables":
@@ -132,11 +179,13 @@ class LoyaltyTables:
     # -- access -------------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         """The table as stored, without the schema check."""
-        return self._loader(name)
+        if name not in self._raw:
+            self._raw[name] = self._loader(name)
+        return self._raw[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = conform(self._loader(name), name)
+            self._cache[name] = conform(self.raw(name), name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -148,7 +197,7 @@ class LoyaltyTables:
         """Whether a table has at most ``broadcast_max_rows`` rows (checked once per run)."""
         if name not in self._small:
             limit = self.broadcast_max_rows
-            self._small[name] = self.table(name).limit(limit + 1).count() <= limit
+            self._small[name] = stored_rows(self.raw(name), limit) <= limit
         return self._small[name]
 
     def bounded(self, df: DataFrame, *by: str) -> DataFrame:
@@ -161,6 +210,14 @@ class LoyaltyTables:
             return F.broadcast(df)
         return df
 
+    @property
+    def members(self) -> DataFrame:
+        """The member table, broadcast to the sales tasks when its stored size is small.
+
+        Reports only join the frozen ids derived from it, which are no more than its rows.
+        """
+        return self.bounded(self.table("loyalty_member"), "loyalty_member")
+
     def dimension(self, name: str) -> DataFrame:
         if name not in DIMENSIONS:
             raise ValueError(f"{name} is not a dimension table")

@@ -16,7 +16,10 @@ from . import config as C
 from .config import DEFAULT_DAYS, DEFAULT_END, DEFAULT_SETTINGS, ReportSettings, as_date, as_datetime
 from .operators import dimensions as dims
 from .operators import growth, members, points, sales
-from .plans import approx, backfill, diagnostics, mall_sales, member_growth, tenant
+from .plans import approx, backfill, diagnostics, mall_sales, member_growth, publish, tenant
+from .session import output_dir
+from .sources import report_store
+from .streaming import views
 from .sources import LoyaltyTables
 
 
@@ -210,7 +213,6 @@ def tenant_report_with_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_E
 
 
 
-
 # -- backfills and weekly figures ----------------------------------------------------------
 
 def mall_sales_backfill(spark: SparkSession, tables_dir: str, first_end=C.DEFAULT_FIRST_END,
@@ -346,5 +348,80 @@ def unattached_point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_EN
     """Per issue type: window points that no counted window sale carries."""
     return diagnostics.unattached_point_issues(_tables(spark, tables_dir), as_date(end), days, settings)
 
+
+# -- publishing and history -----------------------------------------------------------------
+
+def _location_key(path: str) -> str:
+    import hashlib
+    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+
+
+def weekly_loyalty_reports(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                           run_date=None, out_dir: str | None = None,
+                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The scheduled weekly run: check sources, build the three reports, publish them dated.
+
+    Reports go to ``out_dir`` (default: ``reports`` under the session's output folder) as
+    ``<report>/run_date=<run_date>/``; ``run_date`` defaults to today, read once per run.
+    """
+    tables = LoyaltyTables.from_folder(spark, tables_dir, strict=True)
+    out = out_dir or output_dir(spark, "reports")
+    run = as_date(run_date) if run_date is not None else dt.date.today()
+    return publish.weekly_loyalty_reports(spark, tables, out, as_date(end), days, run, settings)
+
+
+def write_reports(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                  run_date=None, out_dir: str | None = None,
+                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish the three weekly reports under ``run_date``; returns the rows written per report."""
+    tables = LoyaltyTables.from_folder(spark, tables_dir, strict=True)
+    out = out_dir or output_dir(spark, "reports")
+    run = as_date(run_date) if run_date is not None else dt.date.today()
+    reports = publish.weekly_report_set(tables, as_date(end), days, settings)
+    return report_store.write_reports(spark, reports, out, run)
+
+
+def source_table_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Copy the source tables, checked against their declared schemas, under a snapshot date."""
+    tables = LoyaltyTables.from_folder(spark, tables_dir, strict=True)
+    out = out_dir or output_dir(spark, f"snapshots/{_location_key(tables_dir)}")
+    snap = as_date(snapshot_date) if snapshot_date is not None else dt.date.today()
+    return publish.source_table_snapshot(spark, tables, out, snap)
+
+
+def purchase_history_dedup(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Merge the sales table into the de-duplicated sales history and return the history."""
+    tables = _tables(spark, tables_dir)
+    target = history_dir or output_dir(spark, f"purchase_history/{_location_key(tables_dir)}")
+    return publish.purchase_history_dedup(spark, tables.purchase, target)
+
+
+# -- streaming views ------------------------------------------------------------------------
+
+def streaming_daily_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sign-ups and running totals per channel, kept current by a stream over members."""
+    return views.streaming_daily_signups(spark, tables_dir)
+
+
+def streaming_mall_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mall and day: buyers, spend and transactions, kept current by a stream over sales."""
+    return views.streaming_mall_daily_sales(spark, tables_dir)
+
+
+def streaming_point_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily point totals per issue type, kept current by a stream over point rows."""
+    return views.streaming_point_totals(spark, tables_dir)
+
+
+def streaming_purchase_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales history without re-deliveries, appended to by a stream over sales."""
+    return views.streaming_purchase_dedup(spark, tables_dir)
+
+
+def streaming_shop_running_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop all-time figures over distinct counted sales, kept current by a stream."""
+    return views.streaming_shop_running_kpis(spark, tables_dir)
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

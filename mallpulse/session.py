@@ -56,6 +56,6 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for one kind of output: ``mallpulse.output.dir`` if set, else under the work folder."""
-    base = spark.conf.get("mallpulse.output.dir", None) or os.path.join(work_dir(spark), "mallpulse")
+    """Folder for one kind of output: ``spark.mallpulse.output.dir`` if set, else under the work folder."""
+    base = spark.conf.get("spark.mallpulse.output.dir", None) or os.path.join(work_dir(spark), "mallpulse")
     return f"{base.rstrip('/')}/{name}"

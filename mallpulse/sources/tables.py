@@ -116,7 +116,7 @@ class LoyaltyTables:
         self._small: dict[str, bool] = {}
         self.location = location
         if broadcast_max_rows is None:
-            broadcast_max_rows = int(spark.conf.get("mallpulse.broadcast.maxRows",
+            broadcast_max_rows = int(spark.conf.get("spark.mallpulse.broadcast.maxRows",
                                                     str(DEFAULT_BROADCAST_MAX_ROWS)))
         self.broadcast_max_rows = broadcast_max_rows
 

@@ -1,10 +1,11 @@
 """Approximate distinct buyers for dashboards over long periods.
 
 Exact distinct counts need every ``(group, member)`` pair to meet in one task. These variants
-use Spark's HyperLogLog++ sketch (``approx_count_distinct``): each task builds one small
+use Spark's HLL sketches (``hll_sketch_agg``, from Apache DataSketches): each task builds one
 sketch per group and only the sketches are shuffled, so the cost no longer grows with the
-number of distinct buyers. With a relative standard deviation of 1% the estimates stay well
-within 5% of the exact count; an empty set gives exactly 0.
+number of distinct buyers. Small sets are kept as lists of hash coupons and counted exactly;
+large ones are estimated with a relative standard error of about 0.8% at ``lgConfigK = 14``,
+well inside 5%. An empty set gives exactly 0.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from ..operators.sales import correction_condition, exclude_frozen, frozen_flags
 from ..sources import LoyaltyTables
 from .mall_sales import report_shops
 
-# Relative standard deviation of the sketches.
-APPROX_RSD = 0.01
+# Log2 of the number of sketch buckets.
+SKETCH_LG_K = 14
 
 
-def _approx(col: Column) -> Column:
-    return F.approx_count_distinct(col, APPROX_RSD).cast("bigint")
+def _approx(col: Column | str) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)), F.lit(0)).cast("bigint")
 
 
 def approx_mall_buyers(tables: LoyaltyTables, end: dt.date, days: int = 7,

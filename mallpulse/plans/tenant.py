@@ -56,7 +56,8 @@ REPORT_COLUMNS = {**NAME_COLUMNS, **MEASURE_COLUMNS, **{c: "string" for c in LAB
 
 def tenant_directory(tables: LoyaltyTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The tenant report's row set, with ``contract_id``; broadcast when its sources are small."""
-    leases = active_contracts(tables.dimension("contract"), tables.dimension("contract_shop_mapping"))
+    leases = tables.bounded(active_contracts(tables.dimension("contract"), tables.dimension("contract_shop_mapping")),
+                            "contract", "contract_shop_mapping")
     rows = tenant_rows(tables.dimension("shop"), tables.dimension("shop_category"), tables.dimension("mall"),
                        leases, settings.non_shop_ids, settings.contract_labels)
     return tables.bounded(rows, "shop", "shop_category", "mall", "contract", "contract_shop_mapping")
@@ -98,6 +99,8 @@ def tenant_report(tables: LoyaltyTables, end: dt.date, days: int = 7,
     period = Period(end, days)
     kpis = shop_period_kpis(tables, period.end, days, settings, monthly)
     directory = tenant_directory(tables, settings).drop("contract_id")
+    # Every directory row stays. The per-shop figures are the build side once their runtime
+    # size is known to be small (adaptive execution); otherwise both sides are shuffled.
     rows = directory.join(kpis, "shop_id", "inner" if with_sales_only else "left")
     finished = finish_tenant_rows(rows)
     labels = {k: F.lit(v.isoformat()) for k, v in period.labels().items()}

@@ -20,6 +20,10 @@ from .schemas import SCHEMAS, SchemaError
 from .tables import LoyaltyTables, type_violations
 
 
+# How a NULL value is spelled in CSV reports.
+CSV_NULL = "\\N"
+
+
 def report_path(base: str, report: str, run_date: dt.date) -> str:
     return f"{base.rstrip('/')}/{report}/run_date={run_date.isoformat()}"
 
@@ -29,8 +33,10 @@ def write_report(df: DataFrame, base: str, report: str, run_date: dt.date, fmt:
     path = report_path(base, report, run_date)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        # Keep empty fillers distinguishable from missing values and keep the header.
-        writer = writer.option("header", "true").option("emptyValue", '""').option("encoding", "UTF-8")
+        # NULL gets its own marker so that empty text reads back as empty text.
+        # Leading and trailing blanks are data (names are stored as delivered).
+        writer = (writer.option("header", "true").option("encoding", "UTF-8").option("nullValue", CSV_NULL)
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     writer.save(path)
     return path
 
@@ -40,7 +46,9 @@ def read_report(spark: SparkSession, base: str, report: str, run_date: dt.date,
     """Read back a stored report; CSV needs the report's ``schema`` to restore its types."""
     path = report_path(base, report, run_date)
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "true").option("emptyValue", '""').csv(path)
+        return (spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8")
+                .option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", "false")
+                .option("ignoreTrailingWhiteSpace", "false").csv(path))
     return spark.read.format(fmt).load(path)
 
 

@@ -38,20 +38,20 @@ def member_growth_report(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
 def daily_growth(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per listed channel and window day: sign-ups that day and all-time sign-ups so far."""
-    timed = members.timed_members(_tables(spark, tables_dir).loyalty_member)
+    timed = members.with_signup_time(_tables(spark, tables_dir).loyalty_member)
     return growth.daily_growth(timed, as_date(end), days, settings.channel_codes)
 
 
 def growth_any_source(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
                       days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily and all-time sign-ups for every code present, listed or not."""
-    timed = members.timed_members(_tables(spark, tables_dir).loyalty_member)
+    timed = members.with_signup_time(_tables(spark, tables_dir).loyalty_member)
     return growth.growth_any_source(timed, as_date(end), days)
 
 
 def growth_full_history(spark: SparkSession, tables_dir: str, channel: str = "08") -> DataFrame:
     """One channel's daily sign-ups and running total from its first to its last sign-up day."""
-    timed = members.timed_members(_tables(spark, tables_dir).loyalty_member)
+    timed = members.with_signup_time(_tables(spark, tables_dir).loyalty_member)
     return growth.growth_full_history(timed, channel)
 
 

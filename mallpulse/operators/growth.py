@@ -34,18 +34,22 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def signup_counts(timed: DataFrame, lo: dt.date, hi: dt.date,
+def signup_counts(members: DataFrame, lo: dt.date, hi: dt.date,
                   codes: Sequence[str] | None = None) -> DataFrame:
-    """Sign-ups per ``(member_source, mydate)`` for days before ``hi``.
+    """Sign-ups per ``(member_source, mydate)`` from members with a ``signup_time`` column.
 
-    Days before ``lo`` are folded into one opening bucket dated ``lo - 1``.
+    Days before ``lo`` are folded into one opening bucket dated ``lo - 1`` and days from ``hi``
+    on into one bucket dated ``hi``; members without a time form a bucket dated NULL. Keeping
+    those buckets, instead of filtering rows first, lets every row's sign-up text be parsed
+    exactly once.
     """
-    day = F.to_date("created_datetime")
-    df = timed
+    day = F.to_date("signup_time")
+    df = members
     if codes is not None:
         df = df.where(F.col("member_source").isin(list(codes)))
-    return (df.where(day < F.lit(hi))
-            .groupBy("member_source", F.greatest(day, F.lit(lo - ONE_DAY)).alias("mydate"))
+    # greatest and least skip NULL, so a missing time is kept NULL explicitly.
+    bucket = F.when(day.isNotNull(), F.least(F.greatest(day, F.lit(lo - ONE_DAY)), F.lit(hi)))
+    return (df.groupBy("member_source", bucket.alias("mydate"))
             .agg(F.count(F.lit(1)).alias("member_count")))
 
 
@@ -65,30 +69,39 @@ def dense_growth(codes: DataFrame, counts: DataFrame, lo: dt.date, hi: dt.date)
                     F.col("cum_sum").cast("bigint").alias("cum_sum")))
 
 
-def daily_growth(timed: DataFrame, end: dt.date, days: int, codes: Sequence[str]) -> DataFrame:
+def daily_growth(members: DataFrame, end: dt.date, days: int, codes: Sequence[str]) -> DataFrame:
     """Per listed channel and window day: sign-ups that day (``member_count``) and all-time
-    sign-ups up to that day (``cum_sum``). Channels match ``member_source`` exactly."""
+    sign-ups up to that day (``cum_sum``). Channels match ``member_source`` exactly.
+
+    ``members`` carries ``signup_time`` (NULL for members without a readable time).
+    """
     lo = end - dt.timedelta(days=days)
-    counts = signup_counts(timed, lo, end, codes)
-    return dense_growth(code_table(timed.sparkSession, codes), counts, lo, end)
+    counts = signup_counts(members, lo, end, codes)
+    return dense_growth(code_table(members.sparkSession, codes), counts, lo, end)
 
 
-def growth_any_source(timed: DataFrame, end: dt.date, days: int) -> DataFrame:
-    """Like :func:`daily_growth` for every code held by a member with a time, NULL included."""
+def growth_any_source(members: DataFrame, end: dt.date, days: int) -> DataFrame:
+    """Like :func:`daily_growth` for every code held by a member with a time, NULL included.
+
+    The codes come from the same aggregation as the counts, so the members are read once.
+    """
     lo = end - dt.timedelta(days=days)
-    codes = timed.select("member_source").distinct()
-    counts = signup_counts(timed, lo, end)
+    counts = signup_counts(members, lo, end)
+    codes = (counts.groupBy("member_source")
+             .agg(F.count(F.when(F.col("mydate").isNotNull(), 1)).alias("timed_groups"))
+             .where(F.col("timed_groups") > 0).select("member_source"))
     return dense_growth(codes, counts, lo, end)
 
 
-def growth_full_history(timed: DataFrame, code: str) -> DataFrame:
+def growth_full_history(members: DataFrame, code: str) -> DataFrame:
     """Sign-ups and running totals of one channel for every day from its first to last sign-up.
 
     The running total is taken over the day series of a single channel, whose length is the
-    number of calendar days in the channel's history, not the number of members.
+    number of calendar days in the channel's history, not the number of members. Members
+    without a time form a NULL day that matches no calendar day.
     """
-    counts = (timed.where(F.col("member_source") == F.lit(code))
-              .groupBy(F.to_date("created_datetime").alias("mydate"))
+    counts = (members.where(F.col("member_source") == F.lit(code))
+              .groupBy(F.to_date("signup_time").alias("mydate"))
               .agg(F.count(F.lit(1)).alias("member_count")))
     bounds = counts.agg(F.min("mydate").alias("lo"), F.max("mydate").alias("hi"))
     spine = date_spine(bounds.where(F.col("lo").isNotNull()), F.col("lo"), F.col("hi")).select(
@@ -100,7 +113,7 @@ def growth_full_history(timed: DataFrame, code: str) -> DataFrame:
     return totals.select("mydate", "member_count", F.col("cum_sum").cast("bigint").alias("cum_sum"))
 
 
-def growth_backfill(timed: DataFrame, ends: Sequence[dt.date], days: int,
+def growth_backfill(members: DataFrame, ends: Sequence[dt.date], days: int,
                     codes: Sequence[str]) -> DataFrame:
     """:func:`daily_growth` for several tiling windows at once, with ``end_date`` in front.
 
@@ -112,8 +125,8 @@ def growth_backfill(timed: DataFrame, ends: Sequence[dt.date], days: int,
         if (b - a).days != days:
             raise ValueError("backfill ends must step by the period length")
     lo, hi = ends[0] - dt.timedelta(days=days), ends[-1]
-    counts = signup_counts(timed, lo, hi, codes)
-    series = dense_growth(code_table(timed.sparkSession, codes), counts, lo, hi)
+    counts = signup_counts(members, lo, hi, codes)
+    series = dense_growth(code_table(members.sparkSession, codes), counts, lo, hi)
     week = F.floor(F.datediff("mydate", F.lit(lo)) / F.lit(days)).cast("int")
     end_date = F.date_add(F.lit(lo), (week + 1) * F.lit(days))
     return series.select(end_date.alias("end_date"), "member_source", "mydate",

@@ -33,6 +33,11 @@ from .members import frozen_members
 TX = "transaction_datetime"
 AMT = "sales_settlement_amount"
 
+# Sales rows that agree on sales id and arrival time are copies of one delivery, so these
+# columns identify a whole row; the measures need only these, and the invoice text and total
+# (already known to be positive) need not travel through the de-duplication shuffle.
+COPY_KEY = ("sales_id", "created_datetime", "shop_id", "member_id", TX, AMT)
+
 
 def in_range(col: Column, lo: dt.datetime | dt.date | None, hi: dt.datetime | dt.date | None) -> Column:
     """``lo <= col < hi``; a missing bound is open. NULL never passes."""
@@ -126,7 +131,7 @@ def shop_period_measures(purchase: DataFrame, member: DataFrame, end: dt.date, d
     correction sales count only inside those bounds too. A set without rows for a shop gives
     NULL measures; one row per shop present in any set.
 
-    Plan: one pass over positive sales; whole-row deduplication with a copy count; one
+    Plan: one pass over positive sales; whole-row deduplication (on :data:`COPY_KEY`) with a copy count; one
     aggregation per ``(shop, member)``; the freeze applied to those pairs; one aggregation per
     shop.
     """
@@ -138,7 +143,7 @@ def shop_period_measures(purchase: DataFrame, member: DataFrame, end: dt.date, d
     corr = correction_condition(rules)
 
     rows = positive(purchase).where(in_range(F.col(TX), None, hi) | corr)
-    distinct_rows = rows.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = rows.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
 
     in_cur = in_range(F.col(TX), start, end)
     in_last = in_range(F.col(TX), last_lo, last_hi)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..functions import fill_missing, ratio
-from ..operators.sales import (correction_condition, exclude_frozen, frozen_flags, in_range, positive,
+from ..operators.sales import (COPY_KEY, correction_condition, exclude_frozen, frozen_flags, in_range, positive,
                                window_sales_at_shops)
-from ..sources import PURCHASE_COLUMNS, LoyaltyTables
+from ..sources import LoyaltyTables
 from .mall_sales import REPORT_COLUMNS as MALL_COLUMNS
 from .mall_sales import report_shops
 from .tenant import MEASURE_COLUMNS, NAME_COLUMNS, tenant_directory
@@ -126,7 +126,7 @@ def tenant_report_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days:
     corr = correction_condition(settings.corrections)
 
     rows = positive(tables.purchase).where(in_range(tx, None, hi) | corr)
-    distinct_rows = rows.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = rows.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
     per_pair = distinct_rows.groupBy("shop_id", "member_id", window_index(tx, lo, days).alias("k")).agg(
         F.count(F.lit(1)).alias("hist_n"), F.sum(AMT).alias("hist_amt"),
         F.sum("copies").alias("cur_n"), F.sum(F.col(AMT) * F.col("copies")).alias("cur_amt"),

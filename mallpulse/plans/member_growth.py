@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..operators.growth import daily_growth, growth_backfill, pivot_channels
-from ..operators.members import timed_members
+from ..operators.members import with_signup_time
 from ..sources import LoyaltyTables
 
 
 def member_growth_report(tables: LoyaltyTables, end: dt.date, days: int = 7,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    series = daily_growth(timed_members(tables.loyalty_member), end, days, settings.channel_codes)
+    series = daily_growth(with_signup_time(tables.loyalty_member), end, days, settings.channel_codes)
     return pivot_channels(series, settings.channels)
 
 
 def member_growth_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: int = 7,
                            settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The growth report for every end of a tiling series, with ``end_date`` in front."""
-    series = growth_backfill(timed_members(tables.loyalty_member), ends, days, settings.channel_codes)
+    series = growth_backfill(with_signup_time(tables.loyalty_member), ends, days, settings.channel_codes)
     return pivot_channels(series, settings.channels, keys=("end_date", "mydate"))

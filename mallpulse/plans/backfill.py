@@ -61,12 +61,20 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _first_seen_totals(first: DataFrame, keys: Sequence[str], grid: DataFrame) -> DataFrame:
-    """Running count over ``k`` of members first seen at ``first_k``, on a dense ``keys x k`` grid."""
-    new = first.groupBy(*keys, F.col("first_k").alias("k")).agg(F.count(F.lit(1)).alias("new_b"))
-    dense = _null_safe_join(grid, new, [*keys, "k"], "left")
-    w = Window.partitionBy(*keys).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return dense.withColumn("cum_b", F.sum("new_b").over(w))
+def _with_first_week(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_new``: the entry is a member's first week within ``keys`` (NULL members never)."""
+    first = F.min("k").over(Window.partitionBy(*keys, "member_id"))
+    return entries.withColumn("is_new", F.col("member_id").isNotNull() & (F.col("k") == first))
+
+
+def _dense_running(weekly: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """``weekly`` on a dense ``keys x k`` grid from each group's first week to ``n - 1``.
+
+    The grid comes from the same weekly aggregate, so the sales are aggregated once.
+    """
+    starts = weekly.groupBy(*keys).agg(F.min("k").alias("first_k"))
+    grid = starts.select(*keys, F.explode(F.sequence(F.col("first_k"), F.lit(n - 1))).alias("k"))
+    return _null_safe_join(grid, weekly, [*keys, "k"], "left")
 
 
 def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: int = 7,
@@ -83,14 +91,13 @@ def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: in
     pairs = (exclude_frozen(per_pair, tables.members).join(shops, "shop_id", "inner")
              .groupBy("mall_name", "member_id", "k").agg(F.sum("n").alias("n"), F.sum("amt").alias("amt")))
 
-    weekly = pairs.where(F.col("k") >= 0).groupBy("mall_name", "k").agg(
-        F.count("member_id").alias("n_uniq_member"), F.sum("amt").alias("total_purchase"),
-        F.sum("n").alias("n_transaction"))
-    first = (pairs.where(F.col("member_id").isNotNull())
-             .groupBy("mall_name", "member_id").agg(F.min("k").alias("first_k")))
-    mall_first = pairs.groupBy("mall_name").agg(F.min("k").alias("mall_k"))
-    grid = mall_first.select("mall_name", F.explode(F.sequence(F.col("mall_k"), F.lit(n - 1))).alias("k"))
-    cum = _first_seen_totals(first, ["mall_name"], grid)
+    weekly = _with_first_week(pairs, ["mall_name"]).groupBy("mall_name", "k").agg(
+        F.count(F.when(F.col("k") >= 0, F.col("member_id"))).alias("n_uniq_member"),
+        F.sum(F.when(F.col("k") >= 0, F.col("amt"))).alias("total_purchase"),
+        F.sum(F.when(F.col("k") >= 0, F.col("n"))).alias("n_transaction"),
+        F.count(F.when(F.col("is_new"), 1)).alias("new_b"))
+    upto = Window.partitionBy("mall_name").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = _dense_running(weekly, ["mall_name"], n).withColumn("cum_b", F.sum("new_b").over(upto))
 
     start_all = lo
     points = (tables.point_issue.where(in_range(F.col("created_datetime"), start_all, hi))
@@ -104,8 +111,7 @@ def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: in
 
     # Ends whose window holds a counted sale anywhere; at most one row per end.
     active = F.broadcast(weekly.where(F.col("n_transaction") > 0).select("k").distinct())
-    rows = cum.where(F.col("k") >= 0).join(active, "k", "inner").select("mall_name", "k", "cum_b")
-    rows = _null_safe_join(rows, weekly, ["mall_name", "k"], "left")
+    rows = cum.where(F.col("k") >= 0).join(active, "k", "inner")
     rows = _null_safe_join(rows, mall_points, ["mall_name", "k"], "left")
     report = rows.select(
         window_end(F.col("k"), lo, days).alias("end_date"), "mall_name",
@@ -133,27 +139,23 @@ def tenant_report_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days:
         F.sum(F.when(corr, F.lit(1))).alias("corr_n"), F.sum(F.when(corr, F.col(AMT))).alias("corr_amt"))
     flagged = per_pair.join(frozen_flags(tables.members), "member_id", "left")
     frozen = F.coalesce(F.col("frozen"), F.lit(False))
-    # Counted members: history in their window, current figures for reported windows.
-    counted = flagged.where(~frozen & (F.col("k") < n)).select(
-        "shop_id", "member_id", "k", "hist_n", "hist_amt",
-        F.when(F.col("k") >= 0, F.col("cur_n")).alias("cur_n"),
-        F.when(F.col("k") >= 0, F.col("cur_amt")).alias("cur_amt"))
-    # Frozen members: only correction sales, which enter every end's history.
-    corrected = flagged.where(frozen & F.col("corr_n").isNotNull()).select(
-        "shop_id", "member_id", F.lit(-1).alias("k"), F.col("corr_n").alias("hist_n"),
-        F.col("corr_amt").alias("hist_amt"), F.lit(None).cast("bigint").alias("cur_n"),
-        F.lit(None).cast("decimal(38,2)").alias("cur_amt"))
-    entries = counted.unionByName(corrected)
-
-    weekly = entries.groupBy("shop_id", "k").agg(
+    # Counted members keep their history in its window and current figures for reported
+    # windows; frozen members keep only correction sales, which enter every end's history.
+    kept = flagged.where((~frozen & (F.col("k") < n)) | (frozen & F.col("corr_n").isNotNull()))
+    entries = kept.select(
+        "shop_id", "member_id",
+        F.when(frozen, F.lit(-1)).otherwise(F.col("k")).alias("k"),
+        F.when(frozen, F.col("corr_n")).otherwise(F.col("hist_n")).alias("hist_n"),
+        F.when(frozen, F.col("corr_amt")).otherwise(F.col("hist_amt")).alias("hist_amt"),
+        F.when(~frozen & (F.col("k") >= 0), F.col("cur_n")).alias("cur_n"),
+        F.when(~frozen & (F.col("k") >= 0), F.col("cur_amt")).alias("cur_amt"))
+
+    weekly = _with_first_week(entries, ["shop_id"]).groupBy("shop_id", "k").agg(
         F.sum("hist_n").alias("hist_n"), F.sum("hist_amt").alias("hist_amt"),
         F.sum("cur_n").alias("cur_n"), F.sum("cur_amt").alias("cur_amt"),
-        F.count(F.when(F.col("cur_n").isNotNull() & F.col("member_id").isNotNull(), 1)).alias("cur_b"))
-    first = (entries.where(F.col("member_id").isNotNull())
-             .groupBy("shop_id", "member_id").agg(F.min("k").alias("first_k")))
-    shop_first = entries.groupBy("shop_id").agg(F.min("k").alias("shop_k"))
-    grid = shop_first.select("shop_id", F.explode(F.sequence(F.col("shop_k"), F.lit(n - 1))).alias("k"))
-    dense = _first_seen_totals(first, ["shop_id"], grid).join(weekly, ["shop_id", "k"], "left")
+        F.count(F.when(F.col("cur_n").isNotNull() & F.col("member_id").isNotNull(), 1)).alias("cur_b"),
+        F.count(F.when(F.col("is_new"), 1)).alias("new_b"))
+    dense = _dense_running(weekly, ["shop_id"], n)
 
     upto = Window.partitionBy("shop_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("shop_id").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
@@ -161,7 +163,7 @@ def tenant_report_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days:
         "shop_id", "k",
         F.sum("new_b").over(before).alias("last_unique_purchaser"),
         F.when(F.col("cur_n").isNotNull(), F.col("cur_b")).alias("current_unique_purchaser"),
-        F.col("cum_b").alias("cum_unique_purchaser"),
+        F.sum("new_b").over(upto).alias("cum_unique_purchaser"),
         F.sum("hist_amt").over(before).alias("last_amount"),
         F.col("cur_amt").alias("current_amount"),
         F.sum("hist_amt").over(upto).alias("cum_amount"),

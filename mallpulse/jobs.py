@@ -423,5 +423,19 @@ def streaming_shop_running_kpis(spark: SparkSession, tables_dir: str) -> DataFra
     """Per shop all-time figures over distinct counted sales, kept current by a stream."""
     return views.streaming_shop_running_kpis(spark, tables_dir)
 
+
+# -- added views ----------------------------------------------------------------------------
+
+def tenant_mall_totals(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per mall name of the tenant report: contracted shops and their figures, each shop once."""
+    return tenant.tenant_mall_totals(_tables(spark, tables_dir), as_date(end), days, settings)
+
+
+def channel_conversion(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per channel and window day: new members and those who bought before the window's end."""
+    return member_growth.channel_conversion(_tables(spark, tables_dir), as_date(end), days, settings)
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

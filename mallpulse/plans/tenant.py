@@ -107,3 +107,28 @@ def tenant_report(tables: LoyaltyTables, end: dt.date, days: int = 7,
     cols = [F.col(c).cast(t).alias(c) for c, t in {**NAME_COLUMNS, **MEASURE_COLUMNS}.items()]
     cols += [labels[c].alias(c) for c in LABEL_COLUMNS]
     return finished.select(*cols)
+
+
+def tenant_mall_totals(tables: LoyaltyTables, end: dt.date, days: int = 7,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per mall name of the tenant report: its contracted shops and their figures, each shop once.
+
+    The tenant report lists a shop once per active lease row, so summing its columns counts
+    such shops several times. Here every shop counts once. Buyers are not summed across shops
+    (a member may buy in several); the totals are spend and transactions.
+    """
+    period = Period(end, days)
+    kpis = shop_period_kpis(tables, period.end, days, settings)
+    shops = tenant_directory(tables, settings).select("shop_id", "mall_name").distinct()
+    joined = shops.join(kpis, "shop_id", "left")
+    zero = F.lit(0).cast("decimal(28,2)")
+    return joined.groupBy("mall_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("tenant_shops"),
+        F.count(F.when(F.col("current_transactions") > 0, 1)).cast("bigint").alias("shops_with_sales"),
+        F.coalesce(F.sum("last_amount"), zero).cast("decimal(28,2)").alias("last_amount"),
+        F.coalesce(F.sum("current_amount"), zero).cast("decimal(28,2)").alias("current_amount"),
+        F.coalesce(F.sum("cum_amount"), zero).cast("decimal(28,2)").alias("cum_amount"),
+        F.coalesce(F.sum("last_transactions"), F.lit(0)).cast("bigint").alias("last_transactions"),
+        F.coalesce(F.sum("current_transactions"), F.lit(0)).cast("bigint").alias("current_transactions"),
+        F.coalesce(F.sum("cum_transactions"), F.lit(0)).cast("bigint").alias("cum_transactions"),
+    )

@@ -120,7 +120,8 @@ def corrected_history(purchase: DataFrame, member: DataFrame, cutoff: dt.datetim
 def shop_period_measures(purchase: DataFrame, member: DataFrame, end: dt.date, days: int,
                          rules: Sequence[CorrectionRule],
                          last_range: tuple[dt.date | None, dt.date] | None = None,
-                         cum_range: tuple[dt.date | None, dt.date] | None = None) -> DataFrame:
+                         cum_range: tuple[dt.date | None, dt.date] | None = None,
+                         history: DataFrame | None = None) -> DataFrame:
     """Per shop: buyers, spend and transactions in three sets of sales.
 
     * ``current``: counted sales in ``[end - days, end)``, repeated rows counted each time.
@@ -131,9 +132,14 @@ def shop_period_measures(purchase: DataFrame, member: DataFrame, end: dt.date, d
     correction sales count only inside those bounds too. A set without rows for a shop gives
     NULL measures; one row per shop present in any set.
 
-    Plan: one pass over positive sales; whole-row deduplication (on :data:`COPY_KEY`) with a copy count; one
-    aggregation per ``(shop, member)``; the freeze applied to those pairs; one aggregation per
-    shop.
+    Plan: one pass over positive sales; whole-row deduplication (on :data:`COPY_KEY`) with a
+    copy count; one aggregation per ``(shop, member)``; the freeze applied to those pairs; one
+    aggregation per shop.
+
+    ``history``, when given, is a table of the distinct sales rows kept up to date elsewhere
+    (see ``purchase_history_dedup``). The history sets are then read from it without the
+    whole-history de-duplication shuffle, and only the window's rows of ``purchase`` are
+    de-duplicated to count their copies.
     """
     start = end - dt.timedelta(days=days)
     bounded = last_range is not None or cum_range is not None
@@ -142,12 +148,23 @@ def shop_period_measures(purchase: DataFrame, member: DataFrame, end: dt.date, d
     hi = max(_ts(end), _ts(last_hi), _ts(cum_hi))
     corr = correction_condition(rules)
 
-    rows = positive(purchase).where(in_range(F.col(TX), None, hi) | corr)
-    distinct_rows = rows.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
-
-    in_cur = in_range(F.col(TX), start, end)
-    in_last = in_range(F.col(TX), last_lo, last_hi)
-    in_cum = in_range(F.col(TX), cum_lo, cum_hi)
+    if history is None:
+        rows = positive(purchase).where(in_range(F.col(TX), None, hi) | corr)
+        distinct_rows = (rows.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
+                         .withColumns({"use_hist": F.lit(True), "use_cur": F.lit(True)}))
+    else:
+        past = (positive(history).where(in_range(F.col(TX), None, hi) | corr).select(*COPY_KEY)
+                .withColumns({"copies": F.lit(1).cast("bigint"), "use_hist": F.lit(True),
+                              "use_cur": F.lit(False)}))
+        week = (positive(purchase).where(in_range(F.col(TX), start, end))
+                .groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
+                .withColumns({"use_hist": F.lit(False), "use_cur": F.lit(True)}))
+        distinct_rows = past.unionByName(week)
+
+    in_cur = in_range(F.col(TX), start, end) & F.col("use_cur")
+    in_last = in_range(F.col(TX), last_lo, last_hi) & F.col("use_hist")
+    in_cum = in_range(F.col(TX), cum_lo, cum_hi) & F.col("use_hist")
+    corr = corr & F.col("use_hist")
     corr_last = corr & in_last if bounded else corr
     corr_cum = corr & in_cum if bounded else corr
     one = F.lit(1).cast("bigint")

@@ -64,8 +64,12 @@ def tenant_directory(tables: LoyaltyTables, settings: ReportSettings = DEFAULT_S
 
 
 def shop_period_kpis(tables: LoyaltyTables, end: dt.date, days: int = 7,
-                     settings: ReportSettings = DEFAULT_SETTINGS, monthly: bool = False) -> DataFrame:
-    """Per shop with sales in any set: ``last_*``, ``current_*`` and ``cum_*`` measures."""
+                     settings: ReportSettings = DEFAULT_SETTINGS, monthly: bool = False,
+                     history: DataFrame | None = None) -> DataFrame:
+    """Per shop with sales in any set: ``last_*``, ``current_*`` and ``cum_*`` measures.
+
+    ``history`` is an optional maintained table of distinct sales rows for the history sets.
+    """
     period = Period(end, days)
     last_range = cum_range = None
     if monthly:
@@ -73,7 +77,7 @@ def shop_period_kpis(tables: LoyaltyTables, end: dt.date, days: int = 7,
         last_range = (labels["last_month_start"], labels["last_month_end"])
         cum_range = (labels["current_month_start"], period.end)
     return shop_period_measures(tables.purchase, tables.members, period.end, days,
-                                settings.corrections, last_range, cum_range)
+                                settings.corrections, last_range, cum_range, history)
 
 
 def finish_tenant_rows(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -90,14 +94,16 @@ def finish_tenant_rows(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
 
 def tenant_report(tables: LoyaltyTables, end: dt.date, days: int = 7,
                   settings: ReportSettings = DEFAULT_SETTINGS, monthly: bool = False,
-                  with_sales_only: bool = False) -> DataFrame:
+                  with_sales_only: bool = False, history: DataFrame | None = None) -> DataFrame:
     """The tenant report for the window ``[end - days, end)``.
 
     ``monthly`` bounds the history figures by the printed month labels; ``with_sales_only``
-    keeps only shops with a sale in any of the three sets.
+    keeps only shops with a sale in any of the three sets. ``history`` is an optional
+    maintained table of distinct sales rows, which spares the weekly run the de-duplication of
+    the whole sales history.
     """
     period = Period(end, days)
-    kpis = shop_period_kpis(tables, period.end, days, settings, monthly)
+    kpis = shop_period_kpis(tables, period.end, days, settings, monthly, history)
     directory = tenant_directory(tables, settings).drop("contract_id")
     # Every directory row stays. The per-shop figures are the build side once their runtime
     # size is known to be small (adaptive execution); otherwise both sides are shuffled.

@@ -79,3 +79,15 @@ def test_history_dedup_is_idempotent(spark, sf0001):
     full = purchase_history_dedup(spark, purchase, target).count()
     again = purchase_history_dedup(spark, purchase, target).count()
     assert first <= full == again == purchase.distinct().count()
+
+
+def test_tenant_report_from_maintained_history(spark, sf001):
+    from mallpulse.plans.tenant import tenant_report
+    target = os.path.join(tempfile.mkdtemp(prefix="history-report-"), "purchase_history")
+    tables = LoyaltyTables.from_folder(spark, sf001)
+    history = purchase_history_dedup(spark, tables.purchase, target)
+    end = dt.date(2015, 12, 14)
+    for monthly in (False, True):
+        direct = tenant_report(tables, end, monthly=monthly).collect()
+        stored = tenant_report(tables, end, monthly=monthly, history=history).collect()
+        assert [tuple(r) for r in stored] == [tuple(r) for r in direct]

@@ -19,46 +19,49 @@ from pyspark.sql import functions as F
 
 from .schemas import DIMENSIONS, SCHEMAS, SchemaError
 
-# Largest dimension, in rows, that is sent whole to every task.
+# Largest dimension that is sent whole to every task: rows, and uncompressed bytes where the
+# storage records them.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Row counts already established in this process, keyed by the files a table is read from.
-_ROW_COUNTS: dict[tuple[str, ...], int] = {}
+# Sizes already established in this process, keyed by the files a table is read from.
+_SIZES: dict[tuple[str, ...], tuple[int, int | None]] = {}
 
 
-def _footer_rows(files: list[str]) -> int | None:
-    """Rows recorded in the footers of local Parquet files, or None if any file is elsewhere."""
+def _footer_size(files: list[str]) -> tuple[int, int] | None:
+    """Rows and uncompressed bytes recorded in local Parquet footers; None if a file is elsewhere."""
     try:
         import pyarrow.parquet as pq
     except ImportError:
         return None
-    total = 0
+    rows = size = 0
     for f in files:
         if not f.startswith("file:"):
             return None
         local = "/" + f[len("file:"):].lstrip("/")
         try:
-            total += pq.ParquetFile(local).metadata.num_rows
+            meta = pq.ParquetFile(local).metadata
         except (OSError, ValueError):
             return None
-    return total
+        rows += meta.num_rows
+        size += sum(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups))
+    return rows, size
 
 
-def stored_rows(df: DataFrame, limit: int) -> int:
-    """Rows of a table as stored, counted at most to ``limit + 1``.
+def stored_size(df: DataFrame, limit: int) -> tuple[int, int | None]:
+    """Rows (counted at most to ``limit + 1``) and uncompressed bytes (if known) of a table.
 
     Parquet footers answer without a Spark job; other sources are counted by Spark. Results
     are remembered per set of input files for the life of the process.
     """
     files = tuple(sorted(df.inputFiles()))
-    if files and files in _ROW_COUNTS:
-        return _ROW_COUNTS[files]
-    rows = _footer_rows(list(files)) if files else None
-    if rows is None:
-        rows = df.limit(limit + 1).count()
+    if files and files in _SIZES:
+        return _SIZES[files]
+    found = _footer_size(list(files)) if files else None
+    result = found if found is not None else (df.limit(limit + 1).count(), None)
     if files:
-        _ROW_COUNTS[files] = rows
-    return rows
+        _SIZES[files] = result
+    return result
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -119,6 +122,8 @@ class LoyaltyTables:
             broadcast_max_rows = int(spark.conf.get("spark.mallpulse.broadcast.maxRows",
                                                     str(DEFAULT_BROADCAST_MAX_ROWS)))
         self.broadcast_max_rows = broadcast_max_rows
+        self.broadcast_max_bytes = int(spark.conf.get("spark.mallpulse.broadcast.maxBytes",
+                                                      str(DEFAULT_BROADCAST_MAX_BYTES)))
 
     # -- constructors -------------------------------------------------------------------
     @classmethod
@@ -194,10 +199,11 @@ class LoyaltyTables:
         raise AttributeError(name)
 
     def is_small(self, name: str) -> bool:
-        """Whether a table has at most ``broadcast_max_rows`` rows (checked once per run)."""
+        """Whether a table is within the broadcast limits of rows and bytes (checked once)."""
         if name not in self._small:
-            limit = self.broadcast_max_rows
-            self._small[name] = stored_rows(self.raw(name), limit) <= limit
+            rows, size = stored_size(self.raw(name), self.broadcast_max_rows)
+            self._small[name] = rows <= self.broadcast_max_rows and (
+                size is None or size <= self.broadcast_max_bytes)
         return self._small[name]
 
     def bounded(self, df: DataFrame, *by: str) -> DataFrame:

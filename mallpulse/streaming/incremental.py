@@ -11,6 +11,7 @@ and batch; freezes and shop or site names are applied there, as they stand when
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from ..sources.tables import table_path
 
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
+# Version of the partials' layout; a new layout starts a new checkpoint instead of reading old state.
+STATE_LAYOUT = 2
+
 
 def source_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``name`` of ``tables_dir`` read as a stream of arriving Parquet files.
@@ -33,17 +37,15 @@ def source_stream(spark: SparkSession, tables_dir: str, name: str, files_per_bat
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(tables_dir, name)
-    if path.endswith(".parquet") and "://" not in path:
-        import os
-        if os.path.isfile(path):
-            return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if path.endswith(".parquet") and "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's checkpoint and partials, unique per job and source location."""
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return output_dir(spark, f"streams/{job}/{key}")
+    return output_dir(spark, f"streams/v{STATE_LAYOUT}/{job}/{key}")
 
 
 def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, once: bool = True,

@@ -67,14 +67,18 @@ def _with_first_week(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.withColumn("is_new", F.col("member_id").isNotNull() & (F.col("k") == first))
 
 
-def _dense_running(weekly: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """``weekly`` on a dense ``keys x k`` grid from each group's first week to ``n - 1``.
+def _carry_forward(weekly: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Repeat each weekly row for the following weeks without activity, up to week ``n - 1``.
 
-    The grid comes from the same weekly aggregate, so the sales are aggregated once.
+    Adds ``k_out`` (the reported week) and ``same_week`` (``k_out == k``). Running totals taken
+    over ``weekly`` before this step then hold for every repeated week, so no separate grid of
+    groups and weeks is needed and the weekly aggregate is consumed once.
     """
-    starts = weekly.groupBy(*keys).agg(F.min("k").alias("first_k"))
-    grid = starts.select(*keys, F.explode(F.sequence(F.col("first_k"), F.lit(n - 1))).alias("k"))
-    return _null_safe_join(grid, weekly, [*keys, "k"], "left")
+    order = Window.partitionBy(*keys).orderBy("k")
+    nxt = F.coalesce(F.lead("k").over(order), F.lit(n))
+    with_next = weekly.withColumn("_next_k", nxt)
+    repeated = with_next.withColumn("k_out", F.explode(F.sequence(F.col("k"), F.col("_next_k") - 1)))
+    return repeated.withColumn("same_week", F.col("k_out") == F.col("k")).drop("_next_k")
 
 
 def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: int = 7,
@@ -97,21 +101,28 @@ def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: in
         F.sum(F.when(F.col("k") >= 0, F.col("n"))).alias("n_transaction"),
         F.count(F.when(F.col("is_new"), 1)).alias("new_b"))
     upto = Window.partitionBy("mall_name").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = _dense_running(weekly, ["mall_name"], n).withColumn("cum_b", F.sum("new_b").over(upto))
+    weeks = _carry_forward(weekly.withColumn("cum_b", F.sum("new_b").over(upto)), ["mall_name"], n)
 
-    start_all = lo
-    points = (tables.point_issue.where(in_range(F.col("created_datetime"), start_all, hi))
+    def this_week(col: str) -> Column:
+        return F.when(F.col("same_week"), F.col(col))
+
+    rows = weeks.where(F.col("k_out") >= 0).select(
+        "mall_name", F.col("k_out").alias("k"), "cum_b",
+        this_week("n_uniq_member").alias("n_uniq_member"), this_week("total_purchase").alias("total_purchase"),
+        this_week("n_transaction").alias("n_transaction"))
+    # A week's report exists only if the week holds a counted sale at any mall; the window
+    # per week spans one row per mall name.
+    any_sale = F.max(F.coalesce(F.col("n_transaction"), F.lit(0))).over(Window.partitionBy("k"))
+    rows = rows.withColumn("_any_sale", any_sale).where(F.col("_any_sale") > 0).drop("_any_sale")
+
+    points = (tables.point_issue.where(in_range(F.col("created_datetime"), lo, hi))
               .transform(lambda d: exclude_frozen(d, tables.members))
               .groupBy("sales_id", window_index(F.col("created_datetime"), lo, days).alias("k"))
               .agg(F.sum("point").alias("points")))
-    sales = (window_sales_at_shops(tables.purchase, tables.members, shops, start_all, hi)
+    sales = (window_sales_at_shops(tables.purchase, tables.members, shops, lo, hi)
              .select("sales_id", "mall_name", window_index(tx, lo, days).alias("k")))
     mall_points = (sales.join(points, ["sales_id", "k"], "inner")
                    .groupBy("mall_name", "k").agg(F.sum("points").alias("total_point_issue")))
-
-    # Ends whose window holds a counted sale anywhere; at most one row per end.
-    active = F.broadcast(weekly.where(F.col("n_transaction") > 0).select("k").distinct())
-    rows = cum.where(F.col("k") >= 0).join(active, "k", "inner")
     rows = _null_safe_join(rows, mall_points, ["mall_name", "k"], "left")
     report = rows.select(
         window_end(F.col("k"), lo, days).alias("end_date"), "mall_name",
@@ -155,22 +166,34 @@ def tenant_report_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days:
         F.sum("cur_n").alias("cur_n"), F.sum("cur_amt").alias("cur_amt"),
         F.count(F.when(F.col("cur_n").isNotNull() & F.col("member_id").isNotNull(), 1)).alias("cur_b"),
         F.count(F.when(F.col("is_new"), 1)).alias("new_b"))
-    dense = _dense_running(weekly, ["shop_id"], n)
-
     upto = Window.partitionBy("shop_id").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("shop_id").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    kpis = dense.select(
-        "shop_id", "k",
-        F.sum("new_b").over(before).alias("last_unique_purchaser"),
-        F.when(F.col("cur_n").isNotNull(), F.col("cur_b")).alias("current_unique_purchaser"),
-        F.sum("new_b").over(upto).alias("cum_unique_purchaser"),
-        F.sum("hist_amt").over(before).alias("last_amount"),
-        F.col("cur_amt").alias("current_amount"),
-        F.sum("hist_amt").over(upto).alias("cum_amount"),
-        F.sum("hist_n").over(before).alias("last_transactions"),
-        F.col("cur_n").alias("current_transactions"),
-        F.sum("hist_n").over(upto).alias("cum_transactions"),
-    ).where(F.col("k") >= 0)
+    totals = weekly.select(
+        "shop_id", "k", "cur_n", "cur_amt", "cur_b",
+        F.sum("new_b").over(before).alias("b_before"), F.sum("new_b").over(upto).alias("b_upto"),
+        F.sum("hist_amt").over(before).alias("amt_before"), F.sum("hist_amt").over(upto).alias("amt_upto"),
+        F.sum("hist_n").over(before).alias("n_before"), F.sum("hist_n").over(upto).alias("n_upto"))
+    weeks = _carry_forward(totals, ["shop_id"], n)
+
+    def last(before_col: str, upto_col: str) -> Column:
+        # History before the reported week: before this row in its own week, all of it after.
+        return F.when(F.col("same_week"), F.col(before_col)).otherwise(F.col(upto_col))
+
+    def this_week(col: str) -> Column:
+        return F.when(F.col("same_week"), F.col(col))
+
+    kpis = weeks.where(F.col("k_out") >= 0).select(
+        "shop_id", F.col("k_out").alias("k"),
+        last("b_before", "b_upto").alias("last_unique_purchaser"),
+        F.when(F.col("same_week") & F.col("cur_n").isNotNull(), F.col("cur_b")).alias("current_unique_purchaser"),
+        F.col("b_upto").alias("cum_unique_purchaser"),
+        last("amt_before", "amt_upto").alias("last_amount"),
+        this_week("cur_amt").alias("current_amount"),
+        F.col("amt_upto").alias("cum_amount"),
+        last("n_before", "n_upto").alias("last_transactions"),
+        this_week("cur_n").alias("current_transactions"),
+        F.col("n_upto").alias("cum_transactions"),
+    )
 
     directory = tenant_directory(tables, settings).drop("contract_id")
     per_end = directory.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))

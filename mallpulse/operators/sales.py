@@ -39,13 +39,23 @@ AMT = "sales_settlement_amount"
 COPY_KEY = ("sales_id", "created_datetime", "shop_id", "member_id", TX, AMT)
 
 
+def wall_clock(value: dt.datetime | dt.date) -> Column:
+    """A zone-free timestamp literal.
+
+    Built from text, because a Python ``datetime`` literal would be read in the Python
+    process's time zone and compared in the session's; the cast folds to a constant, so the
+    comparison still reaches the Parquet scan.
+    """
+    return F.lit(_ts(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_range(col: Column, lo: dt.datetime | dt.date | None, hi: dt.datetime | dt.date | None) -> Column:
     """``lo <= col < hi``; a missing bound is open. NULL never passes."""
     cond = col.isNotNull()
     if lo is not None:
-        cond = cond & (col >= F.lit(_ts(lo)))
+        cond = cond & (col >= wall_clock(lo))
     if hi is not None:
-        cond = cond & (col < F.lit(_ts(hi)))
+        cond = cond & (col < wall_clock(hi))
     return cond
 
 

@@ -15,7 +15,7 @@ from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..functions import parse_signup_time
 from ..operators.coupons import coupon_split, redeemed_sales_ids, without_coupon_sales
 from ..operators.sales import (eligible_sales, exclude_frozen, frozen_member_sales, in_range, positive,
-                               window_sales_at_shops)
+                               wall_clock, window_sales_at_shops)
 from ..sources import PURCHASE_COLUMNS, LoyaltyTables
 from .mall_sales import report_shops
 from .tenant import tenant_directory
@@ -132,7 +132,7 @@ def late_arriving_sales(tables: LoyaltyTables, end: dt.date, days: int = 7,
     if run_time is None:
         run_time = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     rows = tables.purchase.where(in_range(F.col("transaction_datetime"), start, end)
-                                 & (F.col("created_datetime") >= F.lit(run_time)))
+                                 & (F.col("created_datetime") >= wall_clock(run_time)))
     return rows.groupBy("shop_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("late_rows"),
         F.sum("sales_settlement_amount").cast("decimal(28,2)").alias("late_settlement"),

@@ -69,3 +69,15 @@ def test_dimensions_are_broadcast(spark, sf001):
     plan = _plan(jobs.tenant_directory(spark, sf001))
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, jobs.mall_sales_report(spark, sf001).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far = sorted(map(tuple, jobs.mall_sales_report(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == far

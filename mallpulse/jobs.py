@@ -18,9 +18,8 @@ from .operators import dimensions as dims
 from .operators import growth, members, points, sales
 from .plans import approx, backfill, diagnostics, mall_sales, member_growth, publish, tenant
 from .session import output_dir
-from .sources import report_store
+from .sources import LoyaltyTables, report_store
 from .streaming import views
-from .sources import LoyaltyTables
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
@@ -437,5 +436,6 @@ def channel_conversion(spark: SparkSession, tables_dir: str, end=DEFAULT_END, da
     """Per channel and window day: new members and those who bought before the window's end."""
     return member_growth.channel_conversion(_tables(spark, tables_dir), as_date(end), days, settings)
 
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

@@ -193,10 +193,23 @@ def mall_sales_report_custom_period(spark: SparkSession, tables_dir: str, end=DE
 
 # -- tenants -----------------------------------------------------------------------------
 
+def _history(spark: SparkSession, history_dir: str | None) -> DataFrame | None:
+    """The maintained distinct sales history at ``history_dir``, if one is named."""
+    if history_dir is None:
+        return None
+    return LoyaltyTables.from_frames(spark, {"purchase": spark.read.parquet(history_dir)}).purchase
+
+
 def tenant_report(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
-                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The weekly tenant report."""
-    return tenant.tenant_report(_tables(spark, tables_dir), as_date(end), days, settings)
+                  settings: ReportSettings = DEFAULT_SETTINGS, history_dir: str | None = None) -> DataFrame:
+    """The weekly tenant report.
+
+    ``history_dir`` names a maintained distinct sales history (``purchase_history_dedup`` or
+    ``streaming_purchase_dedup``); its history figures are then read from it without
+    de-duplicating the whole sales table.
+    """
+    return tenant.tenant_report(_tables(spark, tables_dir), as_date(end), days, settings,
+                                history=_history(spark, history_dir))
 
 
 def tenant_report_monthly(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
@@ -357,16 +370,20 @@ def _location_key(path: str) -> str:
 
 def weekly_loyalty_reports(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
                            run_date=None, out_dir: str | None = None,
-                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+                           settings: ReportSettings = DEFAULT_SETTINGS,
+                           history_dir: str | None = None) -> DataFrame:
     """The scheduled weekly run: check sources, build the three reports, publish them dated.
 
     Reports go to ``out_dir`` (default: ``reports`` under the session's output folder) as
     ``<report>/run_date=<run_date>/``; ``run_date`` defaults to today, read once per run.
+    ``history_dir`` optionally names the maintained distinct sales history for the tenant
+    report's history figures.
     """
     tables = LoyaltyTables.from_folder(spark, tables_dir, strict=True)
     out = out_dir or output_dir(spark, "reports")
     run = as_date(run_date) if run_date is not None else dt.date.today()
-    return publish.weekly_loyalty_reports(spark, tables, out, as_date(end), days, run, settings)
+    return publish.weekly_loyalty_reports(spark, tables, out, as_date(end), days, run, settings,
+                                          history=_history(spark, history_dir))
 
 
 def write_reports(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,

@@ -21,25 +21,27 @@ SNAPSHOT_TABLES = (*REPORT_TABLES, "coupon")
 
 
 def weekly_report_set(tables: LoyaltyTables, end: dt.date, days: int = 7,
-                      settings: ReportSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+                      settings: ReportSettings = DEFAULT_SETTINGS,
+                      history: DataFrame | None = None) -> dict[str, DataFrame]:
     """The three weekly reports over one shared period, by their published names."""
     return {
         "member_report": member_growth_report(tables, end, days, settings),
         "sales_report": mall_sales_report(tables, end, days, settings),
-        "tenant_report": tenant_report(tables, end, days, settings),
+        "tenant_report": tenant_report(tables, end, days, settings, history=history),
     }
 
 
 def weekly_loyalty_reports(spark: SparkSession, tables: LoyaltyTables, out_dir: str, end: dt.date,
                            days: int = 7, run_date: dt.date | None = None,
-                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+                           settings: ReportSettings = DEFAULT_SETTINGS,
+                           history: DataFrame | None = None) -> DataFrame:
     """Check the sources, build the three reports and publish them under ``run_date``.
 
     Returns one row per report: its name, the period end and the rows written.
     """
     run_date = run_date or dt.date.today()
     check_source_types(tables, list(REPORT_TABLES))
-    written = write_reports(spark, weekly_report_set(tables, end, days, settings), out_dir, run_date)
+    written = write_reports(spark, weekly_report_set(tables, end, days, settings, history), out_dir, run_date)
     return written.select("report", F.lit(end).alias("end_date"),
                           F.col("rows_written").alias("row_count"))
 

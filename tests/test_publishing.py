@@ -91,3 +91,11 @@ def test_tenant_report_from_maintained_history(spark, sf001):
         direct = tenant_report(tables, end, monthly=monthly).collect()
         stored = tenant_report(tables, end, monthly=monthly, history=history).collect()
         assert [tuple(r) for r in stored] == [tuple(r) for r in direct]
+
+
+def test_tenant_job_with_history_dir(spark, sf0001):
+    target = os.path.join(tempfile.mkdtemp(prefix="history-job-"), "purchase_history")
+    jobs.purchase_history_dedup(spark, sf0001, history_dir=target).count()
+    direct = jobs.tenant_report(spark, sf0001).collect()
+    stored = jobs.tenant_report(spark, sf0001, history_dir=target).collect()
+    assert [tuple(r) for r in stored] == [tuple(r) for r in direct]

@@ -33,14 +33,29 @@ def _key_flags(df: DataFrame, keys: DataFrame, key: str, flag: str, unique: bool
     return df.join(found, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _unknown_keys(df: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct non-NULL ``key`` values of ``df`` that ``known`` lacks, with ``flag = true``.
+
+    The distinct step is reduced map-side, so a key held by a third of all rows costs one row
+    per task; the result is usually small enough for a broadcast join at run time.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    return keys.join(known.select(key), key, "left_anti").withColumn(flag, F.lit(True))
+
+
 def orphan_sales(tables: LoyaltyTables) -> DataFrame:
-    """Sales rows whose shop is unknown, or whose card (if any) is unknown; repeats kept."""
+    """Sales rows whose shop is unknown, or whose card (if any) is unknown; repeats kept.
+
+    Unknown shops and cards are found among the distinct keys first; the sales rows are then
+    matched against those two small sets, so no sales row is shuffled by member.
+    """
     sales = tables.purchase.select("sales_id", "shop_id", "member_id", "transaction_datetime")
-    with_shop = _key_flags(sales, tables.dimension("shop"), "shop_id", "known_shop")
-    with_member = _key_flags(with_shop, tables.loyalty_member, "member_id", "known_member", unique=True)
-    unknown_shop = ~F.col("known_shop")
-    unknown_member = F.col("member_id").isNotNull() & ~F.col("known_member")
-    return (with_member.where(unknown_shop | unknown_member)
+    bad_shops = _unknown_keys(sales, tables.dimension("shop"), "shop_id", "unknown_shop")
+    bad_members = _unknown_keys(sales, tables.loyalty_member, "member_id", "unknown_member")
+    flagged = sales.join(bad_shops, "shop_id", "left").join(bad_members, "member_id", "left")
+    unknown_shop = F.coalesce(F.col("unknown_shop"), F.lit(False))
+    unknown_member = F.coalesce(F.col("unknown_member"), F.lit(False))
+    return (flagged.where(unknown_shop | unknown_member)
             .select("sales_id", "shop_id", "member_id", "transaction_datetime",
                     unknown_shop.alias("unknown_shop"), unknown_member.alias("unknown_member")))
 
@@ -214,29 +229,36 @@ def _repeated_rows(df: DataFrame) -> DataFrame:
 def input_quality_checks(tables: LoyaltyTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per table and check, the number of rows breaking what the reports rely on."""
     purchase = tables.purchase
-    sales = _key_flags(_key_flags(purchase, tables.dimension("shop"), "shop_id", "known_shop"),
-                       tables.loyalty_member, "member_id", "known_member", unique=True)
-    purchase_counts = sales.agg(
-        F.count(F.when(~F.col("known_shop"), 1)).alias("unknown_shop"),
-        F.count(F.when(F.col("member_id").isNotNull() & ~F.col("known_member"), 1)).alias("unknown_member"),
-        F.count(F.when(F.col("member_id").isNull(), 1)).alias("no_member"),
+    # Rows per key first, then the keys against the shop and member tables: the joins see one
+    # row per key instead of every sales row.
+    per_shop = purchase.groupBy("shop_id").agg(F.count(F.lit(1)).alias("n"))
+    per_member = purchase.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
+    shop_counts = _key_flags(per_shop, tables.dimension("shop"), "shop_id", "known_shop").agg(
+        F.coalesce(F.sum(F.when(~F.col("known_shop"), F.col("n"))), F.lit(0)).alias("unknown_shop"))
+    member_counts = _key_flags(per_member, tables.loyalty_member, "member_id", "known_member",
+                               unique=True).agg(
+        F.coalesce(F.sum(F.when(F.col("member_id").isNotNull() & ~F.col("known_member"), F.col("n"))),
+                   F.lit(0)).alias("unknown_member"),
+        F.coalesce(F.sum(F.when(F.col("member_id").isNull(), F.col("n"))), F.lit(0)).alias("no_member"))
+    purchase_counts = purchase.agg(
         F.count(F.when(F.col("invoice_original_amount").isNull()
                        | (F.col("invoice_original_amount") <= 0), 1)).alias("non_positive_invoice"),
         F.count(F.when(F.col("transaction_datetime").isNull(), 1)).alias("no_time"))
 
-    points = _key_flags(tables.point_issue, purchase, "sales_id", "known_sale")
-    point_counts = points.agg(F.count(F.when(~F.col("known_sale"), 1)).alias("unknown_sale"))
+    per_sale = tables.point_issue.groupBy("sales_id").agg(F.count(F.lit(1)).alias("n"))
+    point_counts = _key_flags(per_sale, purchase, "sales_id", "known_sale").agg(
+        F.coalesce(F.sum(F.when(~F.col("known_sale"), F.col("n"))), F.lit(0)).alias("unknown_sale"))
 
     codes = list(settings.channel_codes)
-    member_counts = tables.loyalty_member.agg(
+    member_table_counts = tables.loyalty_member.agg(
         F.count(F.when(parse_signup_time("created_datetime").isNull(), 1)).alias("bad_signup_time"),
         F.count(F.when(F.col("member_source").isNull() | ~F.col("member_source").isin(codes), 1))
         .alias("unlisted_source"))
 
     shops = _key_flags(_key_flags(tables.dimension("shop"), tables.dimension("mall"), "mall_id", "known_mall"),
                        tables.dimension("shop_category"), "category_id", "known_category")
-    shop_counts = shops.agg(F.count(F.when(~F.col("known_mall"), 1)).alias("unknown_mall"),
-                            F.count(F.when(~F.col("known_category"), 1)).alias("unknown_category"))
+    shop_table_counts = shops.agg(F.count(F.when(~F.col("known_mall"), 1)).alias("unknown_mall"),
+                                  F.count(F.when(~F.col("known_category"), 1)).alias("unknown_category"))
 
     mapping = tables.dimension("contract_shop_mapping")
     mapped = _key_flags(_key_flags(mapping, tables.dimension("shop"), "shop_id", "known_shop"),
@@ -251,12 +273,13 @@ def input_quality_checks(tables: LoyaltyTables, settings: ReportSettings = DEFAU
 
     parts = [
         _stack("purchase", _repeated_rows(purchase), ["repeated_row"]),
-        _stack("purchase", purchase_counts, ["unknown_shop", "unknown_member", "no_member",
-                                             "non_positive_invoice", "no_time"]),
+        _stack("purchase", shop_counts, ["unknown_shop"]),
+        _stack("purchase", member_counts, ["unknown_member", "no_member"]),
+        _stack("purchase", purchase_counts, ["non_positive_invoice", "no_time"]),
         _stack("point_issue", _repeated_rows(tables.point_issue), ["repeated_row"]),
         _stack("point_issue", point_counts, ["unknown_sale"]),
-        _stack("loyalty_member", member_counts, ["bad_signup_time", "unlisted_source"]),
-        _stack("shop", shop_counts, ["unknown_mall", "unknown_category"]),
+        _stack("loyalty_member", member_table_counts, ["bad_signup_time", "unlisted_source"]),
+        _stack("shop", shop_table_counts, ["unknown_mall", "unknown_category"]),
         _stack("contract_shop_mapping", _repeated_rows(mapping), ["repeated_row"]),
         _stack("contract_shop_mapping", mapping_counts, ["unknown_shop", "unknown_contract"]),
         _stack("contract", contract_counts, ["unmapped_type"]),

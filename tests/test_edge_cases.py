@@ -1,6 +1,7 @@
 """The reports on small hand-built tables whose every row is a boundary or an odd case.
 
-The period is the week [2015-12-07, 2015-12-14) with the programme's own settings.
+The period is the week [2015-12-07, 2015-12-14) with the programme's own settings. All
+members, shops, sales, points and coupons below are made up for the test.
 """
 
 import datetime as dt

@@ -1,5 +1,5 @@
 """Generated sales tables: the single-pass shop measures against a brute-force computation,
-and the laws that tie the three periods together."""
+and the laws that tie the three periods together. The tables are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal

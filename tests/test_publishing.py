@@ -50,7 +50,7 @@ def test_rerun_after_partial_write(spark, sf0001):
     base = tempfile.mkdtemp(prefix="reports-partial-")
     target = os.path.join(base, "member_report", f"run_date={RUN.isoformat()}")
     os.makedirs(target)
-    # A stray file left by a write that stopped part-way.
+    # A stray, deliberately broken file, made up for the test, as a stopped write would leave.
     with open(os.path.join(target, "part-00000-stale.parquet"), "wb") as fh:
         fh.write(b"not a parquet file")
     report = jobs.member_growth_report(spark, sf0001)

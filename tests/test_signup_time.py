@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions import parse_signup_time
 
+# Sign-up texts made up for the test, including deliberately malformed ones.
 CASES = [
     ("2015-12-07 10:00:00", dt.datetime(2015, 12, 7, 10, 0, 0)),
     ("2015/12/07 10:00:00", dt.datetime(2015, 12, 7, 10, 0, 0)),

@@ -74,3 +74,40 @@ def test_shop_measures_match_brute_force(spark, raw, repeats):
             assert last_n + cur_n == cum_n
             lb, cb, mb = (r.last_unique_purchaser or 0), (r.current_unique_purchaser or 0), (r.cum_unique_purchaser or 0)
             assert max(lb, cb) <= mb <= lb + cb
+
+
+signup = st.tuples(
+    st.sampled_from(["08", "03", "09", "02", "07", "05", "01", " 03", None]),
+    st.integers(-40, 10),                                     # day offset from the window start
+    st.sampled_from(["-", "/", "bad"]),                       # separator, or an unreadable text
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(signup, min_size=0, max_size=30), st.integers(1, 9))
+def test_growth_laws_and_brute_force(spark, raw, days):
+    from mallpulse.config import REPORT_CHANNELS
+    from mallpulse.operators.growth import daily_growth
+    from mallpulse.operators.members import with_signup_time
+
+    end = END_DAY
+    lo = end - dt.timedelta(days=days)
+    rows, times = [], []
+    for i, (code, off, sep) in enumerate(raw):
+        t = dt.datetime.combine(lo, dt.time(12)) + dt.timedelta(days=off)
+        text = "junk" if sep == "bad" else t.strftime(f"%Y{sep}%m{sep}%d %H:%M:%S")
+        rows.append((i, code, text, 0))
+        times.append(None if sep == "bad" else t)
+    members = spark.createDataFrame(rows, SCHEMAS["loyalty_member"])
+    codes = [c for _, c in REPORT_CHANNELS]
+    got = {(r.member_source, r.mydate): (r.member_count, r.cum_sum)
+           for r in daily_growth(with_signup_time(members), end, days, codes).collect()}
+    assert len(got) == days * len(codes)
+    for code in codes:
+        for i in range(days):
+            day = lo + dt.timedelta(days=i)
+            new = sum(1 for (c, _, _), t in zip(raw, times) if c == code and t and t.date() == day)
+            cum = sum(1 for (c, _, _), t in zip(raw, times) if c == code and t and t.date() <= day)
+            assert got[(code, day)] == (new, cum)
+            if i:
+                assert cum - got[(code, day - dt.timedelta(days=1))][1] == new

@@ -18,6 +18,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Shuffle partitions are coalesced to about this size after each stage.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits of this size keep the task count of a full-history scan manageable.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",

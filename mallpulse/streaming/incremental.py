@@ -6,15 +6,24 @@ run again after a failure overwrites its own folder, and the stream's checkpoint
 files each batch consumed, so a restart neither loses nor double-counts rows. The current
 figures are an aggregation over the partials, which are already reduced to one row per group
 and batch; freezes and shop or site names are applied there, as they stand when read.
+
+Every ``compact_every`` batches the partials are folded into one table,
+``<state>/compacted/upto=<n>``: the previous fold plus the batches since, summed per group. A
+read takes the newest fold and only the batches after it, so reading stays proportional to
+the number of groups rather than the number of batches. Folds are rewritten whole by the batch
+that makes them, so a re-run batch rewrites its fold too.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..session import output_dir
@@ -24,7 +33,31 @@ from ..sources.tables import table_path
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
 # Version of the partials' layout; a new layout starts a new checkpoint instead of reading old state.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
+
+# Batches between two folds of the partials.
+COMPACT_EVERY = 50
+
+
+@dataclass(frozen=True)
+class Partials:
+    """The layout of a job's partials: a DDL schema, its group columns and its summed columns."""
+
+    schema: str
+    keys: Sequence[str]
+    sums: Sequence[str]
+
+    def conform(self, df: DataFrame) -> DataFrame:
+        """The layout's columns, in order, with the layout's types."""
+        return df.select(*[F.col(c).cast(t).alias(c) for c, t in self.types().items()])
+
+    def fold(self, df: DataFrame) -> DataFrame:
+        """One row per group with the summed columns added up."""
+        return self.conform(df.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums]))
+
+    def types(self) -> dict[str, str]:
+        fields = re.split(r",\s*(?![^()]*\))", self.schema)
+        return dict(field.strip().split(" ", 1) for field in fields)
 
 
 def source_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,17 +81,22 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     return output_dir(spark, f"streams/v{STATE_LAYOUT}/{job}/{key}")
 
 
-def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, once: bool = True,
-                    query_name: str | None = None):
+def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, layout: Partials,
+                    once: bool = True, query_name: str | None = None,
+                    compact_every: int = COMPACT_EVERY):
     """Run ``stream`` with ``to_partial`` applied to each micro-batch.
 
     ``once`` processes everything available now and stops; otherwise the query keeps running
     and is returned.
     """
+    spark = stream.sparkSession
     partials = f"{state}/partials"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        to_partial(batch, batch_id).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+        layout.conform(to_partial(batch, batch_id)).write.mode("overwrite").parquet(
+            f"{partials}/batch_id={batch_id}")
+        if compact_every > 0 and batch_id % compact_every == compact_every - 1:
+            _fold(spark, state, layout, batch_id, compact_every)
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{state}/checkpoint"))
@@ -71,9 +109,36 @@ def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, once: bo
     return writer.start()
 
 
-def read_partials(spark: SparkSession, state: str, schema: str) -> DataFrame:
-    """All partials written so far (an empty DataFrame of ``schema`` before the first batch)."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(f"{state}/partials")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _fold(spark: SparkSession, state: str, layout: Partials, upto: int, compact_every: int) -> None:
+    """Write ``compacted/upto=<upto>``: the previous fold plus the batches after it."""
+    previous = upto - compact_every
+    parts = _read(spark, f"{state}/partials", f"{layout.schema}, batch_id bigint")
+    recent = parts.where((F.col("batch_id") > previous) & (F.col("batch_id") <= upto)).drop("batch_id")
+    base = _read(spark, f"{state}/compacted/upto={previous}", layout.schema) if previous >= 0 else None
+    merged = recent if base is None else base.unionByName(recent)
+    layout.fold(merged).write.mode("overwrite").parquet(f"{state}/compacted/upto={upto}")
+
+
+def read_partials(spark: SparkSession, state: str, layout: Partials) -> DataFrame:
+    """Everything the stream has written: the newest fold plus the batches after it.
+
+    An empty DataFrame of the layout's schema before the first batch.
+    """
+    parts = _read(spark, f"{state}/partials", f"{layout.schema}, batch_id bigint")
+    if parts is None:
+        return spark.createDataFrame([], layout.schema)
+    folds = _read(spark, f"{state}/compacted", f"{layout.schema}, upto bigint")
+    if folds is None:
+        return parts.drop("batch_id")
+    newest = folds.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return parts.drop("batch_id")
+    fold = folds.where(F.col("upto") == newest).drop("upto")
+    return fold.unionByName(parts.where(F.col("batch_id") > newest).drop("batch_id"))

@@ -17,16 +17,20 @@ from ..operators.dimensions import shop_directory
 from ..operators.sales import exclude_frozen
 from ..sources import PURCHASE_COLUMNS, LoyaltyTables
 from ..sources.report_store import read_if_exists
-from .incremental import read_partials, run_incremental, source_stream, state_dir
+from .incremental import COMPACT_EVERY, Partials, read_partials, run_incremental, source_stream, state_dir
 
-SIGNUP_PARTIAL = "member_source string, signup_date date, n bigint"
-MALL_DAY_PARTIAL = "shop_id bigint, sale_date date, member_id bigint, n bigint, amt decimal(38,2)"
-POINT_PARTIAL = "issue_date date, issue_type string, member_id bigint, n bigint, points bigint"
-SHOP_PARTIAL = "shop_id bigint, member_id bigint, n bigint, amt decimal(38,2)"
+SIGNUP_PARTIAL = Partials("member_source string, signup_date date, n bigint",
+                          ("member_source", "signup_date"), ("n",))
+MALL_DAY_PARTIAL = Partials("shop_id bigint, sale_date date, member_id bigint, n bigint, amt decimal(38,2)",
+                            ("shop_id", "sale_date", "member_id"), ("n", "amt"))
+POINT_PARTIAL = Partials("issue_date date, issue_type string, member_id bigint, n bigint, points bigint",
+                         ("issue_date", "issue_type", "member_id"), ("n", "points"))
+SHOP_PARTIAL = Partials("shop_id bigint, member_id bigint, n bigint, amt decimal(38,2)",
+                        ("shop_id", "member_id"), ("n", "amt"))
 
 
 def streaming_daily_signups(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_SETTINGS,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per reported channel and sign-up day: new members and members so far."""
     state = state_dir(spark, "daily_signups", tables_dir)
     codes = list(settings.channel_codes)
@@ -37,7 +41,8 @@ def streaming_daily_signups(spark: SparkSession, tables_dir: str, settings: Repo
         return timed.groupBy("member_source", F.to_date("t").alias("signup_date")).agg(
             F.count(F.lit(1)).alias("n"))
 
-    run_incremental(source_stream(spark, tables_dir, "loyalty_member", files_per_batch), partial, state)
+    run_incremental(source_stream(spark, tables_dir, "loyalty_member", files_per_batch), partial, state,
+                    SIGNUP_PARTIAL, compact_every=compact_every)
     daily = (read_partials(spark, state, SIGNUP_PARTIAL)
              .groupBy("member_source", "signup_date").agg(F.sum("n").alias("new_members")))
     w = Window.partitionBy("member_source").orderBy("signup_date").rowsBetween(
@@ -49,7 +54,7 @@ def streaming_daily_signups(spark: SparkSession, tables_dir: str, settings: Repo
 
 def streaming_mall_daily_sales(spark: SparkSession, tables_dir: str,
                                settings: ReportSettings = DEFAULT_SETTINGS,
-                               files_per_batch: int | None = None) -> DataFrame:
+                               files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per mall name and sale day: buyers, spend and transactions of counted sales."""
     state = state_dir(spark, "mall_daily_sales", tables_dir)
 
@@ -58,7 +63,8 @@ def streaming_mall_daily_sales(spark: SparkSession, tables_dir: str,
         return rows.groupBy("shop_id", F.to_date("transaction_datetime").alias("sale_date"), "member_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("sales_settlement_amount").alias("amt"))
 
-    run_incremental(source_stream(spark, tables_dir, "purchase", files_per_batch), partial, state)
+    run_incremental(source_stream(spark, tables_dir, "purchase", files_per_batch), partial, state,
+                    MALL_DAY_PARTIAL, compact_every=compact_every)
     tables = LoyaltyTables.from_folder(spark, tables_dir)
     shops = tables.bounded(shop_directory(tables.dimension("shop"), tables.dimension("mall"),
                                           settings.non_shop_ids), "shop", "mall")
@@ -72,7 +78,8 @@ def streaming_mall_daily_sales(spark: SparkSession, tables_dir: str,
         F.sum("n").cast("bigint").alias("n_transaction"))
 
 
-def streaming_point_totals(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def streaming_point_totals(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per credit day and issue type: point rows, points and distinct members."""
     state = state_dir(spark, "point_totals", tables_dir)
 
@@ -80,7 +87,8 @@ def streaming_point_totals(spark: SparkSession, tables_dir: str, files_per_batch
         return batch.groupBy(F.to_date("created_datetime").alias("issue_date"), "issue_type", "member_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("point").alias("points"))
 
-    run_incremental(source_stream(spark, tables_dir, "point_issue", files_per_batch), partial, state)
+    run_incremental(source_stream(spark, tables_dir, "point_issue", files_per_batch), partial, state,
+                    POINT_PARTIAL, compact_every=compact_every)
     per_member = (read_partials(spark, state, POINT_PARTIAL)
                   .groupBy("issue_date", "issue_type", "member_id")
                   .agg(F.sum("n").alias("n"), F.sum("points").alias("points")))
@@ -133,7 +141,7 @@ def streaming_purchase_dedup(spark: SparkSession, tables_dir: str, files_per_bat
 
 
 def streaming_shop_running_kpis(spark: SparkSession, tables_dir: str,
-                                files_per_batch: int | None = None) -> DataFrame:
+                                files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per shop: all-time buyers, spend and transactions over distinct counted sales rows."""
     state = state_dir(spark, "shop_running_kpis", tables_dir)
     history = f"{state}/history"
@@ -146,7 +154,8 @@ def streaming_shop_running_kpis(spark: SparkSession, tables_dir: str,
         return stored.groupBy("shop_id", "member_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("sales_settlement_amount").alias("amt"))
 
-    run_incremental(source_stream(spark, tables_dir, "purchase", files_per_batch), partial, state)
+    run_incremental(source_stream(spark, tables_dir, "purchase", files_per_batch), partial, state,
+                    SHOP_PARTIAL, compact_every=compact_every)
     tables = LoyaltyTables.from_folder(spark, tables_dir)
     parts = exclude_frozen(read_partials(spark, state, SHOP_PARTIAL), tables.members)
     per_buyer = parts.groupBy("shop_id", "member_id").agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))

@@ -74,3 +74,18 @@ def test_point_totals_count_late_files(spark, arriving):
     totals = views.streaming_point_totals(spark, root)
     assert totals.agg(F.sum("point_rows")).first()[0] == points.count()
     assert totals.agg(F.sum("points")).first()[0] == points.agg(F.sum("point")).first()[0]
+
+
+def test_folded_partials_give_the_same_totals(spark, arriving):
+    root, _, points = arriving
+    target = os.path.join(root, "point_issue")
+    for part in range(5):
+        _arrive(points, target, part, 5)
+    folded = views.streaming_point_totals(spark, root, files_per_batch=1, compact_every=2)
+    streams = os.path.join(spark.conf.get("spark.mallpulse.output.dir"), "streams")
+    folds = [d for d, _, _ in os.walk(streams) if os.path.basename(d).startswith("upto=")]
+    assert folds, "five one-file batches with a fold every two batches write at least one fold"
+    expected = (points.groupBy(F.to_date("created_datetime").alias("issue_date"), "issue_type")
+                .agg(F.count(F.lit(1)).alias("point_rows"), F.sum("point").alias("points"),
+                     F.count_distinct("member_id").alias("members")))
+    assert sorted(rows_of_spark(folded)) == sorted(rows_of_spark(expected))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
-from ..operators.sales import correction_condition, exclude_frozen, frozen_flags, in_range, positive
+from ..operators.members import frozen_members
+from ..operators.sales import correction_condition, in_range, positive
 from ..sources import LoyaltyTables
 from .mall_sales import report_shops
 
@@ -29,12 +30,26 @@ def _approx(col: Column | str) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)), F.lit(0)).cast("bigint")
 
 
+def _frozen_ids(tables: LoyaltyTables, rows: DataFrame) -> DataFrame:
+    """Frozen member ids to match ``rows`` against, without shuffling ``rows`` by member.
+
+    A small member table is broadcast as it is. Otherwise the distinct member ids of ``rows``
+    (reduced map-side, one row per id and task) are matched to the frozen members first; the
+    result holds only frozen members who appear and is broadcast at run time when small.
+    """
+    if tables.is_small("loyalty_member"):
+        return frozen_members(tables.members)
+    ids = rows.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+    return ids.join(frozen_members(tables.loyalty_member), "member_id", "left_semi")
+
+
 def approx_mall_buyers(tables: LoyaltyTables, end: dt.date, days: int = 7,
                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Mall report rows with approximate window and all-time buyers and exact spend and count."""
     start = end - dt.timedelta(days=days)
     tx = F.col("transaction_datetime")
-    rows = exclude_frozen(positive(tables.purchase).where(in_range(tx, None, end)), tables.members)
+    history = positive(tables.purchase).where(in_range(tx, None, end))
+    rows = history.join(_frozen_ids(tables, history), "member_id", "left_anti")
     rows = rows.join(report_shops(tables, settings), "shop_id", "inner")
     in_window = in_range(tx, start, end)
     per_mall = rows.groupBy("mall_name").agg(
@@ -54,7 +69,8 @@ def approx_cumulative_purchasers(tables: LoyaltyTables, end: dt.date,
                                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name with counted sales before ``end``: approximate distinct buyers."""
     tx = F.col("transaction_datetime")
-    rows = exclude_frozen(positive(tables.purchase).where(in_range(tx, None, end)), tables.members)
+    history = positive(tables.purchase).where(in_range(tx, None, end))
+    rows = history.join(_frozen_ids(tables, history), "member_id", "left_anti")
     rows = rows.join(report_shops(tables, settings), "shop_id", "inner")
     return rows.groupBy("mall_name").agg(_approx("member_id").alias("cum_unique_purchaser_approx"))
 
@@ -69,7 +85,8 @@ def approx_tenant_buyers(tables: LoyaltyTables, end: dt.date, days: int = 7,
     tx = F.col("transaction_datetime")
     corr = correction_condition(settings.corrections)
     rows = positive(tables.purchase).where(in_range(tx, None, end) | corr)
-    flagged = rows.join(frozen_flags(tables.members), "member_id", "left")
+    flags = _frozen_ids(tables, rows).withColumn("frozen", F.lit(True))
+    flagged = rows.join(flags, "member_id", "left")
     frozen = F.coalesce(F.col("frozen"), F.lit(False))
     cur = ~frozen & in_range(tx, start, end)
     last = (~frozen & in_range(tx, None, start)) | (frozen & corr)

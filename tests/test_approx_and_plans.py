@@ -81,3 +81,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == far
+
+
+def test_approx_without_broadcast_matches(spark, sf001):
+    """With every table treated as too big to broadcast, the key-first freeze gives the same rows."""
+    from mallpulse.plans import approx
+    from mallpulse.sources import LoyaltyTables
+    import datetime as dt
+    small = LoyaltyTables.from_folder(spark, sf001)
+    big = LoyaltyTables.from_folder(spark, sf001, broadcast_max_rows=0)
+    end = dt.date(2015, 12, 14)
+    for build in (approx.approx_mall_buyers, approx.approx_tenant_buyers):
+        assert sorted(map(tuple, build(big, end).collect())) == sorted(map(tuple, build(small, end).collect()))
+    plan = _plan(approx.approx_tenant_buyers(big, end))
+    assert "LeftSemi" in plan

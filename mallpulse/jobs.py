@@ -130,7 +130,9 @@ def corrected_history(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_END,
                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct counted sales before ``cutoff`` with the correction sales added."""
     t = _tables(spark, tables_dir)
-    return sales.corrected_history(t.purchase, t.members, as_datetime(cutoff), settings.corrections)
+    small = t.is_small("loyalty_member")
+    return sales.corrected_history(t.purchase, t.members if small else t.loyalty_member, as_datetime(cutoff),
+                                   settings.corrections, member_is_small=small)
 
 
 def shop_period_kpis(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,

@@ -78,6 +78,20 @@ def exclude_frozen(df: DataFrame, member: DataFrame) -> DataFrame:
     return df.join(frozen_members(member), "member_id", "left_anti")
 
 
+def frozen_ids_for(rows: DataFrame, member: DataFrame, member_is_small: bool) -> DataFrame:
+    """Frozen member ids to match ``rows`` against, without shuffling ``rows`` by member.
+
+    A small member table is used as it is (and broadcast). Otherwise the distinct member ids of
+    ``rows`` (reduced map-side, one row per id and task) are matched to the frozen members
+    first; the result holds only frozen members who appear in ``rows`` and is broadcast at run
+    time when small.
+    """
+    if member_is_small:
+        return frozen_members(member)
+    ids = rows.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+    return ids.join(frozen_members(member), "member_id", "left_semi")
+
+
 def frozen_flags(member: DataFrame) -> DataFrame:
     """``(member_id, frozen = true)`` for every frozen member, for a left join."""
     return frozen_members(member).select("member_id", F.lit(True).alias("frozen"))
@@ -115,13 +129,15 @@ def correction_sales(purchase: DataFrame, member: DataFrame, rules: Sequence[Cor
 
 
 def corrected_history(purchase: DataFrame, member: DataFrame, cutoff: dt.datetime | dt.date,
-                      rules: Sequence[CorrectionRule]) -> DataFrame:
+                      rules: Sequence[CorrectionRule], member_is_small: bool = True) -> DataFrame:
     """Distinct whole rows of counted sales before ``cutoff`` plus the correction sales.
 
     Duplicates are removed over all columns, so two versions of a ``sales_id`` that differ in
-    any column are both kept.
+    any column are both kept. ``member_is_small = False`` matches the history's distinct
+    members to the frozen ones first, so the history rows are not shuffled by member.
     """
-    history = exclude_frozen(positive(purchase).where(in_range(F.col(TX), None, cutoff)), member)
+    rows = positive(purchase).where(in_range(F.col(TX), None, cutoff))
+    history = rows.join(frozen_ids_for(rows, member, member_is_small), "member_id", "left_anti")
     return (history.select(*PURCHASE_COLUMNS)
             .unionByName(correction_sales(purchase, member, rules))
             .distinct())

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
-from ..operators.members import frozen_members
-from ..operators.sales import correction_condition, in_range, positive
+from ..operators.sales import correction_condition, frozen_ids_for, in_range, positive
 from ..sources import LoyaltyTables
 from .mall_sales import report_shops
 
@@ -31,16 +30,9 @@ def _approx(col: Column | str) -> Column:
 
 
 def _frozen_ids(tables: LoyaltyTables, rows: DataFrame) -> DataFrame:
-    """Frozen member ids to match ``rows`` against, without shuffling ``rows`` by member.
-
-    A small member table is broadcast as it is. Otherwise the distinct member ids of ``rows``
-    (reduced map-side, one row per id and task) are matched to the frozen members first; the
-    result holds only frozen members who appear and is broadcast at run time when small.
-    """
-    if tables.is_small("loyalty_member"):
-        return frozen_members(tables.members)
-    ids = rows.select("member_id").where(F.col("member_id").isNotNull()).distinct()
-    return ids.join(frozen_members(tables.loyalty_member), "member_id", "left_semi")
+    """Frozen ids for ``rows``: broadcast when the member table is small, key-first otherwise."""
+    small = tables.is_small("loyalty_member")
+    return frozen_ids_for(rows, tables.members if small else tables.loyalty_member, small)
 
 
 def approx_mall_buyers(tables: LoyaltyTables, end: dt.date, days: int = 7,

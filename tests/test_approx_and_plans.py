@@ -95,3 +95,16 @@ def test_approx_without_broadcast_matches(spark, sf001):
         assert sorted(map(tuple, build(big, end).collect())) == sorted(map(tuple, build(small, end).collect()))
     plan = _plan(approx.approx_tenant_buyers(big, end))
     assert "LeftSemi" in plan
+
+
+def test_corrected_history_key_first_matches(spark, sf001):
+    from mallpulse.config import CorrectionRule
+    from mallpulse.operators.sales import corrected_history
+    from mallpulse.sources import LoyaltyTables
+    import datetime as dt
+    t = LoyaltyTables.from_folder(spark, sf001)
+    rules = [CorrectionRule()]
+    cutoff = dt.datetime(2015, 12, 14)
+    direct = corrected_history(t.purchase, t.loyalty_member, cutoff, rules)
+    keyed = corrected_history(t.purchase, t.loyalty_member, cutoff, rules, member_is_small=False)
+    assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, direct.collect()))

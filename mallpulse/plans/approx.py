@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..operators.sales import correction_condition, frozen_ids_for, in_range, positive
 from ..sources import LoyaltyTables
-from .mall_sales import report_shops
+from .mall_sales import keep_if_any_sale, report_shops
 
 # Log2 of the number of sketch buckets.
 SKETCH_LG_K = 14
@@ -49,9 +49,8 @@ def approx_mall_buyers(tables: LoyaltyTables, end: dt.date, days: int = 7,
         _approx("member_id").alias("cum_unique_purchaser_approx"),
         F.count(F.when(in_window, 1)).cast("bigint").alias("n_transaction"),
         F.sum(F.when(in_window, F.col("sales_settlement_amount"))).cast("decimal(28,2)").alias("total_purchase"))
-    # The report exists only for a week with sales; one row per mall name.
-    any_sale = F.max("n_transaction").over(Window.partitionBy())
-    return (per_mall.withColumn("_any_sale", any_sale).where(F.col("_any_sale") > 0)
+    # The report exists only for a week with sales.
+    return (keep_if_any_sale(per_mall)
             .select(F.coalesce("mall_name", F.lit("0")).alias("mall_name"),
                     "n_uniq_member_approx", "cum_unique_purchaser_approx", "n_transaction",
                     F.coalesce("total_purchase", F.lit(0).cast("decimal(28,2)")).alias("total_purchase")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
@@ -31,6 +31,17 @@ REPORT_COLUMNS = {
 }
 
 
+def keep_if_any_sale(df: DataFrame, transactions: str = "n_transaction") -> DataFrame:
+    """``df`` unchanged if any of its rows has transactions, else no rows.
+
+    The test is a one-row global aggregate broadcast into a semi join on a constant, so
+    neither the rows nor the decision pass through a single task.
+    """
+    flag = (df.agg(F.max(F.coalesce(F.col(transactions), F.lit(0))).alias("_n"))
+            .where(F.col("_n") > 0).select(F.lit(1).alias("_any")))
+    return df.withColumn("_any", F.lit(1)).join(F.broadcast(flag), "_any", "left_semi").drop("_any")
+
+
 def report_shops(tables: LoyaltyTables, settings: ReportSettings, real_malls_only: bool = False) -> DataFrame:
     """Shops counted by the mall report with their ``mall_name``, broadcast when small."""
     shops = shop_directory(tables.dimension("shop"), tables.dimension("mall"), settings.non_shop_ids,
@@ -79,9 +90,8 @@ def mall_sales_report(tables: LoyaltyTables, end: dt.date, days: int = 7,
     measures = mall_measures(pairs)
     points = mall_points(tables, end, days, settings, real_malls_only).withColumnRenamed("mall_name", "p_mall")
     joined = measures.join(points, measures.mall_name.eqNullSafe(points.p_mall), "left")
-    # The report exists only for a week with sales; the result has one row per mall name.
-    any_sale = F.max(F.coalesce(F.col("n_transaction"), F.lit(0))).over(Window.partitionBy())
-    report = (joined.withColumn("_any_sale", any_sale).where(F.col("_any_sale") > 0)
+    # The report exists only for a week with sales.
+    report = (keep_if_any_sale(joined)
               .select("mall_name", "n_uniq_member", "total_purchase", "n_transaction",
                       ratio("total_purchase", "n_transaction").alias("avg_transaction_amount"),
                       "total_point_issue", "cum_unique_purchaser"))

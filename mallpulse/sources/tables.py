@@ -48,6 +48,25 @@ def _footer_size(files: list[str]) -> tuple[int, int] | None:
     return rows, size
 
 
+def footer_columns(files: list[str]) -> set[str] | None:
+    """Column names present in every local Parquet file's footer; None if a file is elsewhere."""
+    try:
+        import pyarrow.parquet as pq
+    except ImportError:
+        return None
+    common: set[str] | None = None
+    for f in files:
+        if not f.startswith("file:"):
+            return None
+        local = "/" + f[len("file:"):].lstrip("/")
+        try:
+            names = {n.lower() for n in pq.ParquetFile(local).schema_arrow.names}
+        except (OSError, ValueError):
+            return None
+        common = names if common is None else common & names
+    return common
+
+
 def stored_size(df: DataFrame, limit: int) -> tuple[int, int | None]:
     """Rows (counted at most to ``limit + 1``) and uncompressed bytes (if known) of a table.
 
@@ -135,8 +154,16 @@ class LoyaltyTables:
         type is found and reported (or cast) before any work starts.
         """
         def load(name: str) -> DataFrame:
-            reader = spark.read if strict else spark.read.schema(SCHEMAS[name])
-            return reader.parquet(table_path(folder, name))
+            if strict:
+                return spark.read.parquet(table_path(folder, name))
+            df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+            # A declared column missing from the files would silently read as NULL.
+            present = footer_columns(df.inputFiles())
+            if present is not None:
+                missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in present]
+                if missing:
+                    raise SchemaError(f"table {name} lacks required column(s): {', '.join(missing)}")
+            return df
 
         return cls(spark, load, location=folder, **kw)
 

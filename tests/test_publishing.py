@@ -99,3 +99,19 @@ def test_tenant_job_with_history_dir(spark, sf0001):
     direct = jobs.tenant_report(spark, sf0001).collect()
     stored = jobs.tenant_report(spark, sf0001, history_dir=target).collect()
     assert [tuple(r) for r in stored] == [tuple(r) for r in direct]
+
+
+def test_missing_column_is_reported_by_every_job(spark, sf0001):
+    broken = tempfile.mkdtemp(prefix="broken-fast-")
+    spark.read.parquet(os.path.join(sf0001, "purchase.parquet")).drop("sales_settlement_amount") \
+        .write.parquet(os.path.join(broken, "purchase"))
+    with pytest.raises(SchemaError):
+        LoyaltyTables.from_folder(spark, broken).purchase
+
+
+def test_size_check_bounds_bytes(spark, sf0001):
+    tables = LoyaltyTables.from_folder(spark, sf0001)
+    assert tables.is_small("shop")
+    tight = LoyaltyTables.from_folder(spark, sf0001)
+    tight.broadcast_max_bytes = 1
+    assert not tight.is_small("shop")

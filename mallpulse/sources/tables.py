@@ -156,13 +156,16 @@ class LoyaltyTables:
         def load(name: str) -> DataFrame:
             if strict:
                 return spark.read.parquet(table_path(folder, name))
-            df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-            # A declared column missing from the files would silently read as NULL.
+            path = table_path(folder, name)
+            df = spark.read.schema(SCHEMAS[name]).parquet(path)
+            # A declared column missing from the files would silently read as NULL. Local
+            # footers are read directly; elsewhere Spark discovers the stored schema.
             present = footer_columns(df.inputFiles())
-            if present is not None:
-                missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in present]
-                if missing:
-                    raise SchemaError(f"table {name} lacks required column(s): {', '.join(missing)}")
+            if present is None:
+                present = {c.lower() for c in spark.read.parquet(path).columns}
+            missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in present]
+            if missing:
+                raise SchemaError(f"table {name} lacks required column(s): {', '.join(missing)}")
             return df
 
         return cls(spark, load, location=folder, **kw)

@@ -108,3 +108,27 @@ def test_corrected_history_key_first_matches(spark, sf001):
     direct = corrected_history(t.purchase, t.loyalty_member, cutoff, rules)
     keyed = corrected_history(t.purchase, t.loyalty_member, cutoff, rules, member_is_small=False)
     assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_reports_without_any_broadcast_match(spark, odd):
+    """The shuffle-join plans used for tables too big to broadcast give the same reports."""
+    import datetime as dt
+    from mallpulse.plans.mall_sales import mall_sales_report
+    from mallpulse.plans.tenant import tenant_report
+    from mallpulse.sources import LoyaltyTables
+    end = dt.date(2015, 12, 14)
+    normal = LoyaltyTables.from_folder(spark, odd)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = LoyaltyTables.from_folder(spark, odd, broadcast_max_rows=0)
+        for build in (mall_sales_report, tenant_report):
+            plan = _plan(build(shuffled, end))
+            assert "BroadcastHashJoin" not in plan
+            got = build(shuffled, end).collect()
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+            want = build(normal, end).collect()
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

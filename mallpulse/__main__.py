@@ -35,9 +35,13 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.list or not args.job:
-        for name in _job_names():
-            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
-            print(f"{name:34s} {doc}")
+        try:
+            for name in _job_names():
+                doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+                print(f"{name:34s} {doc}")
+        except BrokenPipeError:
+            # The reader stopped early (as `| head` does); nothing is left to report.
+            sys.stderr.close()
         return 0
     if args.job not in jobs.__all__:
         parser.error(f"unknown job {args.job}; see --list")

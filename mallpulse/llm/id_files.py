@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallpulse.llm.storage import new_path, read_table
-from mallpulse.llm.word_cache import by_bytes, text_encoder
+from mallpulse.llm.word_cache import by_bytes, packed, text_encoder
 
 #: Selector n holds PACKINGS[n - 1]: ids per word, bits per id. Selector 15 is the escape.
 PACKINGS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12),
             (4, 15), (3, 20), (2, 30), (1, 60)]
 ESCAPE = 15
+IDS_PER_WORD = np.array([0, *(many for many, _ in PACKINGS), 1], np.uint8)
+WALL = 255
 
 BLOCK_CHARS = 2_000_000
 
@@ -41,23 +43,25 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
     Returns the 64-bit words, the offset of each document's first word, and the escaped ids.
     """
-    ids = ids.astype(np.uint64)
-    n, ends = len(ids), np.cumsum(lengths)
-    at = np.arange(n, dtype=np.int64)
-    doc_end = np.repeat(ends, lengths)
-    selector = np.full(n, ESCAPE, np.uint8)
-    count = np.ones(n, np.int64)
-    for number, (many, bits) in reversed(list(enumerate(PACKINGS, 1))):
-        too_wide = np.where(ids >> np.uint64(bits), at, n)
-        stop = np.minimum(np.minimum.accumulate(too_wide[::-1])[::-1], doc_end)
-        fits = stop - at >= many
-        selector[fits], count[fits] = number, many
-    following, starts, i = (at + count).tolist(), [], 0
-    while i < n:
-        starts.append(i)
-        i = following[i]
+    ids, ends = ids.astype(np.uint64), np.cumsum(lengths)
+    # Bits of every id, then the widest of each run of ids, doubling the run. A wall after each
+    # document keeps words from reaching into the next one.
+    widest = {1: np.insert(np.frexp(ids.astype(np.float64))[1].astype(np.uint8), ends, WALL)}
+    selector = np.where(widest[1] <= 60, np.uint8(len(PACKINGS)), np.uint8(ESCAPE))
+    for number, (many, bits) in reversed(list(enumerate(PACKINGS[:-1], 1))):
+        half = next(k for k in reversed(widest) if 2 * k >= many)
+        run, more = widest[half], many - half
+        widest[many] = np.maximum(run[:-more], run[more:])
+        selector[:len(widest[many])][widest[many] <= bits] = number
+    walls, counts, starts, i = (ends + np.arange(len(ends))).tolist(), IDS_PER_WORD[selector].tobytes(), [], 0
+    for wall in walls:
+        while i < wall:
+            starts.append(i)
+            i += counts[i]
+        i = wall + 1
     starts = np.array(starts, np.int64)
     chosen = selector[starts]
+    starts -= np.searchsorted(walls, starts)
     words = chosen.astype(np.uint64) << np.uint64(60)
     for number, (many, bits) in enumerate(PACKINGS, 1):
         rows = np.flatnonzero(chosen == number)
@@ -71,7 +75,7 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 def unpack(words: np.ndarray, wide: np.ndarray) -> np.ndarray:
     """The ids held by ``words``; ``wide`` are the block's escaped ids."""
     chosen = (words >> np.uint64(60)).astype(np.int64)
-    many = np.array([0, *(m for m, _ in PACKINGS), 1])[chosen]
+    many = IDS_PER_WORD[chosen].astype(np.int64)
     starts = np.cumsum(many) - many
     ids = np.empty(int(many.sum()), np.uint64)
     for number, (count, bits) in enumerate(PACKINGS, 1):
@@ -94,13 +98,13 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, shard = text_encoder(tokenizer_file), TaskContext.get().partitionId()
-        number = first = 0
+        end, number, first = packed([end_id]), 0, 0
         for batch in batches:
             texts, doc_ids = batch["text"].fillna("").tolist(), batch["doc_id"].astype("Int64")
             for part in by_bytes(texts, BLOCK_CHARS):
-                encoded = [ids + [end_id] for ids in encode(texts[part])]
-                lengths = np.array([len(ids) for ids in encoded], np.int64)
-                words, offsets, wide = pack(np.concatenate([np.array(x, np.int64) for x in encoded]), lengths)
+                encoded = [ids + end for ids in encode(texts[part])]
+                lengths = np.array([len(ids) // 4 for ids in encoded], np.int64)
+                words, offsets, wide = pack(np.frombuffer(b"".join(encoded), "<u4"), lengths)
                 yield pd.DataFrame({
                     "shard": [shard], "block": [number],
                     "doc_ids": [[None if x is pd.NA else int(x) for x in doc_ids[part]]],

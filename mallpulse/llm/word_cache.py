@@ -8,11 +8,21 @@ the work into dictionary lookups. It is emptied when full, so its memory is boun
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 700_000
+
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Byte-level vocabularies write the bytes that have no visible character as those from 256 on.
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def packed(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
 
 
 class WordCache:
@@ -34,26 +44,38 @@ class WordCache:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[list[int]]]:
+def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     """A function from whole texts to token ids for a tokenizer file of the ``tokenizers`` library.
 
+    The ids are unsigned 32-bit integers in bytes, which join fast and spare Python's memory
+    manager from walking through hundreds of thousands of small lists.
+
     The file's tokenizer must drop white space and end words at it, so that texts can be cut at
-    plain spaces. No special tokens are added.
+    plain spaces, and be a byte-level one that lower-cases. No special tokens are added.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    model = tokenizer.model
+
+    # Plain Latin words need no normalising or splitting beyond lower case and a closing mark, which
+    # is most of the library's work, so they go straight to its merge model.
+    merged = lru_cache(CACHE_WORDS // 4)(
+        lambda word: packed(t.id for t in model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))))
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_words(words: list[str]) -> list[bytes]:
+        plain = [LATIN_WORD.fullmatch(word) for word in words]
+        others = tokenizer.encode_batch_fast([w for w, m in zip(words, plain, strict=True) if not m], add_special_tokens=False)
+        rest = (packed(e.ids) for e in others)
+        return [merged(m[1].lower()) + (merged(m[2]) if m[2] else b"") if m else next(rest) for m in plain]
 
     cache = WordCache(encode_words)
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> list[bytes]:
         words = [text.split(" ") for text in texts]
         ids_of = cache.look_up(words)
-        return [list(chain.from_iterable(map(ids_of, each))) for each in words]
+        return [b"".join(map(ids_of, each)) for each in words]
 
     return encode
 

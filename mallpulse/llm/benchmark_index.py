@@ -159,8 +159,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
     """Match every document against every benchmark item.
 
     Reads ``doc_id`` and ``text``, and ``item_id`` and ``text``; other columns are ignored. Items
-    without words match nothing; items that share an id count as one. Repeated documents, and
-    documents without id or text, each keep their row.
+    without words match nothing; items that share an id count as one. Every document has its row,
+    also without id or text; repeated documents may share one if the benchmark takes several slices.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -180,6 +180,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
         "doc_id", "n_words", "n_hit", "items", F.array_except("near_items", "items").alias("near_items"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Drop the documents that hold an exact window of a benchmark item; columns stay as they are.
+
+    Rows that share an id go together; rows without an id are kept.
+    """
+    found = benchmark_matches(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in all documents, with a digest of the items each document has."""
     found = benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), slop=2)

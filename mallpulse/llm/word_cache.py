@@ -33,7 +33,7 @@ class WordCache:
 
     def look_up(self, texts: list[list[str]]) -> Callable[[str], object]:
         """A lookup that knows every word of ``texts`` (lists of words)."""
-        new = set().union(*texts) - self.known.keys()
+        new = set().union(*texts).difference(self.known)
         if new and len(self.known) + len(new) > self.size:
             self.known = {}
             new = set().union(*texts)

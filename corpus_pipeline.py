@@ -51,9 +51,9 @@ STAGES = [("language ID", language), ("near duplicates", near_duplicates), ("ben
           ("personal data", personal_data), ("token ids", token_ids)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
     return docs

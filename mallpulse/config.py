@@ -83,14 +83,6 @@ class Period:
     def start(self) -> dt.date:
         return self.end - dt.timedelta(days=self.days)
 
-    @property
-    def start_ts(self) -> dt.datetime:
-        return as_datetime(self.start)
-
-    @property
-    def end_ts(self) -> dt.datetime:
-        return as_datetime(self.end)
-
     def labels(self) -> dict[str, dt.date]:
         """Week and month labels printed on the tenant report.
 

@@ -35,8 +35,3 @@ def fill_missing(df: DataFrame) -> DataFrame:
         else:
             cols.append(col)
     return df.select(*cols)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Select the named columns, in the given order, cast to the given SQL types."""
-    return df.select(*[F.col(name).cast(t).alias(name) for name, t in types.items()])

@@ -7,8 +7,8 @@ else -- empty text, NULL, ``0000-00-00 00:00:00``, impossible dates such as Febr
 month 13, words -- gives no time. The result is a zone-free wall-clock timestamp; fractions
 are kept to the microsecond.
 
-The conversion is a column expression evaluated in the JVM: one regular expression and
-``try_make_timestamp_ntz``, which yields NULL for impossible calendar values.
+The conversion is a column expression evaluated in the JVM: one regular expression checks the
+form, and Spark's own cast, which yields NULL for impossible calendar values, reads the time.
 """
 
 from __future__ import annotations
@@ -16,30 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# year, month, day, hour, minute, second and an optional fraction.
+# Date, time and an optional fraction; the calendar starts with year 1.
 SIGNUP_TIME_PATTERN = (
-    r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d{1,9}))?$"
+    r"^(?!0000)\d{4}[-/]\d{1,2}[-/]\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?$"
 )
 
 
 def parse_signup_time(text: Column | str) -> Column:
     """Zone-free timestamp read from sign-up text, NULL when the text is not a valid time."""
     col = F.col(text) if isinstance(text, str) else text
-    matches = col.rlike(SIGNUP_TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(col, SIGNUP_TIME_PATTERN, i)
-
-    year, month, day = part(1).cast("int"), part(2).cast("int"), part(3).cast("int")
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    in_range = (
-        (year >= 1) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    )
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    return F.when(matches & in_range, stamp)
-
-
-def signup_day(text: Column | str) -> Column:
-    return F.to_date(parse_signup_time(text))
+    return F.when(col.rlike(SIGNUP_TIME_PATTERN), F.translate(col, "/", "-").try_cast("timestamp_ntz"))

@@ -370,32 +370,35 @@ def _location_key(path: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
 
 
-def weekly_loyalty_reports(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def weekly_loyalty_reports(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                            run_date=None, out_dir: str | None = None,
                            settings: ReportSettings = DEFAULT_SETTINGS,
                            history_dir: str | None = None) -> DataFrame:
     """The scheduled weekly run: check sources, build the three reports, publish them dated.
 
     Reports go to ``out_dir`` (default: ``reports`` under the session's output folder) as
-    ``<report>/run_date=<run_date>/``; ``run_date`` defaults to today, read once per run.
+    ``<report>/run_date=<run_date>/``; ``run_date`` defaults to today, and ``end`` to ``run_date``.
     ``history_dir`` optionally names the maintained distinct sales history for the tenant
     report's history figures.
     """
     tables = LoyaltyTables.from_folder(spark, tables_dir, strict=True)
     out = out_dir or output_dir(spark, "reports")
     run = as_date(run_date) if run_date is not None else dt.date.today()
-    return publish.weekly_loyalty_reports(spark, tables, out, as_date(end), days, run, settings,
+    return publish.weekly_loyalty_reports(spark, tables, out, as_date(end or run), days, run, settings,
                                           history=_history(spark, history_dir))
 
 
-def write_reports(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def write_reports(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                   run_date=None, out_dir: str | None = None,
                   settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Publish the three weekly reports under ``run_date``; returns the rows written per report."""
+    """Publish the three weekly reports under ``run_date``; returns the rows written per report.
+
+    ``run_date`` defaults to today, and ``end`` to ``run_date``.
+    """
     tables = LoyaltyTables.from_folder(spark, tables_dir, strict=True)
     out = out_dir or output_dir(spark, "reports")
     run = as_date(run_date) if run_date is not None else dt.date.today()
-    reports = publish.weekly_report_set(tables, as_date(end), days, settings)
+    reports = publish.weekly_report_set(tables, as_date(end or run), days, settings)
     return report_store.write_reports(spark, reports, out, run)
 
 

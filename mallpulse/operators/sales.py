@@ -171,15 +171,17 @@ def shop_period_measures(purchase: DataFrame, member: DataFrame, end: dt.date, d
     bounded = last_range is not None or cum_range is not None
     last_lo, last_hi = last_range or (None, start)
     cum_lo, cum_hi = cum_range or (None, end)
+    lo = None if last_lo is None or cum_lo is None else min(_ts(start), _ts(last_lo), _ts(cum_lo))
     hi = max(_ts(end), _ts(last_hi), _ts(cum_hi))
+    needed = in_range(F.col(TX), lo, hi)
     corr = correction_condition(rules)
 
     if history is None:
-        rows = positive(purchase).where(in_range(F.col(TX), None, hi) | corr)
+        rows = positive(purchase).where(needed if bounded else needed | corr)
         distinct_rows = (rows.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("copies"))
                          .withColumns({"use_hist": F.lit(True), "use_cur": F.lit(True)}))
     else:
-        past = (positive(history).where(in_range(F.col(TX), None, hi) | corr).select(*COPY_KEY)
+        past = (positive(history).where(needed if bounded else needed | corr).select(*COPY_KEY)
                 .withColumns({"copies": F.lit(1).cast("bigint"), "use_hist": F.lit(True),
                               "use_cur": F.lit(False)}))
         week = (positive(purchase).where(in_range(F.col(TX), start, end))

@@ -17,7 +17,7 @@ from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..functions import fill_missing, ratio
 from ..operators.dimensions import shop_directory
 from ..operators.points import point_issues, points_by_mall, points_per_sale
-from ..operators.sales import mall_buyer_pairs, mall_measures, window_sales_at_shops
+from ..operators.sales import in_range, mall_buyer_pairs, mall_measures, window_sales_at_shops
 from ..sources import LoyaltyTables
 
 REPORT_COLUMNS = {
@@ -53,7 +53,8 @@ def mall_kpis(tables: LoyaltyTables, end: dt.date, days: int = 7,
               settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name with window sales: distinct buyers, spend, transactions, average spend."""
     start = end - dt.timedelta(days=days)
-    pairs = mall_buyer_pairs(tables.purchase, tables.members, report_shops(tables, settings), start, end)
+    week = tables.purchase.where(in_range(F.col("transaction_datetime"), start, end))
+    pairs = mall_buyer_pairs(week, tables.members, report_shops(tables, settings), start, end)
     m = mall_measures(pairs).where(F.col("n_transaction").isNotNull())
     return m.select("mall_name", "n_uniq_member", "total_purchase", "n_transaction",
                     ratio("total_purchase", "n_transaction").alias("avg_transaction_amount"))

@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..sources import PURCHASE_COLUMNS, SCHEMAS, LoyaltyTables
-from ..sources.report_store import check_source_types, new_staging_path, read_if_exists, snapshot_tables, \
+from ..sources.report_store import check_source_types, read_if_exists, snapshot_tables, \
     write_reports
 from .mall_sales import mall_sales_report
 from .member_growth import member_growth_report
@@ -19,6 +20,11 @@ REPORT_TABLES = ("loyalty_member", "mall", "shop", "shop_category", "contract",
                  "purchase", "point_issue")
 SNAPSHOT_TABLES = (*REPORT_TABLES, "coupon")
 
+HISTORY_SCHEMA = StructType([*SCHEMAS["purchase"].fields]).add("created_month", DateType())
+
+# Files that a month of the sales history is spread over, at most.
+FILES_PER_MONTH = 32
+
 
 def weekly_report_set(tables: LoyaltyTables, end: dt.date, days: int = 7,
                       settings: ReportSettings = DEFAULT_SETTINGS,
@@ -58,21 +64,23 @@ def purchase_history_dedup(spark: SparkSession, new_rows: DataFrame, history_dir
     The history is partitioned by the month of ``created_datetime``. Copies of a row share that
     time, so only the months present in ``new_rows`` are rewritten: their stored rows and the new
     rows are united, de-duplicated and written back with dynamic partition overwrite. The
-    merged months are first written to a staging folder under ``history_dir``, so the overwrite
-    never reads the files it replaces. Re-running with rows already present changes nothing.
+    merged months are first written to a staging folder under ``history_dir``, which every run
+    overwrites, so the overwrite of the history never reads the files it replaces. Re-running with rows already present changes nothing.
     """
-    schema = SCHEMAS["purchase"]
     incoming = new_rows.select(*PURCHASE_COLUMNS).withColumn("created_month", F.trunc("created_datetime", "month"))
-    stored = read_if_exists(spark, history_dir)
-    merged = incoming
-    if stored is not None:
-        days = incoming.select("created_month").distinct()
-        touched = stored.join(days, "created_month", "left_semi").select(*PURCHASE_COLUMNS, "created_month")
-        merged = merged.unionByName(touched)
-    staging = new_staging_path(history_dir)
-    merged.distinct().write.mode("overwrite").partitionBy("created_month").parquet(staging)
-    (spark.read.parquet(staging).select(*PURCHASE_COLUMNS, "created_month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("created_month").parquet(history_dir))
-    history = spark.read.parquet(history_dir)
-    return history.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    months = [row[0] for row in incoming.select("created_month").distinct().collect()]
+    stored = read_if_exists(spark, history_dir, HISTORY_SCHEMA)
+    if months:
+        merged = incoming
+        if stored is not None:  # literal months, so that only their folders are read
+            merged = merged.unionByName(stored.where(F.col("created_month").isin(months)))
+        staging = f"{history_dir.rstrip('/')}/_staging"
+        (merged.distinct().repartition("created_month", F.pmod(F.xxhash64("sales_id"), F.lit(FILES_PER_MONTH)))
+         .write.mode("overwrite").partitionBy("created_month").parquet(staging))
+        (spark.read.schema(HISTORY_SCHEMA).parquet(staging)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("created_month").parquet(history_dir))
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
+    if stored is None:
+        return spark.createDataFrame([], SCHEMAS["purchase"])
+    return stored.select(*PURCHASE_COLUMNS)

@@ -1,11 +1,10 @@
 """Source tables in, report datasets out."""
 
-from .schemas import DIMENSIONS, FACTS, PURCHASE_COLUMNS, SCHEMAS, SchemaError
+from .schemas import DIMENSIONS, PURCHASE_COLUMNS, SCHEMAS, SchemaError
 from .tables import LoyaltyTables, conform, table_path
 
 __all__ = [
     "DIMENSIONS",
-    "FACTS",
     "PURCHASE_COLUMNS",
     "SCHEMAS",
     "LoyaltyTables",

@@ -9,7 +9,6 @@ dates alone. An empty report is stored with its full column list.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,29 +89,31 @@ def snapshot_tables(spark: SparkSession, tables: LoyaltyTables, names: list[str]
                     snapshot_date: dt.date) -> DataFrame:
     """Check every table, then store each under ``<base>/snapshot_date=<date>/<table>``.
 
-    Nothing is written unless every table passes. Returns ``(table_name, row_count)`` counted
-    from the stored copies.
+    Nothing is written unless every table passes. The table ``complete`` is emptied
+    first and filled last; while it is empty, the snapshot is unfinished and may mix two runs. Returns
+    ``(table_name, row_count)`` counted from the stored copies.
     """
     check_source_types(tables, names)
     root = f"{base.rstrip('/')}/snapshot_date={snapshot_date.isoformat()}"
-    counts = []
+    counts, complete = [], f"{root}/complete"
+    spark.createDataFrame([], "table_name string, row_count bigint").write.mode("overwrite").parquet(complete)
     for name in names:
         path = f"{root}/{name}"
         tables.table(name).write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    result = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    result.write.mode("overwrite").parquet(complete)
+    return result
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None if nothing is stored there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if there is no such path.
+
+    Any other failure is raised, so that unreadable data is never taken for missing data.
+    """
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.schema  # resolves the files now
-        return df
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-
-
-def new_staging_path(base: str) -> str:
-    return f"{base.rstrip('/')}/_staging/{uuid.uuid4().hex}"

@@ -73,9 +73,6 @@ SCHEMAS: dict[str, T.StructType] = {
 # Small tables of the programme's set-up: sites, categories, shops and leases.
 DIMENSIONS: tuple[str, ...] = ("mall", "shop_category", "shop", "contract", "contract_shop_mapping")
 
-# Tables that grow with the programme's activity.
-FACTS: tuple[str, ...] = ("loyalty_member", "purchase", "point_issue", "coupon")
-
 PURCHASE_COLUMNS: tuple[str, ...] = tuple(f.name for f in SCHEMAS["purchase"].fields)
 
 

@@ -11,7 +11,6 @@ a larger table is joined by shuffle instead.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +23,11 @@ from .schemas import DIMENSIONS, SCHEMAS, SchemaError
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Sizes already established in this process, keyed by the files a table is read from.
-_SIZES: dict[tuple[str, ...], tuple[int, int | None]] = {}
+# Compressed Parquet is taken to grow at most this much in memory where footers cannot be read.
+EXPANSION = 8
+
+# Sizes already established in this process, keyed by the files a table is read from and their total size.
+_SIZES: dict[tuple, tuple[int, int]] = {}
 
 
 def _footer_size(files: list[str]) -> tuple[int, int] | None:
@@ -48,38 +50,29 @@ def _footer_size(files: list[str]) -> tuple[int, int] | None:
     return rows, size
 
 
-def footer_columns(files: list[str]) -> set[str] | None:
-    """Column names present in every local Parquet file's footer; None if a file is elsewhere."""
-    try:
-        import pyarrow.parquet as pq
-    except ImportError:
-        return None
-    common: set[str] | None = None
-    for f in files:
-        if not f.startswith("file:"):
-            return None
-        local = "/" + f[len("file:"):].lstrip("/")
-        try:
-            names = {n.lower() for n in pq.ParquetFile(local).schema_arrow.names}
-        except (OSError, ValueError):
-            return None
-        common = names if common is None else common & names
-    return common
+def planned_bytes(df: DataFrame) -> int:
+    """Bytes that Spark's planner expects of ``df``: for files, their total size."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def stored_size(df: DataFrame, limit: int) -> tuple[int, int | None]:
-    """Rows (counted at most to ``limit + 1``) and uncompressed bytes (if known) of a table.
+def stored_size(df: DataFrame, max_rows: int, max_bytes: int) -> tuple[int, int]:
+    """Rows (counted at most to ``max_rows + 1``) and uncompressed bytes of a table.
 
-    Parquet footers answer without a Spark job; other sources are counted by Spark. Results
-    are remembered per set of input files for the life of the process.
+    A table whose files alone exceed ``max_bytes`` is not looked into. Local Parquet footers
+    answer without a Spark job; elsewhere the bytes are estimated from the files' size and Spark
+    counts the rows. Results are remembered as long as the files keep their names and size.
     """
+    planned = planned_bytes(df)
+    if planned > max_bytes:
+        return max_rows + 1, planned
     files = tuple(sorted(df.inputFiles()))
-    if files and files in _SIZES:
-        return _SIZES[files]
+    key = (planned, *files)
+    if files and key in _SIZES:
+        return _SIZES[key]
     found = _footer_size(list(files)) if files else None
-    result = found if found is not None else (df.limit(limit + 1).count(), None)
+    result = found or (df.limit(max_rows + 1).count(), planned * EXPANSION if files else planned)
     if files:
-        _SIZES[files] = result
+        _SIZES[key] = result
     return result
 
 
@@ -118,12 +111,18 @@ def type_violations(df: DataFrame, name: str) -> DataFrame:
     return df.agg(*checks)
 
 
-def table_path(folder: str, name: str) -> str:
-    """``<folder>/<name>.parquet`` if it exists, else ``<folder>/<name>``."""
+def file_status(spark: SparkSession, path: str):
+    """What the file system that Spark uses for ``path`` says about it; None if nothing is there."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.getFileStatus(target) if system.exists(target) else None
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet`` if it exists, else ``<folder>/<name>``, on any storage."""
     candidate = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return f"{folder.rstrip('/')}/{name}"
+    return candidate if file_status(spark, candidate) is not None else f"{folder.rstrip('/')}/{name}"
 
 
 class LoyaltyTables:
@@ -149,24 +148,20 @@ class LoyaltyTables:
     def from_folder(cls, spark: SparkSession, folder: str, strict: bool = False, **kw) -> "LoyaltyTables":
         """Tables stored as Parquet datasets ``<folder>/<name>.parquet`` (file or folder).
 
-        By default the files are read with the declared schemas, which skips schema discovery.
+        By default the files are read with the declared schemas, after a look at the stored columns.
         ``strict`` reads the stored schemas instead, so a missing column or a column of another
         type is found and reported (or cast) before any work starts.
         """
         def load(name: str) -> DataFrame:
+            stored = spark.read.parquet(table_path(spark, folder, name))
             if strict:
-                return spark.read.parquet(table_path(folder, name))
-            path = table_path(folder, name)
-            df = spark.read.schema(SCHEMAS[name]).parquet(path)
-            # A declared column missing from the files would silently read as NULL. Local
-            # footers are read directly; elsewhere Spark discovers the stored schema.
-            present = footer_columns(df.inputFiles())
-            if present is None:
-                present = {c.lower() for c in spark.read.parquet(path).columns}
+                return stored
+            # A declared column missing from the files would silently read as NULL.
+            present = {c.lower() for c in stored.columns}
             missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in present]
             if missing:
                 raise SchemaError(f"table {name} lacks required column(s): {', '.join(missing)}")
-            return df
+            return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, folder, name))
 
         return cls(spark, load, location=folder, **kw)
 
@@ -231,9 +226,8 @@ class LoyaltyTables:
     def is_small(self, name: str) -> bool:
         """Whether a table is within the broadcast limits of rows and bytes (checked once)."""
         if name not in self._small:
-            rows, size = stored_size(self.raw(name), self.broadcast_max_rows)
-            self._small[name] = rows <= self.broadcast_max_rows and (
-                size is None or size <= self.broadcast_max_bytes)
+            rows, size = stored_size(self.raw(name), self.broadcast_max_rows, self.broadcast_max_bytes)
+            self._small[name] = rows <= self.broadcast_max_rows and size <= self.broadcast_max_bytes
         return self._small[name]
 
     def bounded(self, df: DataFrame, *by: str) -> DataFrame:
@@ -258,9 +252,3 @@ class LoyaltyTables:
         if name not in DIMENSIONS:
             raise ValueError(f"{name} is not a dimension table")
         return self.bounded(self.table(name), name)
-
-    def require(self, *names: str) -> "LoyaltyTables":
-        """Resolve the named tables now, so a missing column fails before any work starts."""
-        for name in names:
-            self.table(name)
-        return self

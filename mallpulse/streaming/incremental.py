@@ -17,18 +17,17 @@ that makes them, so a re-run batch rewrites its fold too.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..session import output_dir
 from ..sources import SCHEMAS
-from ..sources.tables import table_path
+from ..sources.report_store import read_if_exists
+from ..sources.tables import file_status, table_path
 
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
@@ -69,14 +68,24 @@ def source_stream(spark: SparkSession, tables_dir: str, name: str, files_per_bat
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(tables_dir, name)
-    if path.endswith(".parquet") and "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    path = table_path(spark, tables_dir, name)
+    status = file_status(spark, path)
+    if status is not None and status.isFile():
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
 
 
-def state_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for one job's checkpoint and partials, unique per job and source location."""
+def state_dir(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
+    """Folder for one job's checkpoint and partials, unique per job and source location.
+
+    A stream reads each file once. A table kept as one file is replaced as a whole, so a new
+    version of the file starts fresh state.
+    """
+    source = tables_dir
+    status = file_status(spark, table_path(spark, tables_dir, table))
+    if status is not None and status.isFile():
+        source = f"{source}|{status.getLen()}|{status.getModificationTime()}"
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return output_dir(spark, f"streams/v{STATE_LAYOUT}/{job}/{key}")
 
@@ -96,7 +105,7 @@ def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, layout:
         layout.conform(to_partial(batch, batch_id)).write.mode("overwrite").parquet(
             f"{partials}/batch_id={batch_id}")
         if compact_every > 0 and batch_id % compact_every == compact_every - 1:
-            _fold(spark, state, layout, batch_id, compact_every)
+            _fold(spark, state, layout, batch_id)
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{state}/checkpoint"))
@@ -109,36 +118,36 @@ def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, layout:
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _fold(spark: SparkSession, state: str, layout: Partials, upto: int, compact_every: int) -> None:
-    """Write ``compacted/upto=<upto>``: the previous fold plus the batches after it."""
-    previous = upto - compact_every
-    parts = _read(spark, f"{state}/partials", f"{layout.schema}, batch_id bigint")
+def _fold(spark: SparkSession, state: str, layout: Partials, upto: int) -> None:
+    """Write ``compacted/upto=<upto>``: the newest earlier fold plus the batches after it."""
+    previous, base = _newest_fold(spark, state, layout, before=upto)
+    parts = read_if_exists(spark, f"{state}/partials", f"{layout.schema}, batch_id bigint")
     recent = parts.where((F.col("batch_id") > previous) & (F.col("batch_id") <= upto)).drop("batch_id")
-    base = _read(spark, f"{state}/compacted/upto={previous}", layout.schema) if previous >= 0 else None
     merged = recent if base is None else base.unionByName(recent)
     layout.fold(merged).write.mode("overwrite").parquet(f"{state}/compacted/upto={upto}")
 
 
+def _newest_fold(spark: SparkSession, state: str, layout: Partials, before: int | None = None) -> tuple[int, DataFrame | None]:
+    """The last batch of the newest fold (older than ``before``) and the fold; -1 and None without one."""
+    folds = read_if_exists(spark, f"{state}/compacted", f"{layout.schema}, upto bigint")
+    if folds is None:
+        return -1, None
+    if before is not None:
+        folds = folds.where(F.col("upto") < before)
+    newest = folds.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return -1, None
+    return newest, spark.read.schema(layout.schema).parquet(f"{state}/compacted/upto={newest}")
+
+
 def read_partials(spark: SparkSession, state: str, layout: Partials) -> DataFrame:
     """Everything the stream has written: the newest fold plus the batches after it.
 
     An empty DataFrame of the layout's schema before the first batch.
     """
-    parts = _read(spark, f"{state}/partials", f"{layout.schema}, batch_id bigint")
+    parts = read_if_exists(spark, f"{state}/partials", f"{layout.schema}, batch_id bigint")
     if parts is None:
         return spark.createDataFrame([], layout.schema)
-    folds = _read(spark, f"{state}/compacted", f"{layout.schema}, upto bigint")
-    if folds is None:
-        return parts.drop("batch_id")
-    newest = folds.agg(F.max("upto")).first()[0]
-    if newest is None:
-        return parts.drop("batch_id")
-    fold = folds.where(F.col("upto") == newest).drop("upto")
-    return fold.unionByName(parts.where(F.col("batch_id") > newest).drop("batch_id"))
+    newest, fold = _newest_fold(spark, state, layout)
+    recent = parts.where(F.col("batch_id") > newest).drop("batch_id")
+    return recent if fold is None else fold.unionByName(recent)

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
 from ..functions import parse_signup_time
 from ..operators.dimensions import shop_directory
 from ..operators.sales import exclude_frozen
+from ..plans.publish import HISTORY_SCHEMA
 from ..sources import PURCHASE_COLUMNS, LoyaltyTables
 from ..sources.report_store import read_if_exists
 from .incremental import COMPACT_EVERY, Partials, read_partials, run_incremental, source_stream, state_dir
@@ -29,10 +31,16 @@ SHOP_PARTIAL = Partials("shop_id bigint, member_id bigint, n bigint, amt decimal
                         ("shop_id", "member_id"), ("n", "amt"))
 
 
+# Rows that agree on these are copies of one delivery.
+COPY_OF = ("sales_id", "created_datetime")
+
+BATCH_HISTORY_SCHEMA = StructType([*HISTORY_SCHEMA.fields]).add("batch_id", LongType())
+
+
 def streaming_daily_signups(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_SETTINGS,
                             files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per reported channel and sign-up day: new members and members so far."""
-    state = state_dir(spark, "daily_signups", tables_dir)
+    state = state_dir(spark, "daily_signups", tables_dir, "loyalty_member")
     codes = list(settings.channel_codes)
 
     def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
@@ -56,7 +64,7 @@ def streaming_mall_daily_sales(spark: SparkSession, tables_dir: str,
                                settings: ReportSettings = DEFAULT_SETTINGS,
                                files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per mall name and sale day: buyers, spend and transactions of counted sales."""
-    state = state_dir(spark, "mall_daily_sales", tables_dir)
+    state = state_dir(spark, "mall_daily_sales", tables_dir, "purchase")
 
     def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
         rows = batch.where((F.col("invoice_original_amount") > 0) & F.col("transaction_datetime").isNotNull())
@@ -81,7 +89,7 @@ def streaming_mall_daily_sales(spark: SparkSession, tables_dir: str,
 def streaming_point_totals(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None,
                            compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per credit day and issue type: point rows, points and distinct members."""
-    state = state_dir(spark, "point_totals", tables_dir)
+    state = state_dir(spark, "point_totals", tables_dir, "point_issue")
 
     def partial(batch: DataFrame, _batch_id: int) -> DataFrame:
         return batch.groupBy(F.to_date("created_datetime").alias("issue_date"), "issue_type", "member_id").agg(
@@ -102,27 +110,22 @@ def _new_distinct_rows(spark: SparkSession, batch: DataFrame, batch_id: int, his
     """Distinct rows of ``batch`` not already stored in ``history`` by an earlier batch.
 
     The history holds one folder per batch, ``batch_id=<n>/created_month=<month>/``. Copies of a
-    row share ``created_datetime``, so only history months present in the batch are compared;
+    row share ``created_datetime``, so only the folders of the batch's months are read;
     a batch run again ignores its own earlier, possibly partial, folder.
     """
-    rows = batch.select(*PURCHASE_COLUMNS).distinct().withColumn("created_month", F.trunc("created_datetime", "month"))
-    stored = read_if_exists(spark, history)
+    rows = (batch.select(*PURCHASE_COLUMNS).dropDuplicates(list(COPY_OF))
+            .withColumn("created_month", F.trunc("created_datetime", "month")))
+    stored = read_if_exists(spark, history, BATCH_HISTORY_SCHEMA)
     if stored is None:
         return rows
-    earlier = stored.where(F.col("batch_id") < batch_id)
-    days = rows.select("created_month").distinct()
-    earlier = earlier.join(days, "created_month", "left_semi").select(*PURCHASE_COLUMNS, "created_month")
-    keys = [*PURCHASE_COLUMNS, "created_month"]
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(earlier[k])
-        cond = c if cond is None else cond & c
-    return rows.join(earlier, cond, "left_anti")
+    months = [row[0] for row in rows.select("created_month").distinct().collect()]
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("created_month").isin(months))
+    return rows.join(earlier.select(*COPY_OF), list(COPY_OF), "left_anti").select(*PURCHASE_COLUMNS, "created_month")
 
 
 def streaming_purchase_dedup(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append arriving sales rows to a history table, dropping rows already stored."""
-    state = state_dir(spark, "purchase_dedup", tables_dir)
+    state = state_dir(spark, "purchase_dedup", tables_dir, "purchase")
     history = f"{state}/history"
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +137,7 @@ def streaming_purchase_dedup(spark: SparkSession, tables_dir: str, files_per_bat
              .option("checkpointLocation", f"{state}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = read_if_exists(spark, history)
+    stored = read_if_exists(spark, history, BATCH_HISTORY_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], LoyaltyTables.from_folder(spark, tables_dir).purchase.schema)
     return stored.select(*PURCHASE_COLUMNS)
@@ -143,14 +146,14 @@ def streaming_purchase_dedup(spark: SparkSession, tables_dir: str, files_per_bat
 def streaming_shop_running_kpis(spark: SparkSession, tables_dir: str,
                                 files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per shop: all-time buyers, spend and transactions over distinct counted sales rows."""
-    state = state_dir(spark, "shop_running_kpis", tables_dir)
+    state = state_dir(spark, "shop_running_kpis", tables_dir, "purchase")
     history = f"{state}/history"
 
     def partial(batch: DataFrame, batch_id: int) -> DataFrame:
         positive = batch.where(F.col("invoice_original_amount") > 0)
         new = _new_distinct_rows(spark, positive, batch_id, history)
         new.write.mode("overwrite").partitionBy("created_month").parquet(f"{history}/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{history}/batch_id={batch_id}")
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{history}/batch_id={batch_id}")
         return stored.groupBy("shop_id", "member_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("sales_settlement_amount").alias("amt"))
 

@@ -115,3 +115,23 @@ def test_size_check_bounds_bytes(spark, sf0001):
     tight = LoyaltyTables.from_folder(spark, sf0001)
     tight.broadcast_max_bytes = 1
     assert not tight.is_small("shop")
+
+
+def test_history_takes_no_new_rows_and_keeps_one_staging_folder(spark, sf0001, tmp_path):
+    purchase = jobs._tables(spark, sf0001).purchase
+    history = str(tmp_path / "history")
+    empty = purchase.where("false")
+    assert purchase_history_dedup(spark, empty, history).count() == 0
+    first = purchase_history_dedup(spark, purchase, history).count()
+    months = sorted(os.listdir(history))
+    assert purchase_history_dedup(spark, purchase, history).count() == first == purchase.distinct().count()
+    assert purchase_history_dedup(spark, empty, history).count() == first
+    assert sorted(os.listdir(history)) == months
+
+
+def test_a_snapshot_is_read_back_by_address(spark, sf0001, tmp_path):
+    counts = {r["table_name"]: r["row_count"] for r in jobs.source_table_snapshot(spark, sf0001, "2016-01-01", str(tmp_path)).collect()}
+    folder = f"file://{tmp_path}/snapshot_date=2016-01-01"
+    tables = jobs._tables(spark, folder)
+    assert all(tables.table(name).count() == n for name, n in counts.items())
+    assert spark.read.parquet(f"{folder}/complete").count() == len(counts)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,42 @@ def test_folded_partials_give_the_same_totals(spark, arriving):
                 .agg(F.count(F.lit(1)).alias("point_rows"), F.sum("point").alias("points"),
                      F.count_distinct("member_id").alias("members")))
     assert sorted(rows_of_spark(folded)) == sorted(rows_of_spark(expected))
+
+
+def test_a_changed_fold_interval_keeps_earlier_totals(spark, arriving):
+    root, _, points = arriving
+    target = os.path.join(root, "point_issue")
+    for interval in (2, 5, 3):
+        for part in range(4):
+            _arrive(points, target, part, 4)
+        totals = views.streaming_point_totals(spark, root, files_per_batch=1, compact_every=interval)
+    assert totals.agg(F.sum("point_rows")).first()[0] == 3 * points.count()
+
+
+def test_a_batch_of_known_rows_does_not_stop_the_stream(spark, arriving):
+    root, purchase, _ = arriving
+    target = os.path.join(root, "purchase")
+    _arrive(purchase, target, 0, 1)
+    first = sorted(rows_of_spark(views.streaming_shop_running_kpis(spark, root)))
+    _arrive(purchase, target, 0, 1)
+    assert sorted(rows_of_spark(views.streaming_shop_running_kpis(spark, root))) == first
+    assert sorted(rows_of_spark(views.streaming_shop_running_kpis(spark, root))) == first
+
+
+def test_a_replaced_single_file_is_read_again(spark, arriving, sf0001):
+    root, table = arriving[0], pq.read_table(os.path.join(sf0001, "point_issue.parquet"))
+    file = os.path.join(root, "point_issue.parquet")
+    for rows in (100, len(table)):
+        pq.write_table(table.slice(0, rows), file)
+        totals = views.streaming_point_totals(spark, root)
+        assert totals.agg(F.sum("point_rows")).first()[0] == rows
+
+
+def test_daily_views_resume_after_a_restart(spark, arriving):
+    root, purchase, _ = arriving
+    target = os.path.join(root, "purchase")
+    _arrive(purchase, target, 0, 2)
+    views.streaming_mall_daily_sales(spark, root)
+    _arrive(purchase, target, 1, 2)
+    resumed = sorted(rows_of_spark(views.streaming_mall_daily_sales(spark, root)), key=repr)
+    assert resumed == sorted(rows_of_spark(views.streaming_mall_daily_sales(spark, _copy_all(spark, root, purchase))), key=repr)

@@ -23,6 +23,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
                 place = np.empty(len(order), np.int32)
                 place[order] = np.arange(len(order), dtype=np.int32)
                 yield pd.DataFrame({"block": [block], "part": [None], "words": [None], "doc_ids": [doc_ids[some]], "n_words": [n_words],
-                                    "positions": [place[np.concatenate(numbers)].astype("<i4").tobytes()]})
+                                    "positions": [pack_numbers(place[np.concatenate(numbers)])]})
                 found, starts = np.unique(part_of[order], return_index=True)
                 groups = np.split(order, starts[1:])
                 yield pd.DataFrame({"block": block, "part": found, "words": [pack_words([encoded[i] for i in group]) for group in groups],
@@ -103,7 +104,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 ids_of = [ids for _, packed_ids in sorted((x["part"], bytes(x["ids"])) for x in row.encoded) for ids in unpack_words(packed_ids)]
-                positions, ends = np.frombuffer(row.positions, "<i4"), list(accumulate(row.n_words))
+                positions, ends = unpack_numbers(row.positions), list(accumulate(row.n_words))
                 texts = [b"".join(map(ids_of.__getitem__, positions[end - n:end].tolist())) for end, n in zip(ends, row.n_words, strict=True)]
                 doc_ids = pd.array([None if x is None or x != x else int(x) for x in row.doc_ids], "Int64")
                 for some in by_bytes(texts, BLOCK_CHARS):
@@ -117,12 +118,23 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
             .mapInPandas(texts_put_together, "doc_id bigint, ids binary"))
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, their bytes sorted by place value, since the high ones hardly vary."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def pack_words(words: list[bytes]) -> bytes:
-    """Byte strings in one: their number, their lengths, then all their bytes."""
-    return np.array([len(words), *map(len, words)], "<u4").tobytes() + b"".join(words)
+    """Byte strings in one, compressed: their number, their lengths, then all their bytes."""
+    return zstandard.compress(np.array([len(words), *map(len, words)], "<u4").tobytes() + b"".join(words), 1)
 
 
 def unpack_words(data: bytes) -> list[bytes]:
+    data = zstandard.decompress(data)
     n = int(np.frombuffer(data, "<u4", 1)[0])
     ends = (np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64) + 4 * (n + 1)).tolist()
     return [data[a:b] for a, b in zip([4 * (n + 1), *ends[:-1]], ends, strict=True)] if n else []

@@ -16,10 +16,10 @@ from . import config as C
 from .config import DEFAULT_DAYS, DEFAULT_END, DEFAULT_SETTINGS, ReportSettings, as_date, as_datetime
 from .operators import dimensions as dims
 from .operators import growth, members, points, sales
-from .plans import approx, backfill, diagnostics, mall_sales, member_growth, publish, tenant
+from .plans import approx, backfill, customers, diagnostics, mall_sales, member_growth, publish, tenant
 from .session import output_dir
 from .sources import LoyaltyTables, report_store
-from .streaming import views
+from .streaming import first_purchases, views
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
@@ -402,6 +402,19 @@ def write_reports(spark: SparkSession, tables_dir: str, end=None, days: int = DE
     return report_store.write_reports(spark, reports, out, run)
 
 
+def mall_sales_report_csv(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
+                          run_date=None, out_dir: str | None = None,
+                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish the mall sales report as a CSV file for spreadsheets; returns the rows of the file.
+
+    ``run_date`` defaults to today, and ``end`` to ``run_date``.
+    """
+    run = as_date(run_date) if run_date is not None else dt.date.today()
+    report = mall_sales_report(spark, tables_dir, end or run, days, settings)
+    out = out_dir or output_dir(spark, "spreadsheets")
+    return report_store.write_spreadsheet_csv(report, out, "sales_report", run, order="mall_name")
+
+
 def source_table_snapshot(spark: SparkSession, tables_dir: str, snapshot_date=None,
                           out_dir: str | None = None) -> DataFrame:
     """Copy the source tables, checked against their declared schemas, under a snapshot date."""
@@ -445,6 +458,41 @@ def streaming_shop_running_kpis(spark: SparkSession, tables_dir: str) -> DataFra
     return views.streaming_shop_running_kpis(spark, tables_dir)
 
 
+def first_purchase_store(spark: SparkSession, tables_dir: str,
+                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """First counted purchase per shop or mall and member, kept current from arriving sales."""
+    return first_purchases.first_purchase_store(spark, tables_dir, settings)
+
+
+# -- members as customers --------------------------------------------------------------------
+
+def member_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying members scored by recency, frequency and spend."""
+    return customers.member_rfm_scores(_tables(spark, tables_dir))
+
+
+def shop_shared_buyers(spark: SparkSession, tables_dir: str,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """For every two shops, how many members bought in both."""
+    return customers.shop_shared_buyers(_tables(spark, tables_dir), settings)
+
+
+def shop_points_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop and month: how many of the members' sales were credited with points."""
+    return customers.shop_points_coverage(_tables(spark, tables_dir))
+
+
+def coupon_campaign_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coupon type and month of issue: coupons issued and redeemed, and the sales behind them."""
+    return customers.coupon_campaign_results(_tables(spark, tables_dir))
+
+
+def signup_cohort_retention(spark: SparkSession, tables_dir: str,
+                            settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per channel and month of sign-up: members who buy in each later month, and their spend."""
+    return customers.signup_cohort_retention(_tables(spark, tables_dir), settings)
+
+
 # -- added views ----------------------------------------------------------------------------
 
 def tenant_mall_totals(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,

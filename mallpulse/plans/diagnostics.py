@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, ReportSettings
@@ -229,25 +229,35 @@ def _repeated_rows(df: DataFrame) -> DataFrame:
 def input_quality_checks(tables: LoyaltyTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per table and check, the number of rows breaking what the reports rely on."""
     purchase = tables.purchase
-    # Rows per key first, then the keys against the shop and member tables: the joins see one
-    # row per key instead of every sales row.
-    per_shop = purchase.groupBy("shop_id").agg(F.count(F.lit(1)).alias("n"))
-    per_member = purchase.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
-    shop_counts = _key_flags(per_shop, tables.dimension("shop"), "shop_id", "known_shop").agg(
-        F.coalesce(F.sum(F.when(~F.col("known_shop"), F.col("n"))), F.lit(0)).alias("unknown_shop"))
-    member_counts = _key_flags(per_member, tables.loyalty_member, "member_id", "known_member",
-                               unique=True).agg(
-        F.coalesce(F.sum(F.when(F.col("member_id").isNotNull() & ~F.col("known_member"), F.col("n"))),
-                   F.lit(0)).alias("unknown_member"),
-        F.coalesce(F.sum(F.when(F.col("member_id").isNull(), F.col("n"))), F.lit(0)).alias("no_member"))
-    purchase_counts = purchase.agg(
+    # Two passes over the sales: one counts rows per shop and member, one per delivery. The joins
+    # with shops, members and points then see one row per key instead of every sales row.
+    per_pair = purchase.groupBy("shop_id", "member_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("invoice_original_amount").isNull()
-                       | (F.col("invoice_original_amount") <= 0), 1)).alias("non_positive_invoice"),
-        F.count(F.when(F.col("transaction_datetime").isNull(), 1)).alias("no_time"))
-
-    per_sale = tables.point_issue.groupBy("sales_id").agg(F.count(F.lit(1)).alias("n"))
-    point_counts = _key_flags(per_sale, purchase, "sales_id", "known_sale").agg(
-        F.coalesce(F.sum(F.when(~F.col("known_sale"), F.col("n"))), F.lit(0)).alias("unknown_sale"))
+                       | (F.col("invoice_original_amount") <= 0), 1)).alias("non_positive"),
+        F.count(F.when(F.col("transaction_datetime").isNull(), 1)).alias("untimed"))
+    pairs = _key_flags(_key_flags(per_pair, tables.dimension("shop"), "shop_id", "known_shop", unique=True),
+                       tables.loyalty_member, "member_id", "known_member", unique=True)
+
+    def rows_where(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    purchase_counts = pairs.agg(
+        rows_where(~F.col("known_shop")).alias("unknown_shop"),
+        rows_where(F.col("member_id").isNotNull() & ~F.col("known_member")).alias("unknown_member"),
+        rows_where(F.col("member_id").isNull()).alias("no_member"),
+        F.coalesce(F.sum("non_positive"), F.lit(0)).alias("non_positive_invoice"),
+        F.coalesce(F.sum("untimed"), F.lit(0)).alias("no_time"))
+
+    # Rows that agree on sales id and arrival time are copies of one delivery.
+    deliveries = purchase.groupBy("sales_id", "created_datetime").agg(F.count(F.lit(1)).alias("rows"))
+    credited = tables.point_issue.groupBy("sales_id").agg(F.count(F.lit(1)).alias("point_rows"))
+    per_sale = deliveries.groupBy("sales_id").agg(F.sum(F.col("rows") - 1).alias("extra")).join(credited, "sales_id", "full")
+    sale_counts = per_sale.agg(
+        F.coalesce(F.sum("extra"), F.lit(0)).alias("repeated_row"),
+        F.coalesce(F.sum(F.when(F.col("extra").isNull(), F.col("point_rows"))), F.lit(0)).alias("unknown_sale"))
+    sale_counts = sale_counts.selectExpr("stack(2, 'purchase', 'repeated_row', repeated_row, 'point_issue', 'unknown_sale', unknown_sale)"
+                                         " AS (table_name, check, failed_rows)")
 
     codes = list(settings.channel_codes)
     member_table_counts = tables.loyalty_member.agg(
@@ -272,12 +282,9 @@ def input_quality_checks(tables: LoyaltyTables, settings: ReportSettings = DEFAU
         .alias("unmapped_type"))
 
     parts = [
-        _stack("purchase", _repeated_rows(purchase), ["repeated_row"]),
-        _stack("purchase", shop_counts, ["unknown_shop"]),
-        _stack("purchase", member_counts, ["unknown_member", "no_member"]),
-        _stack("purchase", purchase_counts, ["non_positive_invoice", "no_time"]),
+        sale_counts.withColumn("failed_rows", F.col("failed_rows").cast("bigint")),
+        _stack("purchase", purchase_counts, ["unknown_shop", "unknown_member", "no_member", "non_positive_invoice", "no_time"]),
         _stack("point_issue", _repeated_rows(tables.point_issue), ["repeated_row"]),
-        _stack("point_issue", point_counts, ["unknown_sale"]),
         _stack("loyalty_member", member_table_counts, ["bad_signup_time", "unlisted_source"]),
         _stack("shop", shop_table_counts, ["unknown_mall", "unknown_category"]),
         _stack("contract_shop_mapping", _repeated_rows(mapping), ["repeated_row"]),

@@ -51,6 +51,26 @@ def read_report(spark: SparkSession, base: str, report: str, run_date: dt.date,
     return spark.read.format(fmt).load(path)
 
 
+# Spreadsheet programs take a text file for UTF-8 if it starts with this mark.
+SPREADSHEET_MARK = "\ufeff"
+
+# Quotes are doubled, as spreadsheet programs write them, and backslashes are plain text.
+SPREADSHEET_CSV = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "\uffff",
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+
+
+def write_spreadsheet_csv(df: DataFrame, base: str, report: str, run_date: dt.date, order: str) -> DataFrame:
+    """Store a report as one CSV file that spreadsheet programs open, and return it read back.
+
+    For reports of a size that people read: a single task writes the file, sorted by ``order``. The
+    file has its header line even without rows.
+    """
+    path = report_path(base, report, run_date)
+    marked = df.repartition(1).sortWithinPartitions(order).withColumnRenamed(df.columns[0], SPREADSHEET_MARK + df.columns[0])
+    marked.write.mode("overwrite").options(**SPREADSHEET_CSV).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**SPREADSHEET_CSV).option("multiLine", "true").csv(path)
+
+
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], base: str, run_date: dt.date,
                   fmt: str = "parquet") -> DataFrame:
     """Store each named report; returns ``(report, rows_written)`` counted from what was stored."""

@@ -8,7 +8,7 @@ figures are an aggregation over the partials, which are already reduced to one r
 and batch; freezes and shop or site names are applied there, as they stand when read.
 
 Every ``compact_every`` batches the partials are folded into one table,
-``<state>/compacted/upto=<n>``: the previous fold plus the batches since, summed per group. A
+``<state>/compacted/upto=<n>``: the previous fold plus the batches since, one row per group. A
 read takes the newest fold and only the batches after it, so reading stays proportional to
 the number of groups rather than the number of batches. Folds are rewritten whole by the batch
 that makes them, so a re-run batch rewrites its fold too.
@@ -40,19 +40,22 @@ COMPACT_EVERY = 50
 
 @dataclass(frozen=True)
 class Partials:
-    """The layout of a job's partials: a DDL schema, its group columns and its summed columns."""
+    """The layout of a job's partials: a DDL schema, its group columns, and the columns of which
+    groups keep the sum or the least value."""
 
     schema: str
     keys: Sequence[str]
     sums: Sequence[str]
+    mins: Sequence[str] = ()
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The layout's columns, in order, with the layout's types."""
         return df.select(*[F.col(c).cast(t).alias(c) for c, t in self.types().items()])
 
     def fold(self, df: DataFrame) -> DataFrame:
-        """One row per group with the summed columns added up."""
-        return self.conform(df.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums]))
+        """One row per group with its sums and least values."""
+        kept = [F.sum(c).alias(c) for c in self.sums] + [F.min(c).alias(c) for c in self.mins]
+        return self.conform(df.groupBy(*self.keys).agg(*kept))
 
     def types(self) -> dict[str, str]:
         fields = re.split(r",\s*(?![^()]*\))", self.schema)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from mallpulse import jobs
 from mallpulse.plans.publish import purchase_history_dedup
 from mallpulse.sources import LoyaltyTables, SchemaError
-from mallpulse.sources.report_store import read_report, write_report, write_reports
+from mallpulse.sources.report_store import read_report, report_path, write_report, write_reports, write_spreadsheet_csv
 
 RUN = dt.date(2016, 1, 4)
 
@@ -135,3 +136,28 @@ def test_a_snapshot_is_read_back_by_address(spark, sf0001, tmp_path):
     tables = jobs._tables(spark, folder)
     assert all(tables.table(name).count() == n for name, n in counts.items())
     assert spark.read.parquet(f"{folder}/complete").count() == len(counts)
+
+
+def test_spreadsheet_csv(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="spreadsheet-")
+    schema = jobs.mall_sales_report(spark, sf0001).schema
+    # Mall names made up to hold everything that a CSV file could garble.
+    names = ["", "0", " 南京商场 ", 'Say "hi", twice', "back\\slash", "two\nlines", "mall 🛍", "\\N", "trail\\", "a\r\nb"]
+    rows = [(name, n, Decimal("0.00"), 0, 0.0, -n, n) for n, name in enumerate(names)]
+    made_up = spark.createDataFrame(rows, schema)
+    back = write_spreadsheet_csv(made_up, base, "sales_report", RUN, order="mall_name")
+    assert back.dtypes == made_up.dtypes and sorted(map(tuple, back.collect())) == sorted(rows)
+
+    files = [name for name in os.listdir(report_path(base, "sales_report", RUN)) if name.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(report_path(base, "sales_report", RUN), files[0]), encoding="utf-8") as file:
+        assert file.readline() == "﻿" + ",".join(schema.names) + "\n"
+
+    later = RUN + dt.timedelta(days=7)
+    write_spreadsheet_csv(made_up, base, "sales_report", later, order="mall_name")
+    empty = write_spreadsheet_csv(made_up.where("false"), base, "sales_report", later, order="mall_name")
+    assert empty.collect() == []
+    files = [name for name in os.listdir(report_path(base, "sales_report", later)) if name.endswith(".csv")]
+    with open(os.path.join(report_path(base, "sales_report", later), files[0]), encoding="utf-8") as file:
+        assert file.read() == "﻿" + ",".join(schema.names) + "\n"
+    assert back.count() == len(rows)  # the other date is unchanged

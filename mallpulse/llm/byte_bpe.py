@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.llm.storage import read_table, stored
+from mallpulse.llm.storage import read_table, stored_in_buckets
 from mallpulse.llm.word_cache import WordCache, by_bytes, packed
 
 #: How the vocabulary's texts are split before merging.
@@ -38,6 +38,9 @@ UNUSUAL_SPACES = re.compile(r" (?:\s|\Z)")
 
 BLOCK_CHARS = 16_000_000
 
+#: A task meets each word of its share of the corpus in many blocks, one after the other.
+REMEMBERED_WORDS = 150_000
+
 BLOCK_SCHEMA = "block string, part int, words binary, doc_ids array<bigint>, n_words array<bigint>, positions binary"
 
 
@@ -59,7 +62,7 @@ def word_encoder(ranks_file: str) -> WordCache:
     import tiktoken
 
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
-    return WordCache(lambda words: [packed(encoding.encode_ordinary(word)) for word in words])
+    return WordCache(lambda words: [packed(encoding.encode_ordinary(word)) for word in words], REMEMBERED_WORDS)
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -82,7 +85,8 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
                     n_words.append(len(words))
                 encoded = [w.encode("utf-8", "surrogatepass") for w in number_of]
                 part_of = np.fromiter((zlib.crc32(w) % parts for w in encoded), np.int32, len(encoded))
-                order = np.argsort(part_of, kind="stable")
+                order = np.array(sorted(range(len(encoded)), key=encoded.__getitem__), np.int64)  # neighbours compress well
+                order = order[np.argsort(part_of[order], kind="stable")]
                 place = np.empty(len(order), np.int32)
                 place[order] = np.arange(len(order), dtype=np.int32)
                 yield pd.DataFrame({"block": [block], "part": [None], "words": [None], "doc_ids": [doc_ids[some]], "n_words": [n_words],
@@ -110,7 +114,7 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
                 for some in by_bytes(texts, BLOCK_CHARS):
                     yield pd.DataFrame({"doc_id": doc_ids[some], "ids": texts[some]})
 
-    read = stored(docs.select("doc_id", "text").mapInPandas(blocks, BLOCK_SCHEMA), "word_blocks")
+    read = stored_in_buckets(docs.select("doc_id", "text").mapInPandas(blocks, BLOCK_SCHEMA), "word_blocks", "block", parts)
     words = (read.where("part is not null").select("block", "part", "words").repartition(parts, "part")
              .mapInPandas(encoded_words, "block string, part int, ids binary"))
     of_block = words.groupBy("block").agg(F.collect_list(F.struct("part", "ids")).alias("encoded"))  # one row per part

@@ -28,3 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Like ``stored``, with the rows dealt into files by ``key``, so that joins on it need not shuffle them.
+
+    Spark keeps the layout of the files in its catalog. The entry is dropped once the returned
+    reader knows it; the files stay.
+    """
+    spark, path = df.sparkSession, new_path(spark=df.sparkSession, name=name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    df.write.option("compression", "zstd").option("path", path).format("parquet").bucketBy(buckets, key).saveAsTable(table)
+    reader = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return reader

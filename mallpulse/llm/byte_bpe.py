@@ -36,10 +36,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_START = re.compile(r"(?<=\S)(?= )")
 UNUSUAL_SPACES = re.compile(r" (?:\s|\Z)")
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 
 #: A task meets each word of its share of the corpus in many blocks, one after the other.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 
 BLOCK_SCHEMA = "block string, part int, words binary, doc_ids array<bigint>, n_words array<bigint>, positions binary"
 

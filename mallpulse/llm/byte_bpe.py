@@ -42,6 +42,7 @@ BLOCK_CHARS = 6_000_000
 REMEMBERED_WORDS = 100_000
 
 BLOCK_SCHEMA = "block string, part int, words binary, doc_ids array<bigint>, n_words array<bigint>, positions binary"
+DECODED_SCHEMA = "doc_id bigint, ids binary, decoded binary"
 
 
 def split_words(text: str) -> list[str]:
@@ -65,9 +66,11 @@ def word_encoder(ranks_file: str) -> WordCache:
     return WordCache(lambda words: [packed(encoding.encode_ordinary(word)) for word in words], REMEMBERED_WORDS)
 
 
-def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, with_decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)`` of whole texts; ids are little-endian unsigned 32-bit integers in bytes.
 
+    ``with_decoded`` adds what ``decode`` would, in the same Python workers instead of further ones.
+
     Reads ``doc_id`` and ``text``; other columns are ignored. A null text counts as empty and has
     no ids. Every row gives one row, repeated and null ``doc_id`` included.
     """
@@ -114,12 +117,15 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
                 for some in by_bytes(texts, BLOCK_CHARS):
                     yield pd.DataFrame({"doc_id": doc_ids[some], "ids": texts[some]})
 
+    def texts_and_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return add_decoded(texts_put_together(batches), ranks_file)
+
     read = stored_in_buckets(docs.select("doc_id", "text").mapInPandas(blocks, BLOCK_SCHEMA), "word_blocks", "block", parts)
     words = (read.where("part is not null").select("block", "part", "words").repartition(parts, "part")
              .mapInPandas(encoded_words, "block string, part int, ids binary"))
     of_block = words.groupBy("block").agg(F.collect_list(F.struct("part", "ids")).alias("encoded"))  # one row per part
     return (read.where("part is null").select("block", "doc_ids", "n_words", "positions").join(of_block, "block")
-            .mapInPandas(texts_put_together, "doc_id bigint, ids binary"))
+            .mapInPandas(texts_and_bytes if with_decoded else texts_put_together, DECODED_SCHEMA if with_decoded else "doc_id bigint, ids binary"))
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
@@ -144,23 +150,23 @@ def unpack_words(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([4 * (n + 1), *ends[:-1]], ends, strict=True)] if n else []
 
 
+def add_decoded(batches: Iterator[pd.DataFrame], ranks_file: str) -> Iterator[pd.DataFrame]:
+    bytes_of = {rank: token for token, rank in read_ranks(ranks_file).items()}
+    for batch in batches:
+        yield batch.assign(decoded=[b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]])
+
+
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for.
 
     The table of token bytes has one entry per id of the vocabulary, so every task can hold it.
     """
-
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bytes_of = {rank: token for token, rank in read_ranks(ranks_file).items()}
-        for batch in batches:
-            yield batch.assign(decoded=[b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]])
-
-    return encoded.mapInPandas(decoded, "doc_id bigint, ids binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInPandas(lambda batches: add_decoded(batches, ranks_file), DECODED_SCHEMA)
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document: number of ids, digest of the ids, and digest of the bytes they decode to."""
-    return decode(encode(docs, ranks_file), ranks_file).select(
+    return encode(docs, ranks_file, with_decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -11,9 +11,9 @@ def test_every_text_equals_the_library_and_decodes_to_itself(spark, tokenizer_di
     texts = odd_texts + ["a   b", "a \nb", "a  \nb", "a\n \nb", "a\n b ", "x \t y", "  b", "a  b  "]
     rows = [(n, text, 5) for n, text in enumerate(texts)] * 2 + [(None, "no id", 5)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, ids int").repartition(3)
-    got = decode(encode(docs, file), file).collect()
-    assert len(got) == len(rows)
-    for row in got:
+    got, at_once = decode(encode(docs, file), file).collect(), encode(docs, file, with_decoded=True).collect()
+    assert len(got) == len(at_once) == len(rows)
+    for row in got + at_once:
         text = "no id" if row["doc_id"] is None else texts[row["doc_id"]] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text), text
         assert bytes(row["decoded"]) == text.encode()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.benchmark_index import drop_contaminated
-from mallpulse.llm.byte_bpe import decode, encode
+from mallpulse.llm.byte_bpe import encode
 from mallpulse.llm.jaccard_join import keep_one_per_class
 from mallpulse.llm.language_codes import keep_known_languages
 from mallpulse.llm.personal_data import mask_personal_data
@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; the digest of the decoded bytes lets readers compare them with the text."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decode(encode(docs, ranks_file), ranks_file).select(
+    return encode(docs, ranks_file, with_decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

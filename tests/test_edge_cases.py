@@ -12,9 +12,11 @@ import pytest
 from mallpulse.config import Period
 from mallpulse.operators.coupons import redeemed_sales_ids, without_coupon_sales
 from mallpulse.operators.points import duplicate_point_issues, point_issues
+from mallpulse.plans.backfill import shop_weekly_kpis
+from mallpulse.plans.diagnostics import coupon_sales_share, unattached_point_issues, window_duplicate_sales
 from mallpulse.plans.mall_sales import mall_sales_report, report_shops
-from mallpulse.plans.member_growth import member_growth_report
-from mallpulse.plans.tenant import tenant_report
+from mallpulse.plans.member_growth import channel_conversion, member_growth_report
+from mallpulse.plans.tenant import tenant_mall_totals, tenant_report
 from mallpulse.operators.sales import window_sales_at_shops
 from mallpulse.sources import SCHEMAS, LoyaltyTables
 
@@ -175,6 +177,35 @@ def test_duplicate_points_and_coupons(tables):
     assert sorted(r.sales_id for r in kept.collect()) == [3, 4, 10, 10, 12, 14]
 
 
+def test_checks_of_the_window(tables):
+    assert [tuple(r) for r in window_duplicate_sales(tables, END).collect()] == [(144, 1, d(10))]
+    assert [tuple(r) for r in unattached_point_issues(tables, END).collect()] == [("purchase", 1, 9)]
+    assert sorted(tuple(r) for r in coupon_sales_share(tables, END).collect()) == [
+        ("A", 1, d(50), 5, d(55)), ("C", 0, d(0), 1, d(25))]
+
+
+def test_shop_weeks(tables):
+    rows = sorted((r.shop_id, r.week_start.isoformat(), r.buyers, r.amount, r.transactions)
+                  for r in shop_weekly_kpis(tables, END).collect())
+    assert rows == [
+        (10, "2015-10-12", 1, d(180), 2), (10, "2015-12-07", 2, d(70), 3), (10, "2015-12-14", 1, d(70), 1),
+        (20, "2015-11-16", 1, d(80), 1), (30, "2015-12-07", 1, d(25), 1), (40, "2015-12-07", 1, d(15), 1),
+        (49, "2015-12-07", 1, d(500), 1), (144, "2015-12-07", 1, d(20), 2)]
+
+
+def test_channel_conversion(tables):
+    rows = channel_conversion(tables, END).collect()
+    assert len(rows) == 7 * len(tables_settings().channel_codes)
+    assert sorted((r.member_source, r.mydate.day, r.new_members, r.buying_members) for r in rows if r.new_members) == [
+        ("02", 9, 1, 1), ("03", 13, 1, 1), ("08", 7, 1, 1), ("08", 9, 1, 0)]
+    assert not any(r.buying_members for r in rows if not r.new_members)
+
+
+def test_tenant_totals_count_each_shop_once(tables):
+    assert sorted(tuple(r) for r in tenant_mall_totals(tables, END).collect()) == [
+        ("A", 2, 2, d(270), d(90), d(350), 2, 5, 6), ("B", 2, 0, d(80), d(0), d(80), 1, 0, 1)]
+
+
 def tables_settings():
     from mallpulse.config import DEFAULT_SETTINGS
     return DEFAULT_SETTINGS

@@ -3,8 +3,9 @@
 Every tree halves the vectors again and again by random directions at the median, until a leaf holds
 a few hundred. Directions and medians are fitted on a bounded sample; all vectors are then sorted into
 the leaves of all trees. A query walks the whole forest with one priority queue that always takes up
-the branch, of whichever tree, that it missed by the least, until enough leaves are collected. The
-leaves' vectors are compared with it exactly.
+the branch, of whichever tree, that it missed by the least, until enough leaves are collected: a fixed
+share of the forest, since a fixed number would be an ever smaller part of a growing table. The leaves'
+vectors are compared with it exactly.
 
 Equal vectors are indexed once. Since ties go to the smaller id, only the smallest ids of equal
 vectors can be among a query's neighbours.
@@ -26,7 +27,10 @@ from mallpulse.llm.storage import read_table, stored
 #: Vectors that the directions and medians are fitted on, at most (64 MB of 64 components).
 SAMPLE = 250_000
 
-TREES, LEAF_VECTORS, LEAVES_PER_QUERY = 16, 256, 180
+TREES, LEAF_VECTORS = 16, 256
+
+#: A query reads this share of all leaves, and at least so many. Both are the same for 256 leaves a tree.
+LEAF_SHARE, LEAVES_PER_QUERY = 180 / 4096, 180
 
 
 class Forest:
@@ -59,6 +63,10 @@ class Forest:
             found[:, tree] = (tree << self.depth) + node - (2**self.depth - 1)
         return found
 
+    def leaves_to_read(self, share: float, least: int) -> int:
+        """How many leaves a query needs for its share of the forest."""
+        return max(least, int(np.ceil(share * (len(self.cuts) << self.depth))))
+
     def search(self, vector: np.ndarray, n_leaves: int) -> list[int]:
         """The leaves nearest to a vector over all trees, by the widest gap on the way to them."""
         along, inner = self.directions @ vector, 2**self.depth - 1
@@ -75,7 +83,7 @@ class Forest:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = TREES, leaf_vectors: int = LEAF_VECTORS,
-                       leaves_per_query: int = LEAVES_PER_QUERY, sample: int = SAMPLE) -> DataFrame:
+                       leaves_per_query: int = LEAVES_PER_QUERY, sample: int = SAMPLE, leaf_share: float = LEAF_SHARE) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: up to ``k`` nearest vectors of every query, nearest first.
 
     Both tables need ``vec_id`` and ``embedding``; a query's own id is never among its neighbours.
@@ -104,6 +112,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
     depth = max(0, int(np.ceil(np.log2(max(1, min(n, sample)) / leaf_vectors))))
     depth = 0 if n <= leaf_vectors * 8 else depth
     forest = Forest(np.array(drawn.tolist(), np.float32).reshape(-1, sizes["n"]), depth, trees if depth else 1)
+    n_leaves = forest.leaves_to_read(leaf_share, leaves_per_query)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,7 +122,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tree
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [shared.value.search(np.asarray(v, np.float32), leaves_per_query) for v in batch["embedding"]]
+            leaves = [shared.value.search(np.asarray(v, np.float32), n_leaves) for v in batch["embedding"]]
             yield pd.DataFrame({"leaf": leaves, "query": batch["vector"], "ids": None, "embedding": batch["embedding"]})
 
     def reranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from mallpulse.llm.vector_forest import nearest_neighbours
+from mallpulse.llm.vector_forest import LEAF_SHARE, LEAF_VECTORS, LEAVES_PER_QUERY, SAMPLE, TREES, Forest, nearest_neighbours
 
 
 def brute_force(rows, query, k):
@@ -33,3 +33,27 @@ def test_recall_and_exact_scores(spark, n):
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert nearest_neighbours(empty, empty).count() == 0
+
+
+def test_recall_holds_with_many_leaves(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((12_000, 32)).astype(np.float32))]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(4)
+    got = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id % 200 = 0"), leaf_vectors=8).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    table = np.array([v for _, v in rows])
+    nearest = {q: set(np.argsort(((table - table[q]) ** 2).sum(1))[1:11].tolist()) for q in range(0, 12_000, 200)}
+    assert np.mean([len(got[q] & nearest[q]) / 10 for q in nearest]) >= 0.9
+
+
+@pytest.mark.parametrize("n", [51_000, 260_000])
+def test_recall_without_structure(n):
+    rng = np.random.default_rng(n)
+    table = rng.standard_normal((n, 64)).astype(np.float32)
+    forest = Forest(table[:SAMPLE], int(np.ceil(np.log2(min(n, SAMPLE) / LEAF_VECTORS))), TREES)
+    leaves, hits = forest.leaves(table), []
+    for query in table[:60]:
+        nearest = np.argsort(((table - query) ** 2).sum(1))[1:11]
+        hits.append(np.isin(leaves[nearest], forest.search(query, forest.leaves_to_read(LEAF_SHARE, LEAVES_PER_QUERY))).any(1).mean())
+    assert np.mean(hits) >= 0.9

@@ -20,7 +20,7 @@ from mallpulse.llm.storage import read_table, stored
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents whose text is in none of the languages that the documents name."""
     return keep_known_languages(docs)
 
 

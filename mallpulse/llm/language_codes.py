@@ -4,7 +4,8 @@ Every language has a codeword of bits that differ in many places from the others
 classifier per bit looks at a text's byte trigrams and tells the languages whose bit is set from
 the rest. Decoding adds up, for each language, how badly the classifiers disagree with its
 codeword, each weighted by how well it separates its two sides; the nearest codeword wins. A few
-wrong bits therefore do no harm, and a close runner-up marks an ambiguous text.
+wrong bits therefore do no harm, and a close runner-up marks an ambiguous text. A text that even the
+nearest codeword hardly agrees with is in none of the languages, or no language at all.
 
 The classifiers are naive Bayes models. Spark adds up the trigrams of all training texts per
 language, so nothing is sampled and only one row of counts per language reaches the driver.
@@ -30,6 +31,9 @@ EVIDENCE = 40
 #: A text is ambiguous if its language scores less than this.
 CLEAR = 0.6
 
+#: A text is in a known language if it agrees with its codeword at least so much, where 1 is usual for the language.
+KNOWN = 0.3
+
 LETTER_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 
 
@@ -59,23 +63,35 @@ class LanguageModel:
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages, self.code = languages, codewords(len(languages))
         share = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
-        sides = [np.stack([share[self.code[:, bit] == side].mean(0) if (self.code[:, bit] == side).any() else share.mean(0) for side in (1, -1)])
+        sides = [np.stack([share[self.code[:, bit] == side].mean(0) if (self.code[:, bit] == side).any() else np.full(FEATURES, 1 / FEATURES) for side in (1, -1)])
                  for bit in range(self.code.shape[1])]
         self.weights = np.stack([np.log(one / other) for one, other in sides], 1).astype(np.float32)
         reliability = np.array([((one - other) * np.log(one / other)).sum() for one, other in sides])
         self.reliability = reliability / max(reliability.sum(), 1e-9)
+        self.usual = (self.code * (share @ self.weights)) @ self.reliability
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and how clear the choice is, from 0 to 1."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
+        return self.decode(text)[:2]
+
+    def decode(self, text: str | None) -> tuple[str, float, bool]:
+        """The language of a text, how clear the choice is, and whether the text is in a known language.
+
+        If no language was learned, any text with a letter may be in one and counts as known.
+        """
+        if not text or not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0, False
+        if not self.languages:
+            return UNKNOWN, 0.0, True
         counts = trigram_counts(text)
         n = max(1, counts.sum())
-        bits = counts @ self.weights / n * min(n, EVIDENCE)
+        each = counts @ self.weights / n
+        bits = each * min(n, EVIDENCE)
         loss = np.logaddexp(0, -self.code * bits) @ self.reliability * self.code.shape[1]
         chance = np.exp(loss.min() - loss)
         best = int(loss.argmin())
-        return self.languages[best], float(chance[best] / chance.sum())
+        known = self.languages[best] != UNKNOWN and self.code[best] * each @ self.reliability >= KNOWN * self.usual[best]
+        return self.languages[best], float(chance[best] / chance.sum()), bool(known)
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -101,15 +117,15 @@ def train(docs: DataFrame) -> LanguageModel:
 
 
 def language(text: str | Column, model: LanguageModel) -> Column:
-    """``(lang, score, ambiguous)`` of a text column.
+    """``(lang, score, known, ambiguous)`` of a text column.
 
-    A text that is null or has no letter is ``und`` with score 0, and not ambiguous.
+    A text that is null or has no letter is ``und`` with score 0, and neither known nor ambiguous.
     """
 
-    @F.pandas_udf("lang string, score double, ambiguous boolean")
+    @F.pandas_udf("lang string, score double, known boolean, ambiguous boolean")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame([model.predict(t) for t in batch], columns=["lang", "score"]).astype({"lang": object, "score": float})
+            found = pd.DataFrame([model.decode(t) for t in batch], columns=["lang", "score", "known"]).astype({"lang": object, "score": float, "known": bool})
             yield found.assign(ambiguous=(found["score"] < CLEAR) & (found["lang"] != UNKNOWN))
 
     return predicted(text)
@@ -121,9 +137,12 @@ def held_out(doc_id: str | Column) -> Column:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop the documents without text in any language; all columns stay as they are."""
-    model = train(docs.where(~held_out("doc_id")))
-    return docs.where(language("text", model)["lang"] != UNKNOWN)
+    """Drop the documents whose text is in none of the languages that ``docs`` names; all columns stay as they are.
+
+    All documents are learned from, so that a rare language isn't missed. If none names its
+    language, all texts with letters stay.
+    """
+    return docs.where(language("text", train(docs))["known"])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

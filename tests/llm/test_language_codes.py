@@ -1,9 +1,10 @@
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from mallpulse.llm.language_codes import codewords, document_languages, keep_known_languages, language, train
+from mallpulse.llm.language_codes import codewords, document_languages, held_out, keep_known_languages, language, train
 
 
 def test_codewords_differ_in_many_bits():
@@ -29,3 +30,27 @@ def test_odd_texts_and_tables(spark):
     assert {r["doc_id"] for r in keep_known_languages(docs).collect()} == {1, 2, 6} and keep_known_languages(docs).columns == docs.columns
     none = train(docs.where("false"))
     assert none.predict("some text") == ("und", 0.0)
+
+
+def test_only_text_in_a_known_language_is_kept(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    clean = [r["text"] for r in docs.where(held_out("doc_id")).collect()]
+    model = train(docs.where(~held_out("doc_id")))
+    share = lambda texts: sum(model.decode(t)[2] for t in texts) / len(texts)
+    assert share(clean) >= 0.999 and share([" ".join(t.split()[:4]) for t in clean]) >= 0.99
+
+    # Made-up junk: random letters and digits.
+    rng = random.Random(6)
+    junk = [" ".join("".join(rng.choice(signs) for _ in range(rng.randint(2, 12))) for _ in range(60)) for signs in ("abcdefghijklmnopqrstuvwxyz", "0123456789abcdef") for _ in range(50)]
+    assert share(junk) <= 0.05
+    without_german = train(docs.where("lang != 'de'"))
+    german = [r["text"] for r in docs.where("lang = 'de'").collect()]
+    assert sum(without_german.decode(t)[2] for t in german) <= 0.1 * len(german)
+    added = docs.union(spark.createDataFrame([(10**9 + n, text, None) for n, text in enumerate(junk)], docs.schema))
+    kept = keep_known_languages(added)
+    assert kept.where("doc_id >= 1000000000").count() <= 5 and kept.where("doc_id < 1000000000").count() >= 0.999 * docs.count()
+
+
+def test_texts_stay_if_no_document_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", None), (2, "12 ?!", None), (3, None, None)], "doc_id int, text string, lang string")
+    assert [r["doc_id"] for r in keep_known_languages(docs).collect()] == [1]

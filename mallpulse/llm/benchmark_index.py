@@ -159,12 +159,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
     """Match every document against every benchmark item.
 
     Reads ``doc_id`` and ``text``, and ``item_id`` and ``text``; other columns are ignored. Items
-    without words match nothing; items that share an id count as one. Every document has its row,
-    also without id or text; repeated documents may share one if the benchmark takes several slices.
+    without words match nothing; items that share an id count as one. Every row of
+    ``docs`` has its own in the result, also repeated ones and those without id or text.
     """
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item"), "text")
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices, found = n_bytes // SLICE_BYTES + 1, None
+    if slices > 1:  # a stored number per row, by which the slices' findings are put together
+        numbered = stored(docs.select(F.col("doc_id").cast("bigint").alias("own_id"), "text", F.monotonically_increasing_id().alias("doc_id")), "numbered")
+        docs = numbered.select("doc_id", "text")
     for n in range(slices):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == n).collect()
         part = [(item, words_of(text or "")) for item, text in part]
@@ -173,11 +176,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
         found = matches if found is None else found.unionByName(matches)
     if slices == 1:
         return found.drop("hit_ranges")
-    merged = found.groupBy("doc_id", "n_words").agg(
+    merged = found.groupBy("doc_id").agg(
+        F.any_value("n_words").alias("n_words"),
         F.flatten(F.collect_list("hit_ranges")).alias("hit_ranges"),
         *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")))
-    return merged.withColumn("n_hit", F.pandas_udf(covered_words, "bigint")("hit_ranges")).select(
-        "doc_id", "n_words", "n_hit", "items", F.array_except("near_items", "items").alias("near_items"))
+    merged = merged.withColumn("n_hit", F.pandas_udf(covered_words, "bigint")("hit_ranges"))
+    return merged.join(numbered.select("doc_id", "own_id"), "doc_id").select(
+        F.col("own_id").alias("doc_id"), "n_words", "n_hit", "items", F.array_except("near_items", "items").alias("near_items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

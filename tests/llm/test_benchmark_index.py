@@ -55,3 +55,13 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id int, text string"), spark.createDataFrame([], "item_id int, text string")
     assert benchmark_matches(docs, items).count() == 0
     assert benchmark_matches(spark.createDataFrame([(1, "a b")], docs.schema), items).first()["n_words"] == 2
+
+
+def test_every_row_stays_however_large_the_benchmark(spark, monkeypatch):
+    items = [(n, " ".join(f"word{n}x{k}" for k in range(10))) for n in range(8)]
+    docs = [(1, items[0][1]), (1, items[0][1]), (None, items[1][1]), (None, items[2][1]), (None, None), (2, "other words")]
+    frames = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    expected = sorted([("1", 10, ["0"]), ("1", 10, ["0"]), ("None", 10, ["1"]), ("None", 10, ["2"]), ("None", 0, []), ("2", 0, [])])
+    for slice_bytes in (8_000_000, 300):
+        monkeypatch.setattr(benchmark_index, "SLICE_BYTES", slice_bytes)
+        assert sorted((str(r["doc_id"]), r["n_hit"], list(r["items"])) for r in benchmark_matches(*frames).collect()) == expected

@@ -5,7 +5,7 @@ similarity of at least 0.8. Every run of the join splits the sets into buckets b
 each set samples from itself, which similar sets mostly sample alike, and splits a bucket again by
 another sampled shingle while it is large. The sets of a small bucket are all compared with each
 other, exactly. One run finds a linked pair with the probability that its sets chose the same
-path; runs are repeated until the target recall.
+path; runs are repeated until the target recall, also for pairs on the longest paths.
 
 Equal sets are joined once and weighted. A pair that met in an earlier run is not counted again:
 every set carries its buckets of all runs. Buckets return sums and spanning links, never pairs.
@@ -39,10 +39,16 @@ FIRST_STEPS, MOST_STEPS, SMALL = 2, 4, 64
 #: A bucket that stays large at the end of its path is compared in blocks of so many sets.
 BLOCK = 256
 
-RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY ** FIRST_STEPS)) + 2
 
-#: Odd multipliers that order the shingles differently for every run and step.
-MIXERS = np.random.default_rng(8).integers(0, 2**63, RUNS * MOST_STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def runs_for(threshold: float) -> int:
+    """Runs after which a pair at the threshold has met with the target recall, even if all its buckets were large."""
+    missed = 1 - threshold ** MOST_STEPS
+    return math.ceil(math.log(1 - RECALL) / math.log(missed)) if missed > 0 else 1
+
+
+def mixers(runs: int) -> np.ndarray:
+    """Odd multipliers that order the shingles differently for every run and step."""
+    return np.random.default_rng(8).integers(0, 2**63, runs * MOST_STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 @lru_cache(maxsize=1)
@@ -64,9 +70,9 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def chosen_shingles(found: np.ndarray) -> np.ndarray:
+def chosen_shingles(found: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """For every run and step, the shingle that the set samples: the least one in that step's order."""
-    return np.array([(found * mixer).min() for mixer in MIXERS]).view(np.int64)
+    return np.array([(found * mixer).min() for mixer in orders]).view(np.int64)
 
 
 def set_id(found: np.ndarray) -> str | None:
@@ -122,10 +128,10 @@ def compare_bucket(bucket: pd.DataFrame, run: int, threshold: float) -> pd.DataF
     return pd.DataFrame({"set_id": ids, "links": linked @ bucket["copies"].to_numpy(), "spans": ids[part]})[linked.any(1)]
 
 
-def sampled_paths(sets: DataFrame) -> DataFrame:
+def sampled_paths(sets: DataFrame, runs: int) -> DataFrame:
     """``(set_id, run, path, size)``: the bucket of at least two sets that each set ends up in, per run."""
     step = lambda n: F.element_at("steps", n)
-    live = sets.select("set_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("chosen", r * MOST_STEPS + 1, MOST_STEPS))).alias("run", "steps"))
+    live = sets.select("set_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.slice("chosen", r * MOST_STEPS + 1, MOST_STEPS))).alias("run", "steps"))
     live = live.withColumn("path", F.xxhash64("run", *(step(n + 1) for n in range(FIRST_STEPS))))
     ended = None
     for depth in range(FIRST_STEPS, MOST_STEPS + 1):
@@ -144,12 +150,15 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     ``class_id`` is the smallest ``doc_id`` among the texts connected by links, and ``n_links`` the
     number of other rows linked to this one, exact copies included. Reads ``doc_id`` and ``text``;
     other columns are ignored. A text without words is linked to nothing and its class is its own
-    id. Texts of fewer than five words are alike only if their words are the same.
+    id. Texts of fewer than five words are alike only if their words are the same. A lower
+    threshold takes more runs: 9 at 0.8, 72 at 0.5.
     """
+    runs = runs_for(threshold)
+    orders = mixers(runs)
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(set_id(found), chosen_shingles(found) if len(found) else None) for found in map(shingles, batch["text"])]
+            rows = [(set_id(found), chosen_shingles(found, orders) if len(found) else None) for found in map(shingles, batch["text"])]
             yield batch[["doc_id", "digest"]].assign(set_id=[r[0] for r in rows], chosen=[r[1] for r in rows])
 
     def with_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,14 +176,14 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     sets = stored(sets, "sets")
 
     # One text of every set that shares a bucket, with its buckets of all runs (0: none).
-    places = sampled_paths(sets).groupBy("set_id").agg(F.map_from_entries(F.collect_list(F.struct("run", F.struct("path", "size")))).alias("places"))
+    places = sampled_paths(sets, runs).groupBy("set_id").agg(F.map_from_entries(F.collect_list(F.struct("run", F.struct("path", "size")))).alias("places"))
     wanted = places.join(sets, "set_id").select("set_id", "copies", "places", F.col("first.doc_id").alias("first_id"), F.col("first.digest").alias("digest"))
     chosen = (texts.join(wanted, (texts["digest"] == wanted["digest"]) & texts["doc_id"].eqNullSafe(wanted["first_id"]))
               .select("set_id", "copies", "places", "text").dropDuplicates(["set_id"]))
     chosen = chosen.mapInPandas(with_shingles, "set_id string, copies bigint, places map<int,struct<path:bigint,size:bigint>>, shingles binary")
 
     # Large buckets are dealt out as pairs of blocks.
-    at = chosen.select("set_id", "copies", "shingles", F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.coalesce(F.try_element_at("places", r)["path"], F.lit(0))).alias("paths"),
+    at = chosen.select("set_id", "copies", "shingles", F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.try_element_at("places", r)["path"], F.lit(0))).alias("paths"),
                        F.explode("places").alias("run", "place"))
     n_blocks = F.ceil(F.col("place.size") / BLOCK).cast("int")
     at = (at.withColumn("own_block", F.when(n_blocks > 1, F.pmod(F.xxhash64("set_id"), n_blocks)).otherwise(0).cast("int"))

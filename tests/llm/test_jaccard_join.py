@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from mallpulse.llm.jaccard_join import keep_one_per_class, near_duplicates
 
 
@@ -42,6 +44,20 @@ def test_join_equals_all_pairs(spark):
     assert sum(n for _, n in got.values()) >= 0.99 * sum(n for _, n in expected.values())
 
 
+@pytest.mark.parametrize(("threshold", "own_words"), [(0.8, 10), (0.5, 40)])
+def test_recall_in_large_buckets(spark, threshold, own_words):
+    """Every group shares a passage of 80 shingles, and all its pairs lie exactly at the threshold."""
+    rng = random.Random(7)
+    prose = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows, groups, size = [], 24, 120
+    for _ in range(groups):
+        passage = prose(84)
+        rows += [(len(rows) + n, " ".join(passage + prose(own_words))) for n in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(4)
+    found = sum(r["n_links"] for r in near_duplicates(docs, threshold).collect())
+    assert 0.985 * groups * size * (size - 1) <= found <= groups * size * (size - 1)
+
+
 def test_repeated_and_missing_ids_and_no_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, text, "x"), (None, text, "x"), (None, None, "x"), (3, None, "x")], "doc_id int, text string, lang string")

@@ -147,7 +147,7 @@ def sampled_paths(sets: DataFrame, runs: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for every row of ``docs``.
 
-    ``class_id`` is the smallest ``doc_id`` among the texts connected by links, and ``n_links`` the
+    ``class_id`` is the smallest ``doc_id`` among the texts connected by links, nulls aside, and ``n_links`` the
     number of other rows linked to this one, exact copies included. Reads ``doc_id`` and ``text``;
     other columns are ignored. A text without words is linked to nothing and its class is its own
     id. Texts of fewer than five words are alike only if their words are the same. A lower
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("digest"))
     members = stored(texts.mapInPandas(sampled, "doc_id bigint, digest bigint, set_id string, chosen array<bigint>"), "shingled")
     sets = members.where("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "digest")).alias("first"), F.any_value("chosen").alias("chosen"))
+        F.count("*").alias("copies"), F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "digest")).alias("first"), F.any_value("chosen").alias("chosen"))
     sets = stored(sets, "sets")
 
     # One text of every set that shares a bucket, with its buckets of all runs (0: none).
@@ -194,9 +194,9 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame
 
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("set_id", "spans"))
-    rooted = (sets.select("set_id", "copies", F.col("first.doc_id").alias("first_id")).join(links, "set_id", "left")
+    rooted = (sets.select("set_id", "copies", "least_id").join(links, "set_id", "left")
               .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    classes = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
     judged = rooted.join(classes, "root").select("set_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return members.join(judged, "set_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 

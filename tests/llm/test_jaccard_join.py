@@ -63,5 +63,5 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, text, "x"), (None, text, "x"), (None, None, "x"), (3, None, "x")], "doc_id int, text string, lang string")
     assert sorted((r["doc_id"], r["n_links"]) for r in near_duplicates(docs).collect() if r["doc_id"]) == [(1, 3), (1, 3), (2, 3), (3, 0)]
     kept = keep_one_per_class(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} >= {1, 3, None}
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 3, None}
     assert near_duplicates(docs.where("false")).count() == 0

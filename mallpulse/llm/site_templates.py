@@ -3,8 +3,9 @@
 A site repeats its menus, boxes and notices on page after page. Every element's subtree is hashed,
 Spark counts on how many different pages of a host each subtree stands, and those that recur are
 deleted before the text is taken. Elements whose tag or class already says that they are not the
-article go in any case. Paragraphs and headings of a marked article always stay, since texts are
-quoted and republished within a site too.
+article go in any case. Texts are quoted and republished within a site too. Paragraphs and headings
+of a marked article therefore always stay, whatever stands around them, and a template has to recur
+on a share of the site's pages.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from mallpulse.llm.storage import read_table, stored
 from mallpulse.llm.url_rules import url_host
 
-#: A subtree on at least so many different pages of a host belongs to its template.
-MIN_PAGES = 5
+#: A subtree on at least so many different pages of a host, and on this share of them, belongs to its template.
+MIN_PAGES, MIN_SHARE = 5, 0.1
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -43,21 +44,21 @@ SELF_CLOSING = {"p": PROSE | {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt
 class Element:
     """An open element: where its text blocks start, and what its subtree holds so far."""
 
-    def __init__(self, tag: str, start: int, kept: bool, in_article: bool):
-        self.tag, self.start, self.kept, self.in_article, self.parts = tag, start, kept, in_article, [tag]
+    def __init__(self, tag: str, start: int, kept: bool, in_article: bool, protected: bool):
+        self.tag, self.start, self.kept, self.in_article, self.protected, self.parts = tag, start, kept, in_article, protected, [tag]
 
 
-def parse_page(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
+def parse_page(html: str) -> tuple[list[tuple[str, bool, bool, bool]], list[tuple[int, int, int]]]:
     """Split a page into text blocks and hash its elements.
 
-    Returns blocks as (text, kept, inside an article) and, for every element that a template may
-    own, (hash of its subtree, first block, end block).
+    Returns blocks as (text, kept, inside an article, inside a paragraph or heading of one) and, for
+    every element that a template may own, (hash of its subtree, first block, end block).
     """
-    blocks, elements, words, stack, at = [], [], [], [Element("", 0, True, False)], 0
+    blocks, elements, words, stack, at = [], [], [], [Element("", 0, True, False, False)], 0
 
     def end_block() -> None:
         if text := " ".join("".join(words).split()):
-            blocks.append((text, stack[-1].kept, stack[-1].in_article))
+            blocks.append((text, stack[-1].kept, stack[-1].in_article, stack[-1].protected))
             stack[-1].parts.append(text)
         words.clear()
 
@@ -66,7 +67,7 @@ def parse_page(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int,
         element = stack.pop()
         digest = blake2b("\0".join(element.parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
         stack[-1].parts.append(digest.hex())
-        if len(blocks) > element.start and element.tag not in ("html", "body", "main", "article") and not (element.in_article and element.tag in PROSE):
+        if len(blocks) > element.start and element.tag not in ("html", "body", "main", "article") and not element.protected:
             elements.append((int.from_bytes(digest, "big", signed=True), element.start, len(blocks)))
 
     for match in MARKUP.finditer(html):
@@ -88,7 +89,7 @@ def parse_page(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int,
             names = {w for found in NAMES.findall(match["more"]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
             article = above.in_article or tag in ("article", "main")
             kept = above.kept and tag not in NOT_ARTICLE and not (tag == "header" and not article) and not (tag not in ("html", "body", "main") and names & ASIDES)
-            stack.append(Element(tag, len(blocks), kept, article and kept))
+            stack.append(Element(tag, len(blocks), kept, article and kept, article and kept and (above.protected or tag in PROSE)))
     words.append(unescape(html[at:]))
     while len(stack) > 1:
         close()
@@ -100,12 +101,12 @@ def main_text(html: str, template: set[int]) -> str:
     """The page's article without the subtrees in ``template``; without marked articles, all kept text."""
     blocks, elements = parse_page(html)
     gone = {n for digest, start, end in elements if digest in template for n in range(start, end)}
-    left = [(text, article) for n, (text, kept, article) in enumerate(blocks) if kept and n not in gone]
+    left = [(text, article) for n, (text, kept, article, protected) in enumerate(blocks) if kept and (protected or n not in gone)]
     articles = [text for text, article in left if article]
     return " ".join(articles or [text for text, _ in left])
 
 
-def extract_pages(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_pages(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``(page_id, url, text)`` with the main text of every page.
 
     Reads ``page_id``, ``url`` and ``html``; other columns are ignored. Null html counts as empty
@@ -116,8 +117,9 @@ def extract_pages(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(host, content, digest) for host, content, html in batch.itertuples(index=False)
-                    for digest in {e[0] for e in parse_page(html)[1]}]
-            yield pd.DataFrame(rows, columns=["host", "content", "subtree"])
+                    for digest in [None, *{e[0] for e in parse_page(html)[1]}]]  # None: the page itself
+            hosts, contents, digests = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pd.DataFrame({"host": hosts, "content": contents, "subtree": pd.array(digests, "Int64")})
 
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -128,7 +130,9 @@ def extract_pages(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
         {"host": url_host("url"), "content": F.unhex(F.md5("html"))})
     subtrees = stored(keyed.select("host", "content", "html").mapInPandas(hashed, "host string, content binary, subtree bigint"), "subtrees")
-    recurring = subtrees.distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    sizes = subtrees.where("subtree is null").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = subtrees.where("subtree is not null").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    recurring = recurring.join(sizes, "host").where(F.col("count") >= min_share * F.col("pages")).select("host", "subtree")
     templates = subtrees.join(recurring, ["host", "subtree"]).groupBy("host", "content").agg(F.collect_set("subtree").alias("template"))
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     return keyed.join(templates, ["host", "content"], "left").select("page_id", "url", "html", "template").mapInPandas(extracted, schema)

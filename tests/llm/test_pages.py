@@ -55,3 +55,12 @@ def test_template_is_removed_per_host(spark):
     got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(pages, "page_id int, url string, html string, text string")).collect()}
     assert got == {**{n: f"Story {n}" for n in range(6)}, 10: "Read our rules. Story 1", 11: "", 12: "", **{20 + n: "Read our rules. Story 7" for n in range(8)}}
     assert extract_pages(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+
+
+def test_republished_texts_stay(spark):
+    body = "<div><section><p>The whole story.</p><ul><li><p>And a point.</p></ul></section></div>"
+    pages = [(n, f"http://news.org/{n}", f"<article><h1>Title {n}</h1>{body}</article>") for n in range(6)]
+    notice = "<div>Read our rules.</div>"
+    pages += [(100 + n, f"http://plain.org/{n}", f"<body>{notice}<div>Page {n}</div>" + "<div>Old story.</div>" * (n < 5)) for n in range(60)]
+    got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert got == {**{n: f"Title {n} The whole story. And a point." for n in range(6)}, **{100 + n: f"Page {n}" + " Old story." * (n < 5) for n in range(60)}}

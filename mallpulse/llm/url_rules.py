@@ -40,14 +40,29 @@ def plain_form(url: str | Column) -> Column:
     return F.concat(url_host(url), F.regexp_replace(url_path(url), "/+$", ""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "^/", ""), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda so_far, step: (
+        F.when(step == "..", F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))).when(step == ".", so_far).otherwise(F.concat(so_far, F.array(step)))))
+    return F.concat(F.lit("/"), F.array_join(taken, "/"))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(url, target)`` for the canonical links and refresh redirects that the pages declare."""
+    """``(url, target)`` for the canonical links and refresh redirects that the pages declare.
+
+    Relative targets are resolved against the page's own address. Targets that are no web address,
+    such as ``mailto:``, and relative ones of pages without a host are left out.
+    """
     tags = F.filter(F.regexp_extract_all("html", F.lit(LINK_TAG), F.lit(0)), lambda tag: tag.rlike(CANONICAL) | tag.rlike(REFRESH))
     links = pages.select("url", F.explode(F.transform(tags, lambda tag: F.regexp_extract(tag, TARGET, 1))).alias("target"))
-    scheme = F.regexp_extract("url", "^([^:/]+:)", 1)
-    absolute = (F.when(F.col("target").startswith("//"), F.concat(scheme, "target"))
-                .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("//"), url_host("url"), "target"))
-                .when(F.col("target").contains("://"), F.col("target")))
+    target, scheme = F.col("target"), F.regexp_extract("url", "^([^:/]+:)", 1)
+    path, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "[?#].*$", 0)
+    folder = F.concat(F.regexp_extract(url_path("url"), "^(.*)/", 1), F.lit("/"))
+    resolved = F.when(path == "", url_path("url")).otherwise(without_dots(F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))))
+    absolute = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+                .when(target.startswith("//"), F.concat(scheme, target))
+                .when(url_host("url") != "", F.concat(scheme, F.lit("//"), url_host("url"), resolved, rest)))
     return links.select("url", absolute.alias("target")).where("target is not null")
 
 

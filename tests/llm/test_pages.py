@@ -2,7 +2,7 @@ import random
 
 from mallpulse.llm.components import connected_components
 from mallpulse.llm.site_templates import extract_pages, main_text
-from mallpulse.llm.url_rules import SECTION_RULES, judge_pages
+from mallpulse.llm.url_rules import SECTION_RULES, judge_pages, page_links
 
 
 def test_components_equal_union_find(spark):
@@ -64,3 +64,20 @@ def test_republished_texts_stay(spark):
     pages += [(100 + n, f"http://plain.org/{n}", f"<body>{notice}<div>Page {n}</div>" + "<div>Old story.</div>" * (n < 5)) for n in range(60)]
     got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
     assert got == {**{n: f"Title {n} The whole story. And a point." for n in range(6)}, **{100 + n: f"Page {n}" + " Old story." * (n < 5) for n in range(60)}}
+
+
+def test_relative_links_reach_their_aliases(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    cases = [("http://a.net/x/y/p?q=/1", "page2.html", "http://a.net/x/y/page2.html"), ("http://a.net/x/y/p", "../es/1?b=../c#d", "http://a.net/x/es/1?b=../c#d"),
+             ("http://a.net", "es/./1", "http://a.net/es/1"), ("http://a.net/x/", "../../../es/..", "http://a.net/"), ("https://A.net/x", "/b/../es/", "https://a.net/es/"),
+             ("http://a.net/x/p", "?page=http://b.org/", "http://a.net/x/p?page=http://b.org/"), ("http://a.net/x", "//b.org/y", "http://b.org/y"),
+             ("http://a.net/x", "http://b.org/y", "http://b.org/y"), ("http://a.net/x", "mailto:someone", None), ("no scheme", "page2.html", None)]
+    for n, (url, target, expected) in enumerate(cases):
+        cases[n] = (n, url, link(target), expected)
+    pages = spark.createDataFrame([c[:3] for c in cases], "page_id int, url string, html string")
+    assert sorted(r["target"] for r in page_links(pages).collect()) == sorted(c[3] for c in cases if c[3])
+
+    pages = [(1, "http://site.net/old/1", link("../es/1")), (2, "http://site.net/es/1", "x"), (3, "http://site.net/old/2", "x"),
+             (4, "http://moved.net/start", '<meta http-equiv="refresh" content="0; url=fr/1">')]
+    verdicts = {r["page_id"]: r["verdict"] for r in judge_pages(spark.createDataFrame(pages, "page_id int, url string, html string"), SECTION_RULES).collect()}
+    assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "block"}

@@ -34,6 +34,9 @@ NOT_DIGITS = re.compile("[^0-9]+")
 
 WINDOW, STRIDE = 64, 32
 
+#: Windows that the tagger reads at once.
+TOGETHER = 256
+
 #: Labelled windows to train on, at most.
 SAMPLE = 3000
 
@@ -132,39 +135,50 @@ def train_tagger(examples: list[tuple[str, list[Span]]], steps: int = 300) -> Ta
     return tagger
 
 
+def stretches(places: list[int]) -> Iterator[list[int]]:
+    """Runs of window starts in which each window touches the one before."""
+    run: list[int] = []
+    for start in places:
+        if run and start > run[-1] + WINDOW:
+            yield run
+            run = []
+        run.append(start)
+    if run:
+        yield run
+
+
+def decoded(scores: np.ndarray, first: int, tagger: Tagger) -> list[Span]:
+    """The spans of the most likely tags of a stretch that starts at ``first``."""
+    found: list[Span] = []
+    for kind, tagged in groupby(enumerate(tagger.best_tags(scores), first), key=lambda t: (t[1] + 1) // 2):
+        if kind:
+            tagged = list(tagged)
+            cuts = [at for n, (at, tag) in enumerate(tagged) if n == 0 or tag % 2 == 1]
+            found += [(KINDS[kind - 1], start, end) for start, end in zip(cuts, [*cuts[1:], tagged[-1][0] + 1], strict=True)]
+    return found
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Spans that the tagger sees in each text."""
+    """Spans that the tagger sees in each text; it reads windows of several texts together."""
     found: list[list[Span]] = [[] for _ in texts]
-    places = [(n, start) for n, text in enumerate(texts) for start in windows_to_read(text)]
     trust = 1.0 + np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])[:, None]
-    stretch, scores, weights, owner, first = 0, np.zeros((0, 0)), np.zeros((0, 1)), -1, 0
-
-    def decode() -> None:
-        if owner < 0:
-            return
-        text = texts[owner]
-        tags, at = tagger.best_tags(scores[:len(text) - first] / weights[:len(text) - first]), first
-        for kind, run in groupby(enumerate(tags), key=lambda t: (t[1] + 1) // 2):
-            run = list(run)
-            starts = [i for i, tag in run if tag % 2 == 1] or [run[0][0]]
-            for start, end in zip([run[0][0], *[s for s in starts if s > run[0][0]]], [*[s for s in starts if s > run[0][0]], run[-1][0] + 1], strict=True):
-                if kind:
-                    found[owner].append((KINDS[kind - 1], at + start, at + end))
-
-    for some in range(0, len(places), 2048):
-        part = places[some:some + 2048]
-        windows = np.array([np.pad(symbols_of(texts[n][s:s + WINDOW]), (0, max(0, s + WINDOW - len(texts[n]))), constant_values=SYMBOLS[" "]) for n, s in part])
-        for (n, start), emitted in zip(part, tagger.emissions(windows), strict=True):
-            if n != owner or start > first + stretch:
-                decode()
-                owner, first, stretch = n, start, 0
-                scores, weights = np.zeros((0, emitted.shape[1])), np.zeros((0, 1))
-            more = start + WINDOW - first - stretch
-            scores, weights = np.pad(scores, ((0, more), (0, 0))), np.pad(weights, ((0, more), (0, 0)))
-            stretch += more
-            scores[-WINDOW:] += emitted * trust
-            weights[-WINDOW:] += trust
-    decode()
+    places = [(n, run, start) for n, text in enumerate(texts) for run in stretches(windows_to_read(text)) for start in run]
+    scores = weights = np.zeros((0, 1))
+    for some in range(0, len(places), TOGETHER):
+        part = places[some:some + TOGETHER]
+        windows = np.full((len(part), WINDOW), SYMBOLS[" "])
+        for row, (n, _, start) in zip(windows, part, strict=True):
+            seen = symbols_of(texts[n][start:start + WINDOW])
+            row[:len(seen)] = seen
+        for (n, run, start), emitted in zip(part, tagger.emissions(windows), strict=True):
+            if start == run[0]:
+                scores, weights = (np.zeros((run[-1] - start + WINDOW, width), np.float32) for width in (emitted.shape[1], 1))
+            at = start - run[0]
+            scores[at:at + WINDOW] += emitted * trust
+            weights[at:at + WINDOW] += trust
+            if start == run[-1]:
+                inside = len(texts[n]) - run[0]
+                found[n] += decoded(scores[:inside] / weights[:inside], run[0], tagger)
     return found
 
 
@@ -178,13 +192,16 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span]
     for text, seen in zip(texts, tagged_spans(texts, tagger) if tagger else [[] for _ in texts], strict=True):
         base = pattern_spans(text)
         spans = list(base)
+        taken = bytearray(len(text) if seen else 0)
+        for _, start, end in base if seen else []:
+            taken[start:end] = b"x" * (end - start)
         for kind, start, end in seen:
             while start < end and not text[start].isalnum() and text[start] not in "+(":
                 start += 1
             while start < end and not text[end - 1].isalnum():
                 end -= 1
             inside = text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum()
-            if start < end and not inside and valid(kind, text[start:end]) and not any(a < end and start < b for _, a, b in spans):
+            if start < end and not inside and valid(kind, text[start:end]) and not any(taken[start:end]):
                 spans.append((kind, start, end))
         results.append((base, sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return results

@@ -26,8 +26,8 @@ class Tagger:
             self.p[way] = drawn(width + hidden, 4 * hidden)
             self.p[way + "_0"] = np.repeat([0.0, 1.0, 0.0, 0.0], hidden)
 
-    def _read(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """The LSTM's outputs over ``x`` (window, place, width) and what its gradient needs."""
+    def _read(self, x: np.ndarray, way: str, training: bool) -> tuple[np.ndarray, list]:
+        """The LSTM's outputs over ``x`` (window, place, width) and, in training, what its gradient needs."""
         n, length, _ = x.shape
         h, c, h_size = np.zeros((n, self.hidden)), np.zeros((n, self.hidden)), self.hidden
         out, kept = np.empty((n, length, h_size)), []
@@ -39,7 +39,8 @@ class Tagger:
             before, c = c, f * c + i * new
             squashed = np.tanh(c)
             out[:, t] = h = o * squashed
-            kept.append((both, i, f, o, new, before, squashed))
+            if training:
+                kept.append((both, i, f, o, new, before, squashed))
         return out, kept
 
     def _read_back(self, d_out: np.ndarray, kept: list, way: str, grads: dict) -> np.ndarray:
@@ -59,12 +60,12 @@ class Tagger:
 
     def emissions(self, windows: np.ndarray) -> np.ndarray:
         """Tag scores of every symbol; ``windows`` holds symbol numbers (window, place)."""
-        return self._forward(windows)[0]
+        return self._forward(windows, training=False)[0]
 
-    def _forward(self, windows: np.ndarray):
+    def _forward(self, windows: np.ndarray, training: bool = True):
         x = self.p["symbol"][windows]
-        right, kept_right = self._read(x, "right")
-        left, kept_left = self._read(x[:, ::-1], "left")
+        right, kept_right = self._read(x, "right", training)
+        left, kept_left = self._read(x[:, ::-1], "left", training)
         seen = np.concatenate([right, left[:, ::-1]], 2)
         return seen @ self.p["emit"] + self.p["emit_0"], seen, kept_right, kept_left
 
@@ -111,12 +112,12 @@ class Tagger:
 
     def best_tags(self, scores: np.ndarray) -> list[int]:
         """The most likely tags of one text of any length, given its tag scores (place, tag)."""
-        best, came = scores[0], []
-        for row in scores[1:]:
+        best, came = scores[0], np.empty(scores.shape, np.int8)
+        for place, row in enumerate(scores[1:], 1):
             reached = best[:, None] + self.p["step"]
-            came.append(reached.argmax(0))
+            came[place] = reached.argmax(0)
             best = reached.max(0) + row
         tags = [int(best.argmax())]
-        for origin in reversed(came):
-            tags.append(int(origin[tags[-1]]))
+        for place in range(len(scores) - 1, 0, -1):
+            tags.append(int(came[place, tags[-1]]))
         return tags[::-1]

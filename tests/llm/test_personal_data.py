@@ -1,5 +1,6 @@
 import random
 import re
+from time import perf_counter
 
 import numpy as np
 
@@ -60,6 +61,16 @@ def test_tagger_adds_unseen_forms_and_leaves_clean_text_alone(spark):
     added = [spans for _, spans in find_spans(numbers, tagger)]
     assert sum(bool(s) and s[0][0] == "phone" for s in added) >= 3
 
+    # Work grows with the length of a text that is all numbers, and copies of a text read alike.
+    long = "12 34 5678, " * 20_000
+    started = perf_counter()
+    once = find_spans([long], tagger)[0]
+    took = perf_counter() - started
+    assert find_spans([numbers[0], long, numbers[0]], tagger) == [([], added[0]), once, ([], added[0])]
+    started = perf_counter()
+    find_spans([long * 5], tagger)
+    assert perf_counter() - started < 15 * took
+
     masked = {r["doc_id"]: r for r in mask_personal_data(docs).collect()}
     assert masked[-1]["text"] is None and masked[-2]["text"] == "" and len(masked) == 602
     assert not any(pattern_spans(r["text"] or "") for r in masked.values()) and any("<email>" in (r["text"] or "") for r in masked.values())

@@ -49,6 +49,11 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
 
 
+def period_end(value: dt.date | str | None) -> dt.date:
+    """The exclusive end of a reporting period: the day given, else the day of the run."""
+    return dt.date.today() if value is None else as_date(value)
+
+
 def as_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value
@@ -139,10 +144,11 @@ class ReportSettings:
 
 DEFAULT_SETTINGS = ReportSettings()
 
-# The week a reporting run covers when none is given: the week of the shop 144 promotion.
-DEFAULT_END = dt.date(2015, 12, 14)
 DEFAULT_DAYS = 7
 
+# Weeks of the whole history are counted so that one of them ends on this Monday.
+WEEK_ANCHOR = dt.date(2015, 12, 14)
+
 # Default history range for backfills: every Monday-ending week of 2015 and 2016.
 DEFAULT_FIRST_END = dt.date(2015, 1, 5)
 DEFAULT_LAST_END = dt.date(2017, 1, 2)

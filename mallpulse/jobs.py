@@ -2,8 +2,8 @@
 
 Every job reads the source tables from ``tables_dir`` (Parquet datasets named after the
 tables), applies the programme's settings and returns the result as a DataFrame. Reporting
-parameters default to the week ending :data:`~mallpulse.config.DEFAULT_END`; pass ``end``,
-``days`` and the other keywords to choose another period.
+parameters default to the seven days before the day of the run; pass ``end``, ``days`` and the
+other keywords to choose another period.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config as C
-from .config import DEFAULT_DAYS, DEFAULT_END, DEFAULT_SETTINGS, ReportSettings, as_date, as_datetime
+from .config import DEFAULT_DAYS, DEFAULT_SETTINGS, WEEK_ANCHOR, ReportSettings, as_date, as_datetime, period_end
 from .operators import dimensions as dims
 from .operators import growth, members, points, sales
 from .plans import approx, backfill, customers, diagnostics, mall_sales, member_growth, publish, tenant
@@ -28,24 +28,24 @@ def _tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
 
 # -- members and growth ------------------------------------------------------------------
 
-def member_growth_report(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def member_growth_report(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily new and all-time members of the six reported channels over the window days."""
-    return member_growth.member_growth_report(_tables(spark, tables_dir), as_date(end), days, settings)
+    return member_growth.member_growth_report(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def daily_growth(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def daily_growth(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per listed channel and window day: sign-ups that day and all-time sign-ups so far."""
     timed = members.with_signup_time(_tables(spark, tables_dir).loyalty_member)
-    return growth.daily_growth(timed, as_date(end), days, settings.channel_codes)
+    return growth.daily_growth(timed, period_end(end), days, settings.channel_codes)
 
 
-def growth_any_source(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+def growth_any_source(spark: SparkSession, tables_dir: str, end=None,
                       days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily and all-time sign-ups for every code present, listed or not."""
     timed = members.with_signup_time(_tables(spark, tables_dir).loyalty_member)
-    return growth.growth_any_source(timed, as_date(end), days)
+    return growth.growth_any_source(timed, period_end(end), days)
 
 
 def growth_full_history(spark: SparkSession, tables_dir: str, channel: str = "08") -> DataFrame:
@@ -112,10 +112,10 @@ def contract_type_labels(spark: SparkSession, tables_dir: str,
 
 # -- sales -------------------------------------------------------------------------------
 
-def eligible_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS) -> DataFrame:
+def eligible_sales(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS) -> DataFrame:
     """Counted sales of the window: positive invoices by members who are not frozen."""
     t = _tables(spark, tables_dir)
-    end = as_date(end)
+    end = period_end(end)
     return sales.eligible_sales(t.purchase, t.members, end - dt.timedelta(days=days), end)
 
 
@@ -126,29 +126,29 @@ def correction_sales(spark: SparkSession, tables_dir: str,
     return sales.correction_sales(t.purchase, t.members, settings.corrections)
 
 
-def corrected_history(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_END,
+def corrected_history(spark: SparkSession, tables_dir: str, cutoff=None,
                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct counted sales before ``cutoff`` with the correction sales added."""
     t = _tables(spark, tables_dir)
     small = t.is_small("loyalty_member")
-    return sales.corrected_history(t.purchase, t.members if small else t.loyalty_member, as_datetime(cutoff),
+    return sales.corrected_history(t.purchase, t.members if small else t.loyalty_member, as_datetime(cutoff or period_end(None)),
                                    settings.corrections, member_is_small=small)
 
 
-def shop_period_kpis(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def shop_period_kpis(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                      settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per shop: buyers, spend and transactions before, in and up to the end of the period."""
-    return tenant.shop_period_kpis(_tables(spark, tables_dir), as_date(end), days, settings)
+    return tenant.shop_period_kpis(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS) -> DataFrame:
+def point_issues(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS) -> DataFrame:
     """Points credited in the window to members who are not frozen."""
     t = _tables(spark, tables_dir)
-    end = as_date(end)
+    end = period_end(end)
     return points.point_issues(t.point_issue, t.members, end - dt.timedelta(days=days), end)
 
 
-def duplicate_point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+def duplicate_point_issues(spark: SparkSession, tables_dir: str, end=None,
                            days: int = DEFAULT_DAYS) -> DataFrame:
     """Sales ids credited more than once in the window's point rows."""
     return points.duplicate_point_issues(point_issues(spark, tables_dir, end, days))
@@ -156,41 +156,41 @@ def duplicate_point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END
 
 # -- mall sales --------------------------------------------------------------------------
 
-def cumulative_purchasers(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+def cumulative_purchasers(spark: SparkSession, tables_dir: str, end=None,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """All-time distinct buyers per mall name before ``end``."""
-    return mall_sales.cumulative_purchasers(_tables(spark, tables_dir), as_date(end), settings)
+    return mall_sales.cumulative_purchasers(_tables(spark, tables_dir), period_end(end), settings)
 
 
-def mall_kpis(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def mall_kpis(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
               settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name: window buyers, spend, transactions and average spend."""
-    return mall_sales.mall_kpis(_tables(spark, tables_dir), as_date(end), days, settings)
+    return mall_sales.mall_kpis(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def mall_points(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def mall_points(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                 settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name: points credited in the window on the window's counted sales."""
-    return mall_sales.mall_points(_tables(spark, tables_dir), as_date(end), days, settings)
+    return mall_sales.mall_points(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def mall_sales_report(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def mall_sales_report(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The weekly mall sales report."""
-    return mall_sales.mall_sales_report(_tables(spark, tables_dir), as_date(end), days, settings)
+    return mall_sales.mall_sales_report(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def mall_sales_real_malls(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def mall_sales_real_malls(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The mall sales report over real shopping malls only."""
-    return mall_sales.mall_sales_report(_tables(spark, tables_dir), as_date(end), days, settings,
+    return mall_sales.mall_sales_report(_tables(spark, tables_dir), period_end(end), days, settings,
                                         real_malls_only=True)
 
 
-def mall_sales_report_custom_period(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = 30,
+def mall_sales_report_custom_period(spark: SparkSession, tables_dir: str, end=None, days: int = 30,
                                     settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The mall sales report for a period of any length (30 days by default)."""
-    return mall_sales.mall_sales_report(_tables(spark, tables_dir), as_date(end), days, settings)
+    return mall_sales.mall_sales_report(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
 # -- tenants -----------------------------------------------------------------------------
@@ -202,7 +202,7 @@ def _history(spark: SparkSession, history_dir: str | None) -> DataFrame | None:
     return LoyaltyTables.from_frames(spark, {"purchase": spark.read.parquet(history_dir)}).purchase
 
 
-def tenant_report(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def tenant_report(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                   settings: ReportSettings = DEFAULT_SETTINGS, history_dir: str | None = None) -> DataFrame:
     """The weekly tenant report.
 
@@ -210,20 +210,20 @@ def tenant_report(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: i
     ``streaming_purchase_dedup``); its history figures are then read from it without
     de-duplicating the whole sales table.
     """
-    return tenant.tenant_report(_tables(spark, tables_dir), as_date(end), days, settings,
+    return tenant.tenant_report(_tables(spark, tables_dir), period_end(end), days, settings,
                                 history=_history(spark, history_dir))
 
 
-def tenant_report_monthly(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def tenant_report_monthly(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The tenant report with history figures bounded by the printed month labels."""
-    return tenant.tenant_report(_tables(spark, tables_dir), as_date(end), days, settings, monthly=True)
+    return tenant.tenant_report(_tables(spark, tables_dir), period_end(end), days, settings, monthly=True)
 
 
-def tenant_report_with_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def tenant_report_with_sales(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                              settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The tenant report limited to shops with a sale in any of its three sets."""
-    return tenant.tenant_report(_tables(spark, tables_dir), as_date(end), days, settings, with_sales_only=True)
+    return tenant.tenant_report(_tables(spark, tables_dir), period_end(end), days, settings, with_sales_only=True)
 
 
 
@@ -245,29 +245,29 @@ def tenant_report_backfill(spark: SparkSession, tables_dir: str, first_end=C.DEF
     return backfill.tenant_report_backfill(_tables(spark, tables_dir), ends, days, settings)
 
 
-def shop_weekly_kpis(spark: SparkSession, tables_dir: str, anchor=DEFAULT_END) -> DataFrame:
+def shop_weekly_kpis(spark: SparkSession, tables_dir: str, anchor=WEEK_ANCHOR) -> DataFrame:
     """Per shop and reporting week over the whole history: buyers, spend and transactions."""
     return backfill.shop_weekly_kpis(_tables(spark, tables_dir), as_date(anchor))
 
 
 # -- approximate buyers --------------------------------------------------------------------
 
-def approx_mall_buyers(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def approx_mall_buyers(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Mall report buyer counts estimated with sketches."""
-    return approx.approx_mall_buyers(_tables(spark, tables_dir), as_date(end), days, settings)
+    return approx.approx_mall_buyers(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def approx_tenant_buyers(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def approx_tenant_buyers(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                          settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per shop buyers before, in and up to the end of the period, estimated with sketches."""
-    return approx.approx_tenant_buyers(_tables(spark, tables_dir), as_date(end), days, settings)
+    return approx.approx_tenant_buyers(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def approx_cumulative_purchasers(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+def approx_cumulative_purchasers(spark: SparkSession, tables_dir: str, end=None,
                                  settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """All-time buyers per mall name estimated with sketches."""
-    return approx.approx_cumulative_purchasers(_tables(spark, tables_dir), as_date(end), settings)
+    return approx.approx_cumulative_purchasers(_tables(spark, tables_dir), period_end(end), settings)
 
 
 # -- data checks ---------------------------------------------------------------------------
@@ -309,23 +309,23 @@ def mall_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.mall_name_collisions(_tables(spark, tables_dir))
 
 
-def tenant_report_absent_shops(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+def tenant_report_absent_shops(spark: SparkSession, tables_dir: str, end=None,
                                settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Shops with counted sales that the tenant report leaves out, with the reason."""
-    return diagnostics.tenant_report_absent_shops(_tables(spark, tables_dir), as_date(end), settings)
+    return diagnostics.tenant_report_absent_shops(_tables(spark, tables_dir), period_end(end), settings)
 
 
-def late_arriving_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def late_arriving_sales(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                         run_time=None) -> DataFrame:
     """Per shop: window sales that arrived after the report ran (default: a day after the end)."""
     run = as_datetime(run_time) if run_time is not None else None
-    return diagnostics.late_arriving_sales(_tables(spark, tables_dir), as_date(end), days, run)
+    return diagnostics.late_arriving_sales(_tables(spark, tables_dir), period_end(end), days, run)
 
 
-def window_duplicate_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END,
+def window_duplicate_sales(spark: SparkSession, tables_dir: str, end=None,
                            days: int = DEFAULT_DAYS) -> DataFrame:
     """Per shop: repeated counted rows in the window that inflate its figures."""
-    return diagnostics.window_duplicate_sales(_tables(spark, tables_dir), as_date(end), days)
+    return diagnostics.window_duplicate_sales(_tables(spark, tables_dir), period_end(end), days)
 
 
 def orphan_coupon_redemptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,28 +339,28 @@ def input_quality_checks(spark: SparkSession, tables_dir: str,
     return diagnostics.input_quality_checks(_tables(spark, tables_dir), settings)
 
 
-def frozen_member_sales(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def frozen_member_sales(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                         settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name: positive window sales of frozen members, which the reports leave out."""
-    return diagnostics.frozen_sales_by_mall(_tables(spark, tables_dir), as_date(end), days, settings)
+    return diagnostics.frozen_sales_by_mall(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def sales_without_coupons(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def sales_without_coupons(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                           settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The window's counted mall sales without those carrying a coupon redeemed in the window."""
-    return diagnostics.sales_without_coupons(_tables(spark, tables_dir), as_date(end), days, settings)
+    return diagnostics.sales_without_coupons(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def coupon_sales_share(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def coupon_sales_share(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name: window sales with and without a coupon redeemed in the window."""
-    return diagnostics.coupon_sales_share(_tables(spark, tables_dir), as_date(end), days, settings)
+    return diagnostics.coupon_sales_share(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def unattached_point_issues(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def unattached_point_issues(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                             settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per issue type: window points that no counted window sale carries."""
-    return diagnostics.unattached_point_issues(_tables(spark, tables_dir), as_date(end), days, settings)
+    return diagnostics.unattached_point_issues(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
 # -- publishing and history -----------------------------------------------------------------
@@ -495,16 +495,16 @@ def signup_cohort_retention(spark: SparkSession, tables_dir: str,
 
 # -- added views ----------------------------------------------------------------------------
 
-def tenant_mall_totals(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def tenant_mall_totals(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mall name of the tenant report: contracted shops and their figures, each shop once."""
-    return tenant.tenant_mall_totals(_tables(spark, tables_dir), as_date(end), days, settings)
+    return tenant.tenant_mall_totals(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
-def channel_conversion(spark: SparkSession, tables_dir: str, end=DEFAULT_END, days: int = DEFAULT_DAYS,
+def channel_conversion(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,
                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per channel and window day: new members and those who bought before the window's end."""
-    return member_growth.channel_conversion(_tables(spark, tables_dir), as_date(end), days, settings)
+    return member_growth.channel_conversion(_tables(spark, tables_dir), period_end(end), days, settings)
 
 
 __all__ = [name for name, value in dict(globals()).items()

@@ -69,7 +69,9 @@ def member_rfm_scores(tables: LoyaltyTables) -> DataFrame:
     totals = _distinct_sales(tables).where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
         F.max(TX).alias("last_purchase"), F.count(F.lit(1)).alias("transactions"), _money(F.sum(AMT)).alias("amount"))
     totals = exclude_frozen(totals, tables.members)
-    measures = {"recency_score": F.unix_micros(F.col("last_purchase").cast("timestamp")),
+    # Built from its parts, a time without a zone reads the same in every session.
+    day_seconds = F.hour("last_purchase") * 3600 + F.minute("last_purchase") * 60 + F.extract(F.lit("SECOND"), "last_purchase")
+    measures = {"recency_score": (F.datediff("last_purchase", F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + day_seconds) * 1_000_000,
                 "frequency_score": F.col("transactions"), "spend_score": F.col("amount") * 100}
     limits = score_limits(totals, measures)
 

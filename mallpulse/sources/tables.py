@@ -12,6 +12,7 @@ a larger table is joined by shuffle instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,9 +121,24 @@ def file_status(spark: SparkSession, path: str):
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """``<folder>/<name>.parquet`` if it exists, else ``<folder>/<name>``, on any storage."""
-    candidate = f"{folder.rstrip('/')}/{name}.parquet"
-    return candidate if file_status(spark, candidate) is not None else f"{folder.rstrip('/')}/{name}"
+    """``<folder>/<name>.parquet`` if it exists, else ``<folder>/<name>``, on any storage.
+
+    Local paths are given in full, starting with ``file:``.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    found = file_status(spark, f"{path}.parquet")
+    return found.getPath().toString() if found is not None else path
+
+
+def local_columns(path: str) -> set[str]:
+    """Column names, in lower case, in the footer of one local Parquet file; none if storage is elsewhere."""
+    if not path.startswith("file:"):
+        return set()
+    import pyarrow.parquet as pq
+
+    local = Path("/" + path.removeprefix("file:").lstrip("/"))
+    file = local if local.is_file() else next(local.glob("*.parquet"), None)
+    return {name.lower() for name in pq.read_schema(file).names} if file else set()
 
 
 class LoyaltyTables:
@@ -153,15 +169,17 @@ class LoyaltyTables:
         type is found and reported (or cast) before any work starts.
         """
         def load(name: str) -> DataFrame:
-            stored = spark.read.parquet(table_path(spark, folder, name))
+            path = table_path(spark, folder, name)
             if strict:
-                return stored
-            # A declared column missing from the files would silently read as NULL.
-            present = {c.lower() for c in stored.columns}
-            missing = [f.name for f in SCHEMAS[name].fields if f.name.lower() not in present]
-            if missing:
-                raise SchemaError(f"table {name} lacks required column(s): {', '.join(missing)}")
-            return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, folder, name))
+                return spark.read.parquet(path)
+            # A declared column missing from the files would silently read as NULL. A footer tells in no
+            # time; Spark, which also knows columns that stand in folder names, is asked only if it doesn't.
+            declared = [f.name for f in SCHEMAS[name].fields]
+            if not local_columns(path).issuperset(c.lower() for c in declared):
+                present = {c.lower() for c in spark.read.parquet(path).columns}
+                if missing := [c for c in declared if c.lower() not in present]:
+                    raise SchemaError(f"table {name} lacks required column(s): {', '.join(missing)}")
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
 
         return cls(spark, load, location=folder, **kw)
 

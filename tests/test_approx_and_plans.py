@@ -14,8 +14,8 @@ def _close(est, exact):
 
 
 def test_approx_mall_buyers(spark, sf001):
-    exact = {r.mall_name: r for r in jobs.mall_sales_report(spark, sf001).collect()}
-    approx = {r.mall_name: r for r in jobs.approx_mall_buyers(spark, sf001).collect()}
+    exact = {r.mall_name: r for r in jobs.mall_sales_report(spark, sf001, end="2015-12-14").collect()}
+    approx = {r.mall_name: r for r in jobs.approx_mall_buyers(spark, sf001, end="2015-12-14").collect()}
     assert set(exact) == set(approx)
     for name, row in approx.items():
         assert _close(row.n_uniq_member_approx, exact[name].n_uniq_member)
@@ -25,8 +25,8 @@ def test_approx_mall_buyers(spark, sf001):
 
 
 def test_approx_tenant_buyers(spark, sf001):
-    exact = {r.shop_id: r for r in jobs.shop_period_kpis(spark, sf001).collect()}
-    approx = {r.shop_id: r for r in jobs.approx_tenant_buyers(spark, sf001).collect()}
+    exact = {r.shop_id: r for r in jobs.shop_period_kpis(spark, sf001, end="2015-12-14").collect()}
+    approx = {r.shop_id: r for r in jobs.approx_tenant_buyers(spark, sf001, end="2015-12-14").collect()}
     assert set(exact) == set(approx)
     for shop, row in approx.items():
         assert _close(row.last_buyers_approx, exact[shop].last_unique_purchaser)
@@ -35,9 +35,9 @@ def test_approx_tenant_buyers(spark, sf001):
 
 
 def test_approx_cumulative_purchasers(spark, sf001):
-    exact = {r.mall_name: r.cum_unique_purchaser for r in jobs.cumulative_purchasers(spark, sf001).collect()}
+    exact = {r.mall_name: r.cum_unique_purchaser for r in jobs.cumulative_purchasers(spark, sf001, end="2015-12-14").collect()}
     approx = {r.mall_name: r.cum_unique_purchaser_approx
-              for r in jobs.approx_cumulative_purchasers(spark, sf001).collect()}
+              for r in jobs.approx_cumulative_purchasers(spark, sf001, end="2015-12-14").collect()}
     assert set(exact) == set(approx)
     assert all(_close(approx[k], exact[k]) for k in exact)
 
@@ -49,19 +49,19 @@ def _plan(df):
 @pytest.mark.parametrize("job", ["mall_sales_report", "tenant_report", "member_growth_report",
                                  "tenant_report_backfill", "input_quality_checks"])
 def test_no_python_in_plans(spark, sf001, job):
-    plan = _plan(getattr(jobs, job)(spark, sf001))
+    plan = _plan(getattr(jobs, job)(spark, sf001, end="2015-12-14"))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
 def test_window_filters_reach_the_scan(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(jobs.eligible_sales(spark, sf001))
+    plan = _plan(jobs.eligible_sales(spark, sf001, end="2015-12-14"))
     assert "PushedFilters: [IsNotNull(invoice_original_amount), GreaterThan(invoice_original_amount,0.00)" in plan
     assert "GreaterThanOrEqual(transaction_datetime" in plan
 
 
 def test_growth_reads_members_once(spark, sf001):
-    plan = _plan(jobs.member_growth_report(spark, sf001))
+    plan = _plan(jobs.member_growth_report(spark, sf001, end="2015-12-14"))
     assert plan.count("loyalty_member.parquet") == 1
 
 
@@ -75,9 +75,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        utc = sorted(map(tuple, jobs.mall_sales_report(spark, sf001).collect()))
+        utc = sorted(map(tuple, jobs.mall_sales_report(spark, sf001, end="2015-12-14").collect()))
         spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
-        far = sorted(map(tuple, jobs.mall_sales_report(spark, sf001).collect()))
+        far = sorted(map(tuple, jobs.mall_sales_report(spark, sf001, end="2015-12-14").collect()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == far

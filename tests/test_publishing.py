@@ -18,7 +18,7 @@ RUN = dt.date(2016, 1, 4)
 
 def test_round_trip_keeps_rows_columns_and_text(spark, sf0001):
     base = tempfile.mkdtemp(prefix="reports-")
-    report = jobs.tenant_report(spark, sf0001)
+    report = jobs.tenant_report(spark, sf0001, "2015-12-14")
     write_reports(spark, {"tenant_report": report}, base, RUN)
     back = read_report(spark, base, "tenant_report", RUN)
     assert back.columns == report.columns
@@ -28,7 +28,7 @@ def test_round_trip_keeps_rows_columns_and_text(spark, sf0001):
 
 def test_csv_round_trip_keeps_chinese_and_empty_text(spark, sf0001):
     base = tempfile.mkdtemp(prefix="reports-csv-")
-    report = jobs.tenant_report(spark, sf0001)
+    report = jobs.tenant_report(spark, sf0001, "2015-12-14")
     write_report(report, base, "tenant_report", RUN, fmt="csv")
     back = read_report(spark, base, "tenant_report", RUN, fmt="csv", schema=report.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, report.collect()))
@@ -37,7 +37,7 @@ def test_csv_round_trip_keeps_chinese_and_empty_text(spark, sf0001):
 
 def test_rerun_replaces_same_date_only(spark, sf0001):
     base = tempfile.mkdtemp(prefix="reports-rerun-")
-    report = jobs.mall_sales_report(spark, sf0001)
+    report = jobs.mall_sales_report(spark, sf0001, "2015-12-14")
     write_report(report, base, "sales_report", RUN)
     write_report(report, base, "sales_report", RUN + dt.timedelta(days=7))
     empty = report.where(F.lit(False))
@@ -54,7 +54,7 @@ def test_rerun_after_partial_write(spark, sf0001):
     # A stray, deliberately broken file, made up for the test, as a stopped write would leave.
     with open(os.path.join(target, "part-00000-stale.parquet"), "wb") as fh:
         fh.write(b"not a parquet file")
-    report = jobs.member_growth_report(spark, sf0001)
+    report = jobs.member_growth_report(spark, sf0001, "2015-12-14")
     out = write_reports(spark, {"member_report": report}, base, RUN)
     assert out.first().rows_written == 7
     assert read_report(spark, base, "member_report", RUN).count() == 7
@@ -97,8 +97,8 @@ def test_tenant_report_from_maintained_history(spark, sf001):
 def test_tenant_job_with_history_dir(spark, sf0001):
     target = os.path.join(tempfile.mkdtemp(prefix="history-job-"), "purchase_history")
     jobs.purchase_history_dedup(spark, sf0001, history_dir=target).count()
-    direct = jobs.tenant_report(spark, sf0001).collect()
-    stored = jobs.tenant_report(spark, sf0001, history_dir=target).collect()
+    direct = jobs.tenant_report(spark, sf0001, "2015-12-14").collect()
+    stored = jobs.tenant_report(spark, sf0001, "2015-12-14", history_dir=target).collect()
     assert [tuple(r) for r in stored] == [tuple(r) for r in direct]
 
 
@@ -140,7 +140,7 @@ def test_a_snapshot_is_read_back_by_address(spark, sf0001, tmp_path):
 
 def test_spreadsheet_csv(spark, sf0001):
     base = tempfile.mkdtemp(prefix="spreadsheet-")
-    schema = jobs.mall_sales_report(spark, sf0001).schema
+    schema = jobs.mall_sales_report(spark, sf0001, "2015-12-14").schema
     # Mall names made up to hold everything that a CSV file could garble.
     names = ["", "0", " 南京商场 ", 'Say "hi", twice', "back\\slash", "two\nlines", "mall 🛍", "\\N", "trail\\", "a\r\nb"]
     rows = [(name, n, Decimal("0.00"), 0, 0.0, -n, n) for n, name in enumerate(names)]

@@ -16,10 +16,10 @@ from . import config as C
 from .config import DEFAULT_DAYS, DEFAULT_SETTINGS, WEEK_ANCHOR, ReportSettings, as_date, as_datetime, period_end
 from .operators import dimensions as dims
 from .operators import growth, members, points, sales
-from .plans import approx, backfill, customers, diagnostics, mall_sales, member_growth, publish, tenant
+from .plans import approx, backfill, corrections, customers, diagnostics, mall_sales, member_growth, publish, spend, tenant
 from .session import output_dir
 from .sources import LoyaltyTables, report_store
-from .streaming import first_purchases, views
+from .streaming import buyer_weeks, first_purchases, views
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
@@ -493,6 +493,54 @@ def signup_cohort_retention(spark: SparkSession, tables_dir: str,
     return customers.signup_cohort_retention(_tables(spark, tables_dir), settings)
 
 
+# -- buyers, spend and points over the whole history ---------------------------------------------
+
+def buyer_bitmaps(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Weekly, four-weekly and yearly distinct buyers per shop, site and overall, from a maintained store."""
+    store = buyer_weeks.buyer_week_store(spark, tables_dir)
+    return buyer_weeks.buyers_by_week(store, _tables(spark, tables_dir), settings)
+
+
+def spend_quantiles(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_SETTINGS,
+                    out_dir: str | None = None) -> DataFrame:
+    """Median and top-tenth spend per shop and site, by month and overall.
+
+    The monthly summaries are stored under ``out_dir`` (default: the session's output folder), and all
+    figures are read from them.
+    """
+    tables, out = _tables(spark, tables_dir), out_dir or output_dir(spark, f"spend_summaries/{_location_key(tables_dir)}")
+    summaries = spend.spend_summaries(tables)
+    summaries.write.mode("overwrite").parquet(out)
+    return spend.spend_quantiles(spark.read.schema(summaries.schema).parquet(out), tables, settings)
+
+
+def unusual_shop_days(spark: SparkSession, tables_dir: str, weeks: int = 8, factor: int = 3) -> DataFrame:
+    """Days on which a shop sold far more or less than on the same weekdays before."""
+    return spend.unusual_shop_days(_tables(spark, tables_dir), weeks, factor)
+
+
+def points_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which earlier credits each points reversal takes back, oldest first."""
+    return points.points_reversals(_tables(spark, tables_dir).point_issue)
+
+
+def report_corrections(spark: SparkSession, tables_dir: str, first_end=C.DEFAULT_FIRST_END, last_end=C.DEFAULT_LAST_END,
+                       days: int = DEFAULT_DAYS, settings: ReportSettings = DEFAULT_SETTINGS, out_dir: str | None = None) -> DataFrame:
+    """Figures of the weekly mall reports that have changed since they were published.
+
+    The late sales rows behind the changed reports are stored under ``out_dir`` (default: the session's
+    output folder), by report end.
+    """
+    tables, ends = _tables(spark, tables_dir), C.report_ends(first_end, last_end, days)
+    out = out_dir or output_dir(spark, f"report_corrections/{_location_key(tables_dir)}")
+    changed = corrections.report_corrections(tables, ends, days, settings)
+    changed.write.mode("overwrite").parquet(f"{out}/figures")
+    changed = spark.read.schema(changed.schema).parquet(f"{out}/figures")
+    (corrections.late_sales(tables, ends, days).join(changed.select("end_date").distinct(), "end_date", "left_semi")
+     .write.mode("overwrite").partitionBy("end_date").parquet(f"{out}/late_sales"))
+    return changed
+
+
 # -- added views ----------------------------------------------------------------------------
 
 def tenant_mall_totals(spark: SparkSession, tables_dir: str, end=None, days: int = DEFAULT_DAYS,

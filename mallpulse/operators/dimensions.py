@@ -32,6 +32,12 @@ def shop_directory(shop: DataFrame, mall: DataFrame, non_shop_ids: Sequence[int]
             .select("shop_id", "mall_name"))
 
 
+def shop_sites(shop: DataFrame, mall: DataFrame, non_shop_ids: Sequence[int]) -> DataFrame:
+    """Shops that count for mall sales with the id of their site; see :func:`shop_directory`."""
+    return (shop.where(~F.col("shop_id").isin(list(non_shop_ids))).select("shop_id", "mall_id")
+            .join(mall.select("mall_id"), "mall_id").select("shop_id", "mall_id"))
+
+
 def active_contracts(contract: DataFrame, mapping: DataFrame) -> DataFrame:
     """One row per mapping row of a lease with ``status = 0``, with the lease's type code.
 

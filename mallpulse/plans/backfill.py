@@ -81,22 +81,39 @@ def _carry_forward(weekly: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return repeated.withColumn("same_week", F.col("k_out") == F.col("k")).drop("_next_k")
 
 
+def reported_in(lo: dt.date, days: int, known_after: int | None) -> Column:
+    """Index of the first window whose report knows a sales row: its own one, unless the row arrived later.
+
+    A report knows the rows that arrived before its end and ``known_after`` days; all, if that is None.
+    """
+    sold = window_index(F.col(TX), lo, days)
+    if known_after is None:
+        return sold
+    return F.greatest(sold, window_index(F.col("created_datetime") - F.make_dt_interval(F.lit(known_after)), lo, days))
+
+
 def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: int = 7,
-                        settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The mall sales report for every end, with ``end_date`` in front; weeks without sales add no rows."""
+                        settings: ReportSettings = DEFAULT_SETTINGS, known_after: int | None = None) -> DataFrame:
+    """The mall sales report for every end, with ``end_date`` in front; weeks without sales add no rows.
+
+    With ``known_after``, each report is as it was that many days after its end: sales rows that arrived
+    later are in no week's figures and count for all-time buyers once they had arrived.
+    """
     ends = _check_ends(ends, days)
     lo, hi, n = ends[0] - dt.timedelta(days=days), ends[-1], len(ends)
     shops = report_shops(tables, settings)
     tx = F.col(TX)
 
-    per_pair = (positive(tables.purchase).where(in_range(tx, None, hi))
-                .groupBy("shop_id", "member_id", window_index(tx, lo, days).alias("k"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(AMT).alias("amt")))
+    k = reported_in(lo, days, known_after)
+    on_time = F.lit(True) if known_after is None else k == window_index(tx, lo, days)
+    per_pair = (positive(tables.purchase).where(in_range(tx, None, hi) & (k < n))
+                .groupBy("shop_id", "member_id", k.alias("k"))
+                .agg(F.sum(F.when(on_time, F.lit(1).cast("bigint"))).alias("n"), F.sum(F.when(on_time, F.col(AMT))).alias("amt")))
     pairs = (exclude_frozen(per_pair, tables.members).join(shops, "shop_id", "inner")
              .groupBy("mall_name", "member_id", "k").agg(F.sum("n").alias("n"), F.sum("amt").alias("amt")))
 
     weekly = _with_first_week(pairs, ["mall_name"]).groupBy("mall_name", "k").agg(
-        F.count(F.when(F.col("k") >= 0, F.col("member_id"))).alias("n_uniq_member"),
+        F.count(F.when((F.col("k") >= 0) & F.col("n").isNotNull(), F.col("member_id"))).alias("n_uniq_member"),
         F.sum(F.when(F.col("k") >= 0, F.col("amt"))).alias("total_purchase"),
         F.sum(F.when(F.col("k") >= 0, F.col("n"))).alias("n_transaction"),
         F.count(F.when(F.col("is_new"), 1)).alias("new_b"))
@@ -119,7 +136,7 @@ def mall_sales_backfill(tables: LoyaltyTables, ends: Sequence[dt.date], days: in
               .transform(lambda d: exclude_frozen(d, tables.members))
               .groupBy("sales_id", window_index(F.col("created_datetime"), lo, days).alias("k"))
               .agg(F.sum("point").alias("points")))
-    sales = (window_sales_at_shops(tables.purchase, tables.members, shops, lo, hi)
+    sales = (window_sales_at_shops(tables.purchase.where(on_time), tables.members, shops, lo, hi)
              .select("sales_id", "mall_name", window_index(tx, lo, days).alias("k")))
     mall_points = (sales.join(points, ["sales_id", "k"], "inner")
                    .groupBy("mall_name", "k").agg(F.sum("points").alias("total_point_issue")))

@@ -10,7 +10,7 @@ shops AS (
     WHERE s.shop_id NOT IN (49, 58, 160, 161)
 ),
 counted AS (
-    SELECT p.sales_id, p.member_id, p.transaction_datetime, p.sales_settlement_amount, sh.mall_name
+    SELECT p.created_datetime, p.sales_id, p.member_id, p.transaction_datetime, p.sales_settlement_amount, sh.mall_name
     FROM purchase p JOIN shops sh ON sh.shop_id = p.shop_id
     WHERE p.invoice_original_amount > 0
       AND NOT EXISTS (SELECT 1 FROM frozen f WHERE f.member_id = p.member_id)
@@ -18,7 +18,7 @@ counted AS (
 window_sales AS (
     SELECT e.end_date, c.*
     FROM ends e JOIN counted c
-      ON c.transaction_datetime >= e.end_date - INTERVAL 7 DAY AND c.transaction_datetime < e.end_date
+      ON c.transaction_datetime >= e.end_date - INTERVAL 7 DAY AND c.transaction_datetime < e.end_date AND @known@
 ),
 window_points AS (
     SELECT e.end_date, pi.sales_id, pi.point
@@ -38,7 +38,7 @@ point_data AS (
 ),
 cum AS (
     SELECT e.end_date, c.mall_name, count(DISTINCT c.member_id) AS cum_unique_purchaser
-    FROM ends e JOIN counted c ON c.transaction_datetime < e.end_date
+    FROM ends e JOIN counted c ON c.transaction_datetime < e.end_date AND @known@
     GROUP BY e.end_date, c.mall_name
 )
 SELECT c.end_date,

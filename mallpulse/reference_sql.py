@@ -60,6 +60,7 @@ WEEK = {
     "current_month_start": "2015-12-01",
     "last_month_start": "2015-11-01",
     "mall_filter": "",
+    "known": "TRUE",
     "kpi_join": "LEFT",
     "last_filter": f"p.transaction_datetime < {_ts('2015-12-07')}",
     "last_fix_filter": "TRUE",
@@ -84,3 +85,7 @@ WEEK_MONTHLY = {
 WEEK_REAL_MALLS = {**WEEK, "mall_filter": "AND m.is_mall = 1"}
 MONTH_TO_END = {**WEEK, "start": "2015-11-14"}
 WEEK_WITH_SALES = {**WEEK, "kpi_join": "INNER"}
+
+# Reports as they were a day after their end, next to the same reports with all that is known now.
+CORRECTIONS = {"published": reference_sql("mall_sales_backfill", **{**WEEK, "known": "c.created_datetime < e.end_date + INTERVAL 1 DAY"}),
+               "revised": reference_sql("mall_sales_backfill", **WEEK)}

@@ -41,20 +41,21 @@ COMPACT_EVERY = 50
 @dataclass(frozen=True)
 class Partials:
     """The layout of a job's partials: a DDL schema, its group columns, and the columns of which
-    groups keep the sum or the least value."""
+    groups keep the sum, the least value or all bits that any row has."""
 
     schema: str
     keys: Sequence[str]
     sums: Sequence[str]
     mins: Sequence[str] = ()
+    bits: Sequence[str] = ()
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The layout's columns, in order, with the layout's types."""
         return df.select(*[F.col(c).cast(t).alias(c) for c, t in self.types().items()])
 
     def fold(self, df: DataFrame) -> DataFrame:
-        """One row per group with its sums and least values."""
-        kept = [F.sum(c).alias(c) for c in self.sums] + [F.min(c).alias(c) for c in self.mins]
+        """One row per group with its sums, least values and bits."""
+        kept = [how(c).alias(c) for how, columns in ((F.sum, self.sums), (F.min, self.mins), (F.bit_or, self.bits)) for c in columns]
         return self.conform(df.groupBy(*self.keys).agg(*kept))
 
     def types(self) -> dict[str, str]:

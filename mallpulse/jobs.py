@@ -20,6 +20,8 @@ from .plans import approx, backfill, corrections, customers, diagnostics, mall_s
 from .session import output_dir
 from .sources import LoyaltyTables, report_store
 from .streaming import buyer_weeks, first_purchases, views
+from .streaming import shopping_trips as trips
+from .streaming import uncredited_sales
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> LoyaltyTables:
@@ -464,6 +466,16 @@ def first_purchase_store(spark: SparkSession, tables_dir: str,
     return first_purchases.first_purchase_store(spark, tables_dir, settings)
 
 
+def shopping_trips(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Members' shopping trips: purchases that belong to one visit, kept current as sales arrive."""
+    return trips.shopping_trips(spark, tables_dir, settings=settings)
+
+
+def uncredited_sales_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members' sales that earned no points within three days, each reported once."""
+    return uncredited_sales.uncredited_sales_alerts(spark, tables_dir)
+
+
 # -- members as customers --------------------------------------------------------------------
 
 def member_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

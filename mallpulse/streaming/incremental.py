@@ -17,12 +17,12 @@ that makes them, so a re-run batch rewrites its fold too.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ..session import output_dir
 from ..sources import SCHEMAS
@@ -32,7 +32,7 @@ from ..sources.tables import file_status, table_path
 BatchFn = Callable[[DataFrame, int], DataFrame]
 
 # Version of the partials' layout; a new layout starts a new checkpoint instead of reading old state.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 # Batches between two folds of the partials.
 COMPACT_EVERY = 50
@@ -41,26 +41,27 @@ COMPACT_EVERY = 50
 @dataclass(frozen=True)
 class Partials:
     """The layout of a job's partials: a DDL schema, its group columns, and the columns of which
-    groups keep the sum, the least value or all bits that any row has."""
+    groups keep the sum, the least value, all bits that any row has, or the greatest value."""
 
     schema: str
     keys: Sequence[str]
     sums: Sequence[str]
     mins: Sequence[str] = ()
     bits: Sequence[str] = ()
+    maxs: Sequence[str] = ()
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The layout's columns, in order, with the layout's types."""
         return df.select(*[F.col(c).cast(t).alias(c) for c, t in self.types().items()])
 
     def fold(self, df: DataFrame) -> DataFrame:
-        """One row per group with its sums, least values and bits."""
-        kept = [how(c).alias(c) for how, columns in ((F.sum, self.sums), (F.min, self.mins), (F.bit_or, self.bits)) for c in columns]
+        """One row per group with what it keeps of each column."""
+        folds = ((F.sum, self.sums), (F.min, self.mins), (F.bit_or, self.bits), (F.max, self.maxs))
+        kept = [how(c).alias(c) for how, columns in folds for c in columns]
         return self.conform(df.groupBy(*self.keys).agg(*kept))
 
     def types(self) -> dict[str, str]:
-        fields = re.split(r",\s*(?![^()]*\))", self.schema)
-        return dict(field.strip().split(" ", 1) for field in fields)
+        return {field.name: field.dataType.simpleString() for field in DataType.fromDDL(self.schema)}
 
 
 def source_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,15 +84,25 @@ def source_stream(spark: SparkSession, tables_dir: str, name: str, files_per_bat
 def state_dir(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
     """Folder for one job's checkpoint and partials, unique per job and source location.
 
-    A stream reads each file once. A table kept as one file is replaced as a whole, so a new
-    version of the file starts fresh state.
+    A stream reads each file once. A table whose files have been replaced, as when it was written anew,
+    therefore starts fresh state; files that were only added do not.
     """
-    source = tables_dir
-    status = file_status(spark, table_path(spark, tables_dir, table))
+    source, path = tables_dir, table_path(spark, tables_dir, table)
+    status = file_status(spark, path)
     if status is not None and status.isFile():
         source = f"{source}|{status.getLen()}|{status.getModificationTime()}"
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return output_dir(spark, f"streams/v{STATE_LAYOUT}/{job}/{key}")
+    state = output_dir(spark, f"streams/v{STATE_LAYOUT}/{job}/{key}")
+    if status is None or status.isFile():
+        return state
+    present = set(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+    seen = read_if_exists(spark, f"{state}/files", "file string, version int")
+    version = (seen and seen.agg(F.max("version")).first()[0]) or 0
+    before = {row["file"] for row in seen.where(F.col("version") == version).collect()} if seen else set()
+    version += not before <= present
+    if present != before:  # also noted for a run that then fails: at worst, its state starts anew without need
+        spark.createDataFrame([(file,) for file in sorted(present)], "file string").write.mode("overwrite").parquet(f"{state}/files/version={version}")
+    return f"{state}/state-{version}"
 
 
 def run_incremental(stream: DataFrame, to_partial: BatchFn, state: str, layout: Partials,

@@ -15,7 +15,8 @@ from functools import lru_cache
 
 CACHE_WORDS = 700_000
 
-LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: A word and the marks after it, which byte-level tokenizers split off. An apostrophe may belong to the word.
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 #: Byte-level vocabularies write the bytes that have no visible character as those from 256 on.
 BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -51,7 +52,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     manager from walking through hundreds of thousands of small lists.
 
     The file's tokenizer must drop white space and end words at it, so that texts can be cut at
-    plain spaces, and be a byte-level one that lower-cases. No special tokens are added.
+    spaces and line ends, and be a byte-level one that lower-cases. No special tokens are added.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -59,7 +60,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     model = tokenizer.model
 
-    # Plain Latin words need no normalising or splitting beyond lower case and a closing mark, which
+    # Plain Latin words need no normalising or splitting beyond lower case and closing marks, which
     # is most of the library's work, so they go straight to its merge model.
     merged = lru_cache(CACHE_WORDS // 4)(
         lambda word: packed(t.id for t in model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))))
@@ -73,7 +74,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     cache = WordCache(encode_words)
 
     def encode(texts: list[str]) -> list[bytes]:
-        words = [text.split(" ") for text in texts]
+        words = [text.replace("\n", " ").split(" ") for text in texts]
         ids_of = cache.look_up(words)
         return [b"".join(map(ids_of, each)) for each in words]
 

@@ -19,6 +19,8 @@ from mallpulse.llm.storage import read_table
 #: Example policy: whole top-level domains, one site and some language sections.
 SECTION_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
+#: What browsers don't read as markup: comments, scripts and the like. A tag in there is no link.
+HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|noscript|textarea|title|iframe)\b.*?(?:</\1\s*>|\z)"
 LINK_TAG = r"(?i)<(?:link|meta)\b[^>]*>"
 CANONICAL, REFRESH = r"""(?i)\brel\s*=\s*["']?canonical\b""", r"""(?i)\bhttp-equiv\s*=\s*["']?refresh\b"""
 TARGET = r"""(?i)(?:\bhref\s*=\s*["']?|\burl\s*=\s*["']?)([^"'\s>]+)"""
@@ -54,8 +56,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     Relative targets are resolved against the page's own address. Targets that are no web address,
     such as ``mailto:``, and relative ones of pages without a host are left out.
     """
-    tags = F.filter(F.regexp_extract_all("html", F.lit(LINK_TAG), F.lit(0)), lambda tag: tag.rlike(CANONICAL) | tag.rlike(REFRESH))
-    links = pages.select("url", F.explode(F.transform(tags, lambda tag: F.regexp_extract(tag, TARGET, 1))).alias("target"))
+    tags = F.filter(F.regexp_extract_all(F.regexp_replace("html", HIDDEN, ""), F.lit(LINK_TAG), F.lit(0)), lambda tag: tag.rlike(CANONICAL) | tag.rlike(REFRESH))
+    links = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", F.explode(F.transform(tags, lambda tag: F.regexp_extract(tag, TARGET, 1))).alias("target"))
     target, scheme = F.col("target"), F.regexp_extract("url", "^([^:/]+:)", 1)
     path, rest = F.regexp_extract(target, "^[^?#]*", 0), F.regexp_extract(target, "[?#].*$", 0)
     folder = F.concat(F.regexp_extract(url_path("url"), "^(.*)/", 1), F.lit("/"))

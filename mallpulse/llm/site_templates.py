@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
@@ -34,18 +35,32 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 BLOCKS = PROSE | frozenset("html head body main article section div nav header footer aside form menu ul ol li dl dt dd table thead tbody "
                            "tfoot tr td th caption figure fieldset address details summary dialog center button".split())
 NOT_ARTICLE = frozenset("head nav footer aside form menu dialog button".split())
-#: Words in an element's class, id or role that mark it as not part of the article.
+#: What a class, id or role calls an element that is not part of the article.
 ASIDES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav "
                    "navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsored subscribe widget".split())
+#: Words that may follow such a name, as in ``comment-list``.
+PARTS = frozenset("area bar block body box buttons consent container content inner item items left links list menu right section slot top unit widget wrap wrapper".split())
+#: Words in front of it that tell how the page is laid out, as in ``has-sidebar``.
+LAYOUT = frozenset("has have hide hides no not show shows with without".split())
 #: Elements that end when one of the same kind begins.
 SELF_CLOSING = {"p": PROSE | {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+@lru_cache(10_000)
+def is_aside(name: str) -> bool:
+    """Whether a class, id or role calls its element a menu, a box or the like: ``user-comments``, but not ``share-price``."""
+    words = re.findall("[a-z]+", name.lower())
+    while len(words) > 1 and words[-1] in PARTS and words[-1] not in ASIDES:
+        words.pop()
+    return bool(words) and words[-1] in ASIDES and words[0] not in LAYOUT
+
+
 class Element:
     """An open element: where its text blocks start, and what its subtree holds so far."""
 
-    def __init__(self, tag: str, start: int, kept: bool, in_article: bool, protected: bool):
-        self.tag, self.start, self.kept, self.in_article, self.protected, self.parts = tag, start, kept, in_article, protected, [tag]
+    def __init__(self, tag: str, start: int, fits: bool, kept: bool, in_article: bool, protected: bool):
+        """``fits``: no tag around it rules the article out. ``kept``: no name does either."""
+        self.tag, self.start, self.fits, self.kept, self.in_article, self.protected, self.parts = tag, start, fits, kept, in_article, protected, [tag]
 
 
 def parse_page(html: str) -> tuple[list[tuple[str, bool, bool, bool]], list[tuple[int, int, int]]]:
@@ -54,7 +69,8 @@ def parse_page(html: str) -> tuple[list[tuple[str, bool, bool, bool]], list[tupl
     Returns blocks as (text, kept, inside an article, inside a paragraph or heading of one) and, for
     every element that a template may own, (hash of its subtree, first block, end block).
     """
-    blocks, elements, words, stack, at = [], [], [], [Element("", 0, True, False, False)], 0
+    blocks, elements, words, stack, at = [], [], [], [Element("", 0, True, True, False, False)], 0
+    article_seen = False
 
     def end_block() -> None:
         if text := " ".join("".join(words).split()):
@@ -86,10 +102,14 @@ def parse_page(html: str) -> tuple[list[tuple[str, bool, bool, bool]], list[tupl
             while stack[-1].tag in SELF_CLOSING.get(tag, ()) or stack[-1].tag == "p":
                 close()
             above = stack[-1]
-            names = {w for found in NAMES.findall(match["more"]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+            named = tag not in ("html", "body", "main") and any(is_aside(name) for found in NAMES.findall(match["more"]) for name in "".join(found).split())
             article = above.in_article or tag in ("article", "main")
-            kept = above.kept and tag not in NOT_ARTICLE and not (tag == "header" and not article) and not (tag not in ("html", "body", "main") and names & ASIDES)
-            stack.append(Element(tag, len(blocks), kept, article and kept, article and kept and (above.protected or tag in PROSE)))
+            fits = above.fits and tag not in NOT_ARTICLE and not (tag == "header" and not article)
+            # Whatever the boxes around it are called, the first marked article is the page's own.
+            first = tag in ("article", "main") and not article_seen
+            article_seen |= first and fits and not named
+            kept = fits and not named and (above.kept or first)
+            stack.append(Element(tag, len(blocks), fits, kept, article and kept, article and kept and (above.protected or tag in PROSE)))
     words.append(unescape(html[at:]))
     while len(stack) > 1:
         close()

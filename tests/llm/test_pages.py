@@ -47,6 +47,19 @@ def test_article_text():
     assert main_text("", set()) == "" and main_text("plain  text", set()) == "plain text" and main_text("<p>open <b", set()) == "open <b"
 
 
+def test_names_that_only_sound_like_asides():
+    story = "<p>The story.</p>"
+    for page in (f'<div class="no-sidebar"><article>{story}</article></div>', f'<article class="post has-sidebar">{story}</article>',
+                 f'<article>{story[:-4]}<div class="share-price">It rose.</div></article>', f'<article>{story}<p class="notice-period">A month.</p></article>',
+                 f'<div id="sidebar-wrapper"><article>{story}</article></div>'):
+        assert main_text(page, set()).startswith("The story."), page
+    assert main_text('<article><p class="notice-period">A month.</p><p class="share-price">5</p></article>', set()) == "A month. 5"
+    comments = '<ol class="comment-list"><li><article class="comment-body"><p>First!</p></article><li><article><p>Second!</p></article></ol>'
+    boxes = '<div class="user-comments">C</div><div class="ad-slot">A</div><div id="cookie-consent">K</div><section class="related">R</section>'
+    assert main_text(f"<article>{story}</article>{comments}{boxes}", set()) == "The story."
+    assert main_text(f"<article>{story}{boxes}</article>", set()) == "The story."
+
+
 def test_template_is_removed_per_host(spark):
     box = "<div><p>Read our rules.</p></div>"
     page = lambda n: f"<body>{box}<div><p>Story {n}</p></div>"
@@ -79,5 +92,7 @@ def test_relative_links_reach_their_aliases(spark):
 
     pages = [(1, "http://site.net/old/1", link("../es/1")), (2, "http://site.net/es/1", "x"), (3, "http://site.net/old/2", "x"),
              (4, "http://moved.net/start", '<meta http-equiv="refresh" content="0; url=fr/1">')]
+    hidden = link("http://site.net/es/1")
+    pages += [(5, "http://free.org/a", f"<!-- {hidden} --><p>x</p>"), (6, "http://free.org/b", f"<script>var t='{hidden}'</script>"), (7, "http://free.org/c", f"<title>{hidden}")]
     verdicts = {r["page_id"]: r["verdict"] for r in judge_pages(spark.createDataFrame(pages, "page_id int, url string, html string"), SECTION_RULES).collect()}
-    assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "block"}
+    assert verdicts == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow", 6: "allow", 7: "allow"}

@@ -16,7 +16,9 @@ from . import config as C
 from .config import DEFAULT_DAYS, DEFAULT_SETTINGS, WEEK_ANCHOR, ReportSettings, as_date, as_datetime, period_end
 from .operators import dimensions as dims
 from .operators import growth, members, points, sales
-from .plans import approx, backfill, corrections, customers, diagnostics, mall_sales, member_growth, publish, spend, tenant
+from .plans import (approx, backfill, corrections, customers, diagnostics, mall_sales, member_growth, publish, return_forecast,
+                    shop_offers, spend, tenant)
+from .plans import visit_sequences as sequences
 from .session import output_dir
 from .sources import LoyaltyTables, report_store
 from .streaming import buyer_weeks, first_purchases, views
@@ -505,6 +507,23 @@ def signup_cohort_retention(spark: SparkSession, tables_dir: str,
     return customers.signup_cohort_retention(_tables(spark, tables_dir), settings)
 
 
+def member_shop_offers(spark: SparkSession, tables_dir: str, offers: int = 5,
+                       settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per buying member, the shops they have not bought in yet that suit them best."""
+    return shop_offers.member_shop_offers(_tables(spark, tables_dir), offers, settings)
+
+
+def member_return_forecast(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 90) -> DataFrame:
+    """How likely each buying member is to buy again within ``horizon`` days of ``as_of`` (default: today)."""
+    return return_forecast.member_return_forecast(_tables(spark, tables_dir), period_end(as_of), horizon)
+
+
+def visit_sequences(spark: SparkSession, tables_dir: str, share: str | float = "0.01",
+                    settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Orders in which at least ``share`` of the members come to visit shops."""
+    return sequences.visit_sequences(_tables(spark, tables_dir), share, settings)
+
+
 # -- buyers, spend and points over the whole history ---------------------------------------------
 
 def buyer_bitmaps(spark: SparkSession, tables_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

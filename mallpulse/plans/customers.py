@@ -84,6 +84,13 @@ def member_rfm_scores(tables: LoyaltyTables) -> DataFrame:
     return totals.select("member_id", "last_purchase", "transactions", "amount", *[score(name) for name in measures])
 
 
+def shop_buyers(tables: LoyaltyTables, shops: DataFrame) -> DataFrame:
+    """``shop_id, member_id``: who bought in each of ``shops``, a selection of the shop table."""
+    visits = (_timed_sales(tables).where(F.col("member_id").isNotNull()).select("shop_id", "member_id").distinct()
+              .join(tables.bounded(shops.select("shop_id"), "shop"), "shop_id", "left_semi"))
+    return exclude_frozen(visits, tables.members)
+
+
 def shop_shared_buyers(tables: LoyaltyTables, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For every two shops with a common buyer: the members who bought in both, and in each.
 
@@ -91,9 +98,7 @@ def shop_shared_buyers(tables: LoyaltyTables, settings: ReportSettings = DEFAULT
     listed once per set instead of once per member. A set is no longer than the shop table.
     """
     shops = shop_directory(tables.dimension("shop"), tables.dimension("mall"), settings.non_shop_ids)
-    visits = (_timed_sales(tables).where(F.col("member_id").isNotNull()).select("shop_id", "member_id").distinct()
-              .join(tables.bounded(shops.select("shop_id"), "shop"), "shop_id", "left_semi"))
-    sets = (exclude_frozen(visits, tables.members).groupBy("member_id").agg(F.sort_array(F.collect_set("shop_id")).alias("shops"))
+    sets = (shop_buyers(tables, shops).groupBy("member_id").agg(F.sort_array(F.collect_set("shop_id")).alias("shops"))
             .groupBy("shops").agg(F.count(F.lit(1)).alias("members")))
     pairs = (sets.select("members", "shops", F.posexplode("shops").alias("place", "shop_a"))
              .select("members", "shop_a", F.explode(F.expr("slice(shops, place + 1, size(shops))")).alias("shop_b"))

@@ -20,7 +20,7 @@ from .plans import (approx, backfill, corrections, customers, diagnostics, mall_
                     shop_offers, spend, tenant)
 from .plans import visit_sequences as sequences
 from .session import output_dir
-from .sources import LoyaltyTables, report_store
+from .sources import LoyaltyTables, clustered_history, report_store
 from .streaming import buyer_weeks, first_purchases, views
 from .streaming import shopping_trips as trips
 from .streaming import uncredited_sales
@@ -435,6 +435,17 @@ def purchase_history_dedup(spark: SparkSession, tables_dir: str, history_dir: st
     return publish.purchase_history_dedup(spark, tables.purchase, target)
 
 
+def clustered_sales_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the de-duplicated sales history up to date, lay it out by shop and time, and return it.
+
+    ``sources.clustered_history.read_clustered`` answers questions about some shops and days from few files.
+    """
+    history = purchase_history_dedup(spark, tables_dir)
+    out = out_dir or output_dir(spark, f"clustered_history/{_location_key(tables_dir)}")
+    clustered_history.write_clustered(history, out)
+    return clustered_history.read_clustered(spark, out, history.schema)
+
+
 # -- streaming views ------------------------------------------------------------------------
 
 def streaming_daily_signups(spark: SparkSession, tables_dir: str) -> DataFrame:

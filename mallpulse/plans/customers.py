@@ -139,7 +139,9 @@ def coupon_campaign_results(tables: LoyaltyTables) -> DataFrame:
         F.sum(F.when(F.col("is_redeemed"), F.col("coupon_value"))).alias("redeemed_value"),
         F.lit(0).cast("bigint").alias("transactions"), F.lit(None).cast("decimal(38,2)").alias("amount"))
     used_on = coupons.where("is_redeemed and redeem_sales_id is not null").select(*campaign, F.col("redeem_sales_id").alias("sales_id")).distinct()
-    sales = exclude_frozen(_distinct_sales(tables), tables.members)
+    # Few sales carry a coupon, so these are picked before copies are removed.
+    with_coupon = _timed_sales(tables).select(*COPY_KEY).join(used_on.select("sales_id"), "sales_id", "left_semi").distinct()
+    sales = exclude_frozen(with_coupon, tables.members)
     used = used_on.join(sales, "sales_id").groupBy(*campaign).agg(F.count(F.lit(1)).alias("transactions"), F.sum(AMT).alias("amount"))
     both = issued.unionByName(used, allowMissingColumns=True).groupBy(*campaign)
     return both.agg(F.sum("issued").alias("issued"), F.sum("redeemed").alias("redeemed"), _money(F.sum("redeemed_value")).alias("redeemed_value"),

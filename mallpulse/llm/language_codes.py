@@ -103,17 +103,16 @@ def train(docs: DataFrame) -> LanguageModel:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 totals.setdefault(lang, np.zeros(FEATURES, np.int64))
                 totals[lang] += trigram_counts(text)
-        if totals:
-            yield pd.DataFrame({"lang": list(totals), "counts": [t.astype("<i8").tobytes() for t in totals.values()]})
-
-    def added(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, "<i8") for c in group["counts"]], 0)
-        return pd.DataFrame({"lang": group["lang"][:1], "counts": [total.astype("<i8").tobytes()]})
-
-    schema = "lang string, counts binary"
-    rows = (docs.select("lang", "text").where("lang is not null and text is not null").mapInPandas(counted, schema)
-            .groupBy("lang").applyInPandas(added, schema).orderBy("lang").collect())
-    return LanguageModel([r["lang"] for r in rows], np.array([np.frombuffer(r["counts"], "<i8") for r in rows]).reshape(len(rows), FEATURES))
+        for lang, total in totals.items():
+            some = np.union1d(np.flatnonzero(total), [0])  # a language without any trigram counts too
+            yield pd.DataFrame({"lang": lang, "trigram": some, "n": total[some]})
+
+    found = (docs.select("lang", "text").where("lang is not null and text is not null").mapInPandas(counted, "lang string, trigram int, n bigint")
+             .groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toPandas())  # at most FEATURES rows per language
+    languages = sorted(found["lang"].unique())
+    counts = np.zeros((len(languages), FEATURES), np.int64)
+    counts[np.searchsorted(languages, found["lang"]) if languages else [], found["trigram"].astype(int)] = found["n"]
+    return LanguageModel(languages, counts)
 
 
 def language(text: str | Column, model: LanguageModel) -> Column:

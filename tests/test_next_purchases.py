@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from mallpulse.plans.return_forecast import member_return_forecast
-from mallpulse.plans.shop_offers import member_shop_offers
+from mallpulse.plans.shop_offers import member_shop_offers, offers_from_joins, offers_from_table
 from mallpulse.plans.visit_sequences import visit_sequences
 from mallpulse.sources import LoyaltyTables
 from mallpulse.sources.schemas import SCHEMAS
@@ -77,6 +77,18 @@ def test_without_sales(spark):
         visit_sequences(tables, 0)
 
 
+def test_offers_take_no_row_per_member_and_pair_of_shops(spark):
+    likeness = [(1, 2, 50), (2, 1, 50), (1, 3, 50), (3, 1, 50), (2, 3, 0), (3, 2, 0), (3, 4, 7), (4, 3, 7)]
+    members = spark.createDataFrame([(10, [1]), (11, [1, 2]), (12, [3]), (13, [9]), (14, [1, 2, 3, 4]), (15, [2, 4])], "member_id long, shops array<long>")
+    pairs = spark.createDataFrame(likeness, "shop_id long, other_id long, likeness long")
+    expected = [(10, 1, 2, 50), (10, 2, 3, 50), (11, 1, 3, 50), (12, 1, 1, 50), (12, 2, 4, 7), (15, 1, 1, 50), (15, 2, 3, 7)]
+    for way in (offers_from_table, offers_from_joins):
+        assert sorted(map(tuple, way(members, pairs, 5).collect())) == expected
+        assert sorted(map(tuple, way(members, pairs, 1).collect())) == [row for row in expected if row[1] == 1]
+    plan = offers_from_table(members, pairs, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+
+
 RETURNS = """
 WITH s AS (SELECT DISTINCT p.* FROM purchase p WHERE invoice_original_amount > 0 AND transaction_datetime IS NOT NULL AND member_id IS NOT NULL
              AND NOT EXISTS (SELECT 1 FROM loyalty_member l WHERE l.member_id = p.member_id AND l.status <> 0))

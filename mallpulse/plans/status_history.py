@@ -19,6 +19,14 @@ from ..sources.report_store import read_if_exists
 PERIOD = "member_id bigint, status int, since date"
 
 
+def compared(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Every member of either snapshot with both statuses.
+
+    Both sides hold all members, so a broadcast would take them through the driver at every snapshot.
+    """
+    return before.join(now.hint("merge"), "member_id", "full_outer")
+
+
 def take_snapshot(spark: SparkSession, store: str, member: DataFrame, day: dt.date) -> None:
     """Add the statuses of ``member`` as of ``day`` to the store; taking a day's snapshot again replaces it.
 
@@ -33,7 +41,7 @@ def take_snapshot(spark: SparkSession, store: str, member: DataFrame, day: dt.da
         still = now.withColumn("since", F.lit(None).cast("date"))
     else:
         before = taken.where(F.col("taken") == F.lit(newest[1])).select("member_id", F.col("status").alias("old_status"), "since", F.lit(True).alias("known"))
-        both = before.join(now, "member_id", "full_outer")
+        both = compared(before, now)
         same = F.col("known").isNotNull() & F.col("status").eqNullSafe(F.col("old_status"))
         (both.where(~same & F.col("known")).select("member_id", F.col("old_status").alias("status"), "since")
          .write.mode("overwrite").parquet(f"{store}/ended/until={day}"))

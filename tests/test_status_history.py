@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from mallpulse.plans.status_history import sales_by_status_then, status_periods, take_snapshot
+from mallpulse.plans.status_history import compared, sales_by_status_then, status_periods, take_snapshot
 from mallpulse.sources.schemas import SCHEMAS
 
 DAYS = [dt.date(2015, month, 15) for month in (1, 2, 3)]
@@ -44,5 +44,11 @@ def test_later_snapshots_change_no_earlier_sale(spark, store):
     assert counted() == before
 
 
+def test_members_are_compared_without_a_broadcast(spark):
+    before, now = spark.range(9).selectExpr("id as member_id", "0 as old_status", "true as known"), spark.range(9).selectExpr("id as member_id", "1 as status")
+    for both in (compared(before, now), compared(before, now).where("known and status != old_status")):
+        assert "Broadcast" not in both._jdf.queryExecution().executedPlan().toString() and both.count() == 9
+
+
 def test_no_snapshot(spark, tmp_path):
     assert status_periods(spark, str(tmp_path / "none")).count() == 0

@@ -7,9 +7,11 @@ about equal size. A small table next to them tells which shops and times each fi
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ RANGES = 256
 
 ROWS_PER_FILE = 5_000_000
 
+#: Minutes since 1970, read from a time's parts so that no time zone matters.
+MINUTE = f"cast(datediff({TX}, date'1970-01-01') as bigint) * 1440 + hour({TX}) * 60 + minute({TX})"
+
 FILES_SCHEMA = "file string, sales bigint, first_shop bigint, last_shop bigint, first_time timestamp_ntz, last_time timestamp_ntz"
 
 
@@ -31,6 +36,18 @@ def interleaved(a: Column, b: Column, bits: int = 8) -> Column:
     return mixed
 
 
+def with_place(history: DataFrame, shop_bounds: Sequence[int] | None, minute_bounds: Sequence[int] | None) -> DataFrame:
+    """``history`` with each sale's ``place`` on the curve; a missing shop or time counts as the lowest.
+
+    The two ranges are found by binary search, once a row.
+    """
+    values = {"shop_value": F.col("shop_id"), "minute_value": F.expr(MINUTE)}
+    splits = [[-math.inf, *sorted(set(map(float, bounds or [0]))), math.inf] for bounds in (shop_bounds, minute_bounds)]
+    ranged = Bucketizer(splitsArray=splits, inputCols=[*values], outputCols=["shop_range", "minute_range"]).transform(
+        history.withColumns({name: F.coalesce(value.cast("double"), F.lit(-math.inf)) for name, value in values.items()}))
+    return ranged.select(*history.columns, interleaved(F.col("shop_range").cast("int"), F.col("minute_range").cast("int")).alias("place"))
+
+
 def write_clustered(history: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write all rows of ``history`` to new files under ``folder`` and return the table of these files.
 
@@ -39,15 +56,8 @@ def write_clustered(history: DataFrame, folder: str, rows_per_file: int = ROWS_P
     """
     spark, target = history.sparkSession, f"{folder}/sales-{uuid.uuid4().hex}"
     steps = [n / RANGES for n in range(1, RANGES)]
-    seconds = F.datediff(TX, F.lit(dt.date(1970, 1, 1))).cast("bigint") * 86400 + F.hour(TX) * 3600 + F.minute(TX) * 60
-    found = history.agg(F.count(F.lit(1)), F.percentile_approx("shop_id", steps), F.percentile_approx(seconds, steps)).first()
-
-    def range_of(value: Column, bounds: Sequence[int] | None) -> Column:
-        limits = F.array(*[F.lit(b).cast("bigint") for b in sorted(set(bounds or []))]).cast("array<bigint>")
-        return F.coalesce(F.size(F.filter(limits, lambda limit: limit < value)), F.lit(0))
-
-    place = interleaved(range_of(F.col("shop_id"), found[1]), range_of(seconds, found[2]))
-    (history.withColumn("place", place).repartitionByRange(max(1, -(-found[0] // rows_per_file)), "place", TX, "sales_id")
+    sales, *bounds = history.agg(F.count(F.lit(1)), F.percentile_approx("shop_id", steps), F.percentile_approx(F.expr(MINUTE), steps)).first()
+    (with_place(history, *bounds).repartitionByRange(max(1, -(-sales // rows_per_file)), "place", TX, "sales_id")
      .sortWithinPartitions("place", "shop_id", TX).drop("place").write.option("compression", "zstd").parquet(target))
     written = spark.read.schema(history.schema).parquet(target)
     files = written.groupBy(F.col("_metadata.file_path").alias("file")).agg(

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from mallpulse import jobs
-from mallpulse.sources.clustered_history import read_clustered, write_clustered
+from mallpulse.sources.clustered_history import read_clustered, with_place, write_clustered
 from mallpulse.sources.schemas import SCHEMAS
 
 
@@ -25,6 +25,16 @@ def test_questions_read_few_files(spark, tmp_path):
     assert read_clustered(spark, folder, sales.schema, [-5]).isEmpty()
 
 
+def test_ranges_are_found_once_a_row(spark):
+    minute = lambda n: dt.datetime(1970, 1, 1, 0, n, 59)
+    sales = spark.createDataFrame([(1, None, None), (2, 9, minute(1)), (3, 10, minute(4)), (4, 99, minute(5)), (5, 30, minute(59))],
+                                  "sales_id long, shop_id long, transaction_datetime timestamp_ntz")
+    placed = with_place(sales, [10, 20, 20, 30], [5])
+    assert {row["sales_id"]: row["place"] for row in placed.collect()} == {1: 0, 2: 0, 3: 2, 4: 11, 5: 11}
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS shop_range#") == plan.count("AS minute_range#") == 1 and "lambda" not in plan
+
+
 def test_no_sales(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMAS["purchase"])
     write_clustered(empty, str(tmp_path))
